@@ -1,8 +1,9 @@
 """Committed writes: a table folder holds immutable snapshots plus a commit log.
 
 ``commit_parquet`` writes a DataFrame to a fresh ``<path>/run-<id>`` folder and only then
-appends one record to ``<path>/_commits``. ``read_committed`` reads the snapshot of the
-latest commit record. A job stopped half way leaves a snapshot folder without a commit
+appends one record to ``<path>/_commits``. A record either replaces the table (mode
+``overwrite``) or adds rows to it (mode ``append``). ``read_committed`` reads the latest
+replacing snapshot together with every append committed after it. A job stopped half way leaves a snapshot folder without a commit
 record, which readers never see; rerunning writes a new snapshot, so output is neither
 partial nor doubled. The same holds on object stores, where renames are not atomic.
 """
@@ -17,8 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def commit_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed snapshot of the table at ``path``; return the snapshot folder."""
+def commit_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Write ``df`` as a new committed part of the table at ``path``; return its folder.
+
+    ``mode="overwrite"`` makes it the whole table; ``mode="append"`` adds its rows.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown mode {mode}")
     run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = os.path.join(path, f"run-{run_id}")
     writer = df.write.mode("errorifexists")
@@ -26,27 +32,37 @@ def commit_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     spark = df.sparkSession
-    record = spark.createDataFrame([(run_id, target)], "run_id string, snapshot string")
+    record = spark.createDataFrame([(run_id, target, mode)], "run_id string, snapshot string, mode string")
     record.coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
     return target
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """Folder of the latest committed snapshot, or None if nothing was committed."""
+def committed_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders making up the committed table: the latest overwrite and later appends."""
     commits_dir = os.path.join(path, "_commits")
     try:
-        commits = spark.read.schema("run_id string, snapshot string").json(commits_dir)
-        row = commits.orderBy(F.col("run_id").desc()).select("snapshot").first()
+        commits = spark.read.schema("run_id string, snapshot string, mode string").json(commits_dir)
+        rows = commits.orderBy("run_id").select("snapshot", "mode").collect()
     except Exception as exc:  # a table never committed has no commit folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    return None if row is None else row["snapshot"]
+    parts: list[str] = []
+    for row in rows:
+        if row["mode"] == "overwrite":
+            parts = [row["snapshot"]]
+        else:
+            parts.append(row["snapshot"])
+    return parts
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return bool(committed_parts(spark, path))
 
 
 def read_committed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest committed snapshot of the table at ``path``."""
-    snapshot = latest_snapshot(spark, path)
-    if snapshot is None:
+    """Read the committed table at ``path`` (latest overwrite plus later appends)."""
+    parts = committed_parts(spark, path)
+    if not parts:
         raise FileNotFoundError(f"no committed snapshot under {path}")
-    return spark.read.parquet(snapshot)
+    return spark.read.parquet(*parts)
