@@ -2,9 +2,11 @@
 
 from tillroll.sources.schemas import DDL, TABLES, schema_of
 from tillroll.sources.tables import SchemaMismatch, Tables, check_schema, read_table
-from tillroll.sources.writes import commit_parquet, committed_parts, is_committed, read_committed
+from tillroll.sources.writes import (
+    commit_parquet, commit_parquet_set, committed_parts, is_committed, read_committed,
+)
 
 __all__ = [
     "DDL", "TABLES", "schema_of", "SchemaMismatch", "Tables", "check_schema", "read_table",
-    "commit_parquet", "committed_parts", "is_committed", "read_committed",
+    "commit_parquet", "commit_parquet_set", "committed_parts", "is_committed", "read_committed",
 ]

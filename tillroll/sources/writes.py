@@ -66,3 +66,20 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
     if not parts:
         raise FileNotFoundError(f"no committed snapshot under {path}")
     return spark.read.parquet(*parts)
+
+
+def commit_parquet_set(frames: dict[str, DataFrame], path: str) -> str:
+    """Write several tables as one run ``<path>/run-<id>/<name>`` under a single commit record.
+
+    Either every table of the run is visible to readers or none is, which lets a job
+    keep tables that must agree (lines, stock, outcomes, progress) in step.
+    """
+    run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(path, f"run-{run_id}")
+    spark = None
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(os.path.join(target, name))
+        spark = df.sparkSession
+    record = spark.createDataFrame([(run_id, target, "append")], "run_id string, snapshot string, mode string")
+    record.coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
+    return target
