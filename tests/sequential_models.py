@@ -65,3 +65,44 @@ def replay_line_requests(requests, lines, headers, inventory, products):
         else:
             out[r["request_id"]] = "rejected"
     return out, lines, headers, inv
+
+
+def allocate_serially(pupils, choices, electives):
+    """student_id -> subject_id (None if unallotted), serving students one at a time."""
+    seats = {e["subject_id"]: e["remaining_seats"] for e in electives}
+    known = {p["student_id"] for p in pupils}
+    prefs: dict = {}
+    for c in {(c["student_id"], c["subject_id"], c["preference"]) for c in choices}:
+        if c[0] in known and c[1] in seats:
+            prefs.setdefault(c[0], []).append((c[2], c[1]))
+    order = sorted(pupils, key=lambda p: (p["gpa"] is None, -(p["gpa"] or 0.0), p["student_id"]))
+    result = {}
+    for p in order:
+        sid = p["student_id"]
+        result[sid] = None
+        for _, subject in sorted(prefs.get(sid, [])):
+            if seats[subject] > 0:
+                seats[subject] -= 1
+                result[sid] = subject
+                break
+    return result
+
+
+def apply_history(history, requests):
+    """History rows (student_id, subject_id, is_valid) after applying requests one at a time."""
+    rows = [dict(r) for r in history]
+    seen = set()
+    for r in sorted(requests, key=lambda x: x["request_id"]):
+        if r["request_id"] in seen or r["subject_id"] is None:
+            seen.add(r["request_id"])
+            continue
+        seen.add(r["request_id"])
+        s, x = r["student_id"], r["subject_id"]
+        current = [row for row in rows if row["student_id"] == s and row["is_valid"]]
+        if not current:
+            rows.append({"student_id": s, "subject_id": x, "is_valid": True})
+        elif any(row["subject_id"] != x for row in current):
+            for row in current:
+                row["is_valid"] = False
+            rows.append({"student_id": s, "subject_id": x, "is_valid": True})
+    return rows
