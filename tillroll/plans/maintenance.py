@@ -5,8 +5,8 @@ set-based: inserts go through ordered admission per product, updates and deletes
 windows over their (order, product) key, and the mixed nightly run replays per product.
 
 Each job returns its per-request outcomes. With ``output`` it also commits the changed
-tables as one snapshot (``order_lines``, ``inventory``, ...) plus the outcomes, so the
-tables always agree with each other and with the outcomes.
+tables (``order_lines``, ``inventory``, ...) and the outcomes as one run under a single
+commit record, so readers never see tables that disagree with each other.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from tillroll.sources import commit_parquet, commit_parquet_set, committed_parts
 REQUESTS_SQL = "(SELECT * FROM line_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
 
 
-def _commit_state(spark, output: str, frames: dict[str, DataFrame]) -> None:
-    """Commit several tables; each is its own committed table under ``output``."""
-    for name, df in frames.items():
-        commit_parquet(df, os.path.join(output, name))
+def _commit_state(spark, output: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """Commit the changed tables and the outcomes as one run; return the committed outcomes."""
+    run = commit_parquet_set(frames, output)
+    return spark.read.parquet(os.path.join(run, "outcomes"))
 
 
 def _stock(inventory: DataFrame) -> DataFrame:
@@ -54,6 +54,35 @@ def _lower_stock(inventory: DataFrame, used: DataFrame, column: str = "quantity"
           for c in inventory.columns])
 
 
+def decide_inserts(inserts: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Decide insert requests (one per request_id) in order against inventory stock.
+
+    Returns the requests with ``accepted``, ``remaining`` (stock left after an accepted
+    request), ``reorder_point`` and ``list_price``.
+    """
+    prods = products.select("product_id", "list_price", "reorder_point", F.lit(True).alias("_known"))
+    reqs = inserts.join(prods, "product_id", "left")
+    decided = admit_in_order(
+        reqs.select(F.col("product_id").alias("key"), F.col("request_id").alias("seq"), F.col("quantity").alias("qty"),
+                    F.col("_known").isNotNull().alias("valid")),
+        _stock(inventory).select(F.col("product_id").alias("key"), "start"))
+    return reqs.join(decided.withColumnRenamed("seq", "request_id"), "request_id")
+
+
+def insert_outcomes(decided: DataFrame) -> DataFrame:
+    """Outcome rows of decided insert requests."""
+    return decided.select(
+        "request_id", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"),
+        F.col("remaining").cast("int").alias("remaining_stock"),
+        F.when(F.col("accepted"), F.col("remaining") < F.col("reorder_point")).alias("below_reorder"))
+
+
+def stock_after_inserts(decided: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Inventory with every row of a product lowered by its accepted quantity."""
+    used = decided.filter("accepted").groupBy("product_id").agg(F.sum("quantity").alias("_used"))
+    return _lower_stock(inventory, used)
+
+
 def insert_order_lines(spark, source, output: str | None = None) -> DataFrame:
     """Apply insert requests in order against stock; one outcome row per request.
 
@@ -63,29 +92,18 @@ def insert_order_lines(spark, source, output: str | None = None) -> DataFrame:
     product; ``below_reorder`` flags stock left under the reorder point.
     """
     t = tables(spark, source)
-    ins = t.requests_of("insert")
-    prods = t.products.select("product_id", "list_price", "reorder_point", F.lit(True).alias("_known"))
-    reqs = ins.join(prods, "product_id", "left")
-    decided = admit_in_order(
-        reqs.select(F.col("product_id").alias("key"), F.col("request_id").alias("seq"), F.col("quantity").alias("qty"),
-                    F.col("_known").isNotNull().alias("valid")),
-        _stock(t.inventory).select(F.col("product_id").alias("key"), "start"))
-    joined = reqs.join(decided.withColumnRenamed("seq", "request_id"), "request_id")
-    outcomes = joined.select(
-        "request_id", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"),
-        F.col("remaining").cast("int").alias("remaining_stock"),
-        F.when(F.col("accepted"), F.col("remaining") < F.col("reorder_point")).alias("below_reorder"))
+    joined = decide_inserts(t.requests_of("insert"), t.inventory, t.products)
+    outcomes = insert_outcomes(joined)
     if output:
         accepted = joined.filter("accepted").select(
             "request_id", "sales_order_id", "product_id", "quantity", "requested_at",
             F.coalesce("unit_price", "list_price").alias("price"), F.coalesce("discount", F.lit(0)).alias("disc"))
-        used = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
-        _commit_state(spark, output, {
+        run = commit_parquet_set({
             "order_lines": t.order_lines.unionByName(_new_lines(accepted, t.order_lines)),
-            "inventory": _lower_stock(t.inventory, used),
+            "inventory": stock_after_inserts(joined, t.inventory),
             "outcomes": outcomes,
-        })
-        return read_committed(spark, os.path.join(output, "outcomes"))
+        }, output)
+        return spark.read.parquet(os.path.join(run, "outcomes"))
     return outcomes
 
 
@@ -133,12 +151,11 @@ def stock_checked_insert(spark, source, output: str | None = None) -> DataFrame:
             "request_id", "sales_order_id", "product_id", "quantity", "requested_at",
             F.coalesce("unit_price", "list_price").alias("price"), F.coalesce("discount", F.lit(0)).alias("disc"))
         used = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
-        _commit_state(spark, output, {
+        return _commit_state(spark, output, {
             "order_lines": t.order_lines.unionByName(_new_lines(accepted, t.order_lines)),
             "products": _lower_stock(t.products, used, "units_in_stock"),
             "outcomes": outcomes,
         })
-        return read_committed(spark, os.path.join(output, "outcomes"))
     return outcomes
 
 
@@ -195,9 +212,8 @@ def update_order_lines(spark, source, output: str | None = None) -> DataFrame:
             else F.coalesce(F.col("_d").cast("decimal(19,4)"), F.col("unit_price_discount")).alias(c)
             if c == "unit_price_discount" else F.col(c) for c in lines.columns])
         moved = staged.filter(found).groupBy("product_id").agg((-F.sum(F.col("_old") - F.col("_new"))).alias("_used"))
-        _commit_state(spark, output, {"order_lines": patched, "inventory": _lower_stock(t.inventory, moved),
+        return _commit_state(spark, output, {"order_lines": patched, "inventory": _lower_stock(t.inventory, moved),
                                       "outcomes": outcomes})
-        return read_committed(spark, os.path.join(output, "outcomes"))
     return outcomes
 
 
@@ -226,9 +242,8 @@ def delete_order_lines(spark, source, output: str | None = None) -> DataFrame:
     outcomes = dels.select("request_id", F.when(F.col("_had").isNotNull() & first, 0).otherwise(-1).alias("code"))
     if output:
         gone = dels.filter(F.col("_had").isNotNull()).select(*keys).distinct()
-        _commit_state(spark, output, {"order_lines": t.order_lines.join(gone, keys, "left_anti"),
+        return _commit_state(spark, output, {"order_lines": t.order_lines.join(gone, keys, "left_anti"),
                                       "outcomes": outcomes})
-        return read_committed(spark, os.path.join(output, "outcomes"))
     return outcomes
 
 
@@ -289,8 +304,7 @@ def cascade_delete(spark, source, output: str | None = None) -> DataFrame:
     requested = t.requests_of("delete_order").select("sales_order_id")
     headers, lines, report = merge.cascade_delete(t.order_headers, t.order_lines, requested, "sales_order_id")
     if output:
-        _commit_state(spark, output, {"order_headers": headers, "order_lines": lines, "outcomes": report})
-        return read_committed(spark, os.path.join(output, "outcomes"))
+        return _commit_state(spark, output, {"order_headers": headers, "order_lines": lines, "outcomes": report})
     return report
 
 
