@@ -13,18 +13,17 @@ result in rounds that each process every applicant at once:
 
 Cutoffs only tighten, so the loop ends (in practice within a few rounds per subject).
 The only state between rounds is the cutoff table, one row per subject, which is
-checkpointed to cut lineage and is small enough to broadcast. Ranking applicants inside
-an over-full subject uses a distributed global order rather than a window per subject,
-so a subject that a large share of applicants want first is not sorted on one task.
+checkpointed to cut lineage and is small enough to broadcast. An over-full subject's
+new cutoff comes from a histogram of its applicants by priority bucket, so a subject
+that a large share of applicants want first is never sorted as a whole: only the
+applicants tied in the one bucket holding its last seat are ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import rank_within
-
 
 class AllocationDidNotSettle(RuntimeError):
     """The rounds did not settle within the allowed number."""
@@ -36,14 +35,24 @@ def priority_key(gpa: str = "gpa", applicant: str = "student_id"):
                     F.col(applicant).alias("id"))
 
 
+def priority_bucket(gpa: str = "gpa"):
+    """The GPA part of ``priority_key``: applicants with equal GPA share a bucket."""
+    return F.struct(F.col(gpa).isNull().alias("missing"), (-F.coalesce(F.col(gpa), F.lit(0.0))).alias("neg_gpa"))
+
+
 def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, max_rounds: int | None = None):
     """Allocate seats.
 
-    ``applicants``: ``student_id`` and ``prio`` (an orderable priority, smaller first).
-    ``preferences``: ``student_id``, ``subject_id``, ``preference`` (smaller is better; ties
-    go to the smaller subject_id). ``seats``: ``subject_id``, ``seats``.
+    ``applicants``: ``student_id``, ``prio`` (an orderable priority, smaller first) and
+    ``bucket`` (a coarser orderable key that ``prio`` refines, such as the GPA alone).
+    ``preferences``: ``student_id``, ``subject_id``, ``preference`` (smaller is better;
+    ties go to the smaller subject_id). ``seats``: ``subject_id``, ``seats``.
     Returns (allotments [student_id, subject_id], unallotted [student_id],
     remaining [subject_id, seats_left]).
+
+    Finding a full subject's new cutoff needs the priority of its last seated applicant.
+    A histogram of its applicants per bucket (one row per subject and bucket) locates the
+    bucket holding that seat, and only the applicants tied in that bucket are ranked.
     """
     spark = applicants.sparkSession
     from tillroll.session import checkpoint_root
@@ -52,7 +61,7 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
     open_seats = seats.filter(F.col("seats") > 0)
     prefs = (
         preferences.select("student_id", "subject_id", "preference").distinct()
-        .join(applicants.select("student_id", "prio"), "student_id")
+        .join(applicants.select("student_id", "prio", "bucket"), "student_id")
         .join(open_seats.select("subject_id", "seats"), "subject_id")
         .checkpoint(eager=True)
     )
@@ -64,22 +73,33 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
     for _ in range(limit + 1):
         eligible = prefs.join(F.broadcast(cutoffs), "subject_id").filter(
             F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff")))
-        best = eligible.groupBy("student_id", "prio").agg(
+        best = eligible.groupBy("student_id", "prio", "bucket").agg(
             F.min(F.struct("preference", "subject_id")).alias("_best")).select(
-            "student_id", "prio", F.col("_best.subject_id").alias("subject_id"))
-        best = best.join(F.broadcast(open_seats.select("subject_id", "seats")), "subject_id").checkpoint(eager=True)
-        load = best.groupBy("subject_id", "seats").agg(F.count(F.lit(1)).alias("_n"))
-        over = load.filter(F.col("_n") > F.col("seats")).select("subject_id")
-        if over.isEmpty():
-            allotments = best.select("student_id", "subject_id")
+            "student_id", "prio", "bucket", F.col("_best.subject_id").alias("subject_id"))
+        best = best.join(F.broadcast(open_seats.select("subject_id", "seats")), "subject_id").persist()
+        over = (best.groupBy("subject_id", "seats").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > F.col("seats")).select("subject_id", "seats").collect())
+        if not over:
+            allotments = best.select("student_id", "subject_id").checkpoint(eager=True)
+            best.unpersist()
             unallotted = applicants.select("student_id").join(allotments, "student_id", "left_anti")
             used = allotments.groupBy("subject_id").agg(F.count(F.lit(1)).alias("_used"))
             remaining = seats.join(used, "subject_id", "left").select(
                 "subject_id", (F.col("seats") - F.coalesce("_used", F.lit(0))).cast("int").alias("seats_left"))
             return allotments, unallotted, remaining
-        crowded = best.join(F.broadcast(over), "subject_id")
-        ranked = rank_within(crowded, "subject_id", [F.col("prio")], "_rank")
-        new_cut = ranked.filter(F.col("_rank") == F.col("seats")).select("subject_id", F.col("prio").alias("_new"))
+        over_df = spark.createDataFrame([(r["subject_id"], r["seats"]) for r in over],
+                                        "subject_id string, seats int")
+        crowded = best.join(F.broadcast(over_df.select("subject_id")), "subject_id")
+        hist = crowded.groupBy("subject_id", "seats", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+        upto = Window.partitionBy("subject_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_cum", F.sum("_n").over(upto))
+        critical = hist.filter((F.col("_cum") >= F.col("seats")) & (F.col("_cum") - F.col("_n") < F.col("seats"))).select(
+            "subject_id", "bucket", (F.col("seats") - (F.col("_cum") - F.col("_n"))).alias("_need"))
+        tied = crowded.join(F.broadcast(critical), ["subject_id", "bucket"])
+        nth = F.row_number().over(Window.partitionBy("subject_id").orderBy("prio"))
+        new_cut = tied.withColumn("_rank", nth).filter(F.col("_rank") == F.col("_need")).select(
+            "subject_id", F.col("prio").alias("_new"))
         cutoffs = cutoffs.join(F.broadcast(new_cut), "subject_id", "left").select(
             "subject_id", F.coalesce("_new", "cutoff").alias("cutoff")).checkpoint(eager=True)
+        best.unpersist()
     raise AllocationDidNotSettle(f"allocation did not settle within {limit} rounds")

@@ -15,7 +15,8 @@ from tillroll.sources import commit_parquet, commit_parquet_set, read_committed
 def allocation_result(spark, source):
     """Allocate elective seats; returns (allotments, unallotted, remaining seats)."""
     t = tables(spark, source)
-    applicants = t.pupils.select("student_id", allocation.priority_key().alias("prio"))
+    applicants = t.pupils.select("student_id", allocation.priority_key().alias("prio"),
+                                 allocation.priority_bucket().alias("bucket"))
     prefs = t.choices.select("student_id", "subject_id", "preference")
     seats = t.electives.select("subject_id", F.col("remaining_seats").alias("seats"))
     return allocation.allocate(applicants, prefs, seats)
