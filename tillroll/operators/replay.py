@@ -34,8 +34,6 @@ RECORDS = (
     "qty long, price decimal(19,4), disc decimal(19,4), line_id long, at timestamp_ntz, delta long"
 )
 
-_KIND_ORDER = {"insert": 0, "update": 1, "delete": 2, "purge": 3}
-
 
 def _none(v):
     if v is None:
@@ -152,17 +150,23 @@ def _replay(batches):
                 emit_key(order, k)
                 del keys[order]
             if len(out) >= 4096:
-                yield pd.DataFrame(out, columns=_COLUMNS)
+                yield _frame(out)
                 out = []
     flush_product()
     if out:
-        yield pd.DataFrame(out, columns=_COLUMNS)
+        yield _frame(out)
 
 
 _COLUMNS = ["rec", "request_id", "sales_order_id", "product_id", "outcome", "alive", "qty", "price", "disc",
             "line_id", "at", "delta"]
 
 
+def _frame(records: list[dict]) -> pd.DataFrame:
+    """Records as an all-object frame, so a column that is null in every record of a
+    batch keeps its declared type instead of turning into floating-point NaN."""
+    return pd.DataFrame([[r.get(c) for c in _COLUMNS] for r in records], columns=_COLUMNS, dtype=object)
+
+
 def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, inventory: DataFrame,
                     products: DataFrame):
     """Apply ``requests`` (one per request_id, ``action`` already trimmed and lower-cased)

@@ -7,8 +7,9 @@ file. Each job runs until the data available at start has been processed
 files that arrived since. The streaming checkpoint and the committed output tables live
 under the shared checkpoint folder unless the caller names other folders.
 
-* ``daily_revenue``: de-duplicates lines by id within a watermark on their arrival time,
-  joins the static order headers and keeps one running total per order day as state.
+* ``daily_revenue``: de-duplicates lines by id within a watermark on their arrival
+  (processing) time, joins the static order headers and keeps one running total per
+  order day as state.
 * ``stock_admission`` and ``allotment_history``: decisions depend on request order,
   and requests may arrive out of order or twice, so each micro-batch first upserts the
   new requests (by id) into an ``arrived`` table, then re-decides only the products or
@@ -53,9 +54,12 @@ def daily_revenue(spark, source, stream_folder: str | None = None, output: str |
                   files_per_trigger: int | None = None) -> DataFrame:
     """Revenue and distinct lines per order day from order lines arriving as a stream.
 
-    Late lines count fully; a line delivered twice counts once as long as its copy
-    arrives within ``late_limit`` of the newest line seen, which bounds the
-    de-duplication state. Returns the committed per-day table.
+    Lines are de-duplicated by id against a watermark on their arrival (processing)
+    time, not their business dates: a line is never dropped for being late, however old
+    its order, and a copy delivered within ``late_limit`` of the first delivery counts
+    once. The de-duplication state therefore holds only the ids delivered within
+    ``late_limit``; the per-day totals are one row of state per order day. Returns the
+    committed per-day table.
     """
     t = tables(spark, source)
     folder = stream_folder or source
@@ -64,7 +68,7 @@ def daily_revenue(spark, source, stream_folder: str | None = None, output: str |
     days = t.orders().select("sales_order_id", F.to_date("order_date").alias("order_day"))
     lines = (
         table_stream(spark, folder, "order_lines", files_per_trigger)
-        .withColumn("_arrival", F.col("modified_at").cast("timestamp"))
+        .withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", late_limit)
         .dropDuplicatesWithinWatermark(["line_id"])
     )
