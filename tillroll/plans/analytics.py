@@ -238,18 +238,12 @@ GROUP BY d.employee_id, d.org_node, s.first_name, s.last_name
 """
 
 
-def _known_lines(t, product_cols: list[str], product_filter) -> DataFrame:
-    """Distinct priced lines with a known order and a product passing ``product_filter``."""
-    prods = t.products.filter(product_filter).select("product_id", *product_cols)
-    return priced_lines(t).join(prods, "product_id")
-
-
 def category_shares(spark, source) -> DataFrame:
     """Per category, line revenue shipped by ground and by air, as sums and percentages."""
     t = tables(spark, source)
-    lines = _known_lines(t, ["category"], F.col("category").isNotNull())
     orders = t.orders().select("sales_order_id", folded("ship_method").alias("method"))
-    joined = lines.join(orders, "sales_order_id")
+    prods = t.products.filter(F.col("category").isNotNull()).select("product_id", "category")
+    joined = priced_lines(t).join(orders, "sales_order_id").join(prods, "product_id")
     return shares.conditional_shares(joined, "category", F.col("method"), "line_total",
                                      {"ground": "ground", "air": "air"})
 
@@ -310,10 +304,9 @@ WHERE gpa IN (SELECT DISTINCT gpa FROM pupils WHERE gpa IS NOT NULL ORDER BY gpa
 def weighted_average(spark, source) -> DataFrame:
     """Quantity-weighted average unit price per product subcategory and order month."""
     t = tables(spark, source)
-    lines = t.lines().join(
-        t.products.filter(F.col("subcategory").isNotNull()).select("product_id", "subcategory"), "product_id")
     months = t.orders().select("sales_order_id", F.date_format("order_date", "yyyy-MM").alias("month"))
-    joined = lines.join(months, "sales_order_id")
+    prods = t.products.filter(F.col("subcategory").isNotNull()).select("product_id", "subcategory")
+    joined = t.lines().join(months, "sales_order_id").join(prods, "product_id")
     mean = shares.weighted_mean(F.col("unit_price"), F.col("order_qty").cast("decimal(10,0)"))
     return joined.groupBy("subcategory", "month").agg(
         F.round(mean, 2).cast("decimal(10,2)").alias("weighted_avg_price"))

@@ -9,7 +9,9 @@ Several tables carry exact repeats of rows. The promises that make de-duplicatio
 rows of ``order_headers`` equal in ``sales_order_id`` are copies, and so are rows of
 ``order_lines`` equal in ``line_id``, ``line_requests`` in ``request_id`` and
 ``allotment_requests`` in ``request_id``. De-duplicating on the key alone therefore keeps
-exactly one copy, and shuffles on the key rather than on the whole row.
+exactly one copy, and shuffles on the key rather than on the whole row. Headers and
+lines both come out hash-partitioned by ``sales_order_id``, so joining them needs no
+further exchange.
 """
 
 from __future__ import annotations
@@ -82,8 +84,14 @@ class Tables:
         return self.raw("order_headers").dropDuplicates(["sales_order_id"])
 
     def lines(self) -> DataFrame:
-        """One row per line_id."""
-        return self.raw("order_lines").dropDuplicates(["line_id"])
+        """One row per line_id, hash-partitioned by sales_order_id.
+
+        Copies of a line share its order, so de-duplicating on (sales_order_id, line_id)
+        inside partitions already clustered by order keeps one copy, and the result is
+        ready for joins and aggregations by order without a second shuffle of the
+        largest table.
+        """
+        return self.raw("order_lines").repartition("sales_order_id").dropDuplicates(["sales_order_id", "line_id"])
 
     def requests(self) -> DataFrame:
         """Order-line change requests, one per request_id, with the action trimmed and lower-cased."""
