@@ -101,3 +101,14 @@ def test_history_matches_sequential(spark, seed):
     got = Counter(tuple(r) for r in electives.apply_change_requests(spark, t).collect())
     want = Counter((r["student_id"], r["subject_id"], r["is_valid"]) for r in apply_history(hist, reqs))
     assert got == want
+
+
+def test_admission_hot_key_across_batches(spark):
+    rnd = random.Random(11)
+    reqs = [(7, s, rnd.choice([1, 2, 3, 50, 400]), rnd.random() > 0.02) for s in range(20000)]
+    reqs += [(8, 20000 + s, 1, True) for s in range(10)]
+    balances = [(7, 9000), (8, 3)]
+    req_df = spark.createDataFrame(reqs, "key long, seq long, qty long, valid boolean")
+    bal_df = spark.createDataFrame(balances, "key long, start long")
+    got = {r["seq"]: (r["accepted"], r["remaining"]) for r in admit_in_order(req_df, bal_df).collect()}
+    assert got == _sequential_admission(reqs, balances, False)

@@ -15,7 +15,9 @@ Plan:
 * Only contended keys take the sequential path: rows are hash-partitioned by key and
   sorted by (key, sequence) inside each partition, then a ``mapInPandas`` scan walks the
   Arrow batches carrying one balance, the current key's. Memory stays constant per task
-  however many requests a key has.
+  however many requests a key has, and the scan is vectorised: runs of requests that fit
+  are accepted with one cumulative sum and requests above the balance are skipped with a
+  mask, so a hot key costs numpy passes rather than a Python step per request.
 """
 
 from __future__ import annotations
@@ -28,6 +30,34 @@ from pyspark.sql import functions as F
 _DECIDED = "seq long, accepted boolean, remaining long"
 
 
+_WINDOW = 4096
+
+
+def _decide_run(q: np.ndarray, balance: float, accepted: np.ndarray, remaining: np.ndarray) -> float:
+    """Decide one key's requests ``q`` (in order; invalid ones are +inf) from ``balance``.
+
+    Vectorised: requests above the balance are skipped with a mask, and a run of
+    requests whose running total fits is accepted at once with a cumulative sum. Each
+    step either accepts at least one request or moves past a window of rejections, so
+    the work is linear in the requests plus a window per accepted run.
+    """
+    i, m = 0, len(q)
+    while i < m:
+        window = q[i:i + _WINDOW]
+        fits = np.flatnonzero(window <= balance)
+        if fits.size == 0:
+            i += len(window)
+            continue
+        i += int(fits[0])
+        totals = np.cumsum(q[i:i + _WINDOW])
+        taken = int(np.searchsorted(totals, balance, side="right"))
+        accepted[i:i + taken] = True
+        remaining[i:i + taken] = balance - totals[:taken]
+        balance -= totals[taken - 1]
+        i += taken
+    return balance
+
+
 def _scan(null_passes: bool):
     def run(batches):
         key = None
@@ -40,18 +70,16 @@ def _scan(null_passes: bool):
             valid = pdf["valid"].to_numpy(dtype=bool)
             accepted = np.zeros(n, dtype=bool)
             remaining = np.full(n, np.nan)
-            for i in range(n):
-                if keys[i] != key:
-                    key = keys[i]
-                    balance = None if np.isnan(start[i]) else start[i]
-                if not valid[i]:
-                    continue
+            cuts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [n]))
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                if keys[lo] != key:
+                    key = keys[lo]
+                    balance = None if np.isnan(start[lo]) else float(start[lo])
                 if balance is None:
-                    accepted[i] = null_passes
-                elif balance >= qty[i]:
-                    balance -= qty[i]
-                    accepted[i] = True
-                    remaining[i] = balance
+                    accepted[lo:hi] = valid[lo:hi] & null_passes
+                    continue
+                q = np.where(valid[lo:hi] & ~np.isnan(qty[lo:hi]), qty[lo:hi], np.inf)
+                balance = _decide_run(q, balance, accepted[lo:hi], remaining[lo:hi])
             yield pd.DataFrame({
                 "seq": pdf["seq"].to_numpy(),
                 "accepted": accepted,
