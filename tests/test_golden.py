@@ -294,3 +294,51 @@ def test_primary_key_violations(spark):
     got = rows(warehouse.primary_key_violations(spark, make_tables(spark, order_lines=ls)),
                "line_id", "row_count", "distinct_rows")
     assert got == [(1, 2, 1), (2, 2, 2)]
+
+
+def test_prime_values_up_to_1000(spark):
+    from tillroll.operators.numbers import joined_in_order, prime_values
+
+    df = spark.range(2, 1001).withColumnRenamed("id", "num")
+    row = joined_in_order(prime_values(df, "num"), "value").first()
+    assert row["values"] == 168
+    assert row["joined"].startswith("2&3&5&7&11&") and row["joined"].endswith("&991&997")
+
+
+def test_multi_fact_totals_fanout(spark):
+    ps = [product(1, category="Bikes")]
+    ls = [line(1, 1, 1, qty=3), line(2, 1, 1, qty=4), line(2, 1, 1, qty=4)]
+    reqs = [request(1, "insert", 1, 1, 1), request(2, "insert", 1, 1, 2), request(3, " insert", 1, 1, 3)]
+    t = make_tables(spark, products=ps, order_lines=ls, line_requests=reqs)
+    cols = ("total_quantity", "total_revenue", "requests", "requested_quantity")
+    assert rows(analytics.multi_fact_totals(spark, t), *cols) == [(7, D("70.0000"), 3, 6)]
+    assert rows(analytics.multi_fact_totals(spark, t, fanout=True), *cols) == [(21, D("210.0000"), 6, 12)]
+
+
+def test_sql_functions_and_views(spark):
+    from tillroll.functions.sql import register_sql_functions
+    from tillroll.sources.views import register_views
+
+    register_sql_functions(spark)
+    got = spark.sql("SELECT format_date_mdy(TIMESTAMP_NTZ '2024-03-07 10:15:00') AS a, "
+                    "format_date_ymd(TIMESTAMP_NTZ '2024-03-07 10:15:00') AS b, parent_path('/3/1/') AS c, "
+                    "parent_path('/') AS d, sunday_week(DATE '2000-12-31') AS e, "
+                    "line_total(3, 1.3333, 0.1) AS f").first()
+    assert tuple(got) == ("03/07/2024", "20240307", "/3/", None, 54, D("3.5999"))
+    t = make_tables(spark, order_headers=[header(1), header(1), header(2)])
+    assert "orders" in register_views(spark, t)
+    assert spark.sql("SELECT count(*) FROM orders").first()[0] == 2
+
+
+def test_mutation_helpers(spark):
+    df = spark.createDataFrame([(1, 10, 100), (2, 20, 200), (3, 30, None)], "k int, a int, b int")
+    from pyspark.sql import functions as F
+
+    up = merge.update_where(df, F.col("b") > 150, {"a": F.col("a") + 1})
+    assert rows(up, "k", "a") == [(1, 10), (2, 21), (3, 30)]
+    src = spark.createDataFrame([(1, 7)], "k int, v int")
+    assert rows(merge.update_from(df, src, ["k"], {"b": "v"}), "k", "b") == [(1, 7), (2, 200), (3, None)]
+    assert rows(merge.delete_where(df, F.col("b") > 150), "k") == [(1,), (3,)]
+    assert rows(merge.delete_keys(df, src, ["k"]), "k") == [(2,), (3,)]
+    status = merge.status_by_rules([(F.col("b").isNull(), "missing"), (F.col("a") > 15, "large")])
+    assert rows(df.select("k", status.alias("s")), "k", "s") == [(1, "ok"), (2, "large"), (3, "missing")]

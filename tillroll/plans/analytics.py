@@ -97,24 +97,33 @@ SELECT x, y FROM r WHERE x <= y AND EXISTS (SELECT 1 FROM r r2 WHERE r2.x = r.y
 """
 
 
-def multi_fact_totals(spark, source) -> DataFrame:
+def multi_fact_totals(spark, source, fanout: bool = False) -> DataFrame:
     """Per category: line quantity and revenue, and count and quantity of insert requests.
 
     Each fact is summed per product on its own and only then combined, so the totals are
-    true sums rather than products of two fact tables joined together.
+    true sums rather than products of two fact tables joined together. ``fanout=True``
+    reproduces what joining both facts per product before summing would report: each
+    side's per-product sums multiplied by the other side's row count (at least 1),
+    computed from the same per-product sums without building the joined rows.
     """
     t = tables(spark, source)
-    zero = F.lit(0).cast("bigint")
-    from_lines = priced_lines(t).groupBy("product_id").agg(
+    lines = priced_lines(t).groupBy("product_id").agg(
         F.sum("order_qty").cast("bigint").alias("total_quantity"),
-        F.sum("line_total").alias("total_revenue"),
-    ).select("product_id", "total_quantity", "total_revenue", zero.alias("requests"), zero.alias("requested_quantity"))
-    from_requests = t.requests_of("insert").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("requested_quantity"),
-    ).select("product_id", zero.alias("total_quantity"), F.lit(0).cast("decimal(38,4)").alias("total_revenue"),
-             "requests", "requested_quantity")
+        F.sum("line_total").alias("total_revenue"), F.count(F.lit(1)).alias("_line_rows"))
+    reqs = t.requests_of("insert").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("requested_quantity"))
+    both = lines.join(reqs, "product_id", "full")
+    line_mult = F.greatest(F.coalesce("requests", F.lit(0)), F.lit(1)) if fanout else F.lit(1)
+    req_mult = F.greatest(F.coalesce("_line_rows", F.lit(0)), F.lit(1)) if fanout else F.lit(1)
+    per_product = both.select(
+        "product_id",
+        (F.coalesce("total_quantity", F.lit(0)) * line_mult).alias("total_quantity"),
+        (F.coalesce("total_revenue", F.lit(0)) * line_mult).alias("total_revenue"),
+        (F.coalesce("requests", F.lit(0)) * req_mult).alias("requests"),
+        (F.coalesce("requested_quantity", F.lit(0)) * req_mult).alias("requested_quantity"))
     cats = t.products.filter(F.col("category").isNotNull()).select("product_id", "category")
-    per_cat = from_lines.unionByName(from_requests).join(cats, "product_id").groupBy("category").agg(
+    per_cat = per_product.join(cats, "product_id").groupBy("category").agg(
         F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_revenue").cast("decimal(38,4)").alias("total_revenue"),
         F.sum("requests").cast("bigint").alias("requests"),
@@ -510,3 +519,21 @@ def order_value_ranks(spark, source) -> DataFrame:
     w = Window.partitionBy("year").orderBy("total_due")
     return o.select("year", "total_due", F.rank().over(w).alias("rank"), F.count(F.lit(1)).over(
         Window.partitionBy("year")).alias("n"))
+
+
+def prime_quantities(spark, source, sep: str = "&") -> DataFrame:
+    """The distinct order-line quantities that are prime numbers, ascending, joined by ``sep``."""
+    from tillroll.operators.numbers import joined_in_order, prime_values
+
+    primes = prime_values(tables(spark, source).order_lines, "order_qty")
+    return joined_in_order(primes, "value", sep).select(F.col("joined").alias("primes"),
+                                                       F.col("values").alias("prime_count"))
+
+
+PRIME_QUANTITIES_SQL = """
+WITH v AS (SELECT DISTINCT CAST(order_qty AS BIGINT) AS v FROM order_lines WHERE order_qty > 1),
+p AS (SELECT v FROM v WHERE NOT EXISTS (
+        SELECT 1 FROM range(2, CAST(floor(sqrt((SELECT max(v) FROM v))) AS BIGINT) + 1) r(d)
+        WHERE r.d * r.d <= v.v AND v.v % r.d = 0))
+SELECT string_agg(CAST(v AS VARCHAR), '&' ORDER BY v) AS primes, CAST(count(*) AS BIGINT) AS prime_count FROM p
+"""
