@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import data_dir
 from tillroll.functions import line_total
 from tillroll.plans import electives, maintenance
-from tillroll.sources import Tables
+from tillroll.sources import Tables, read_committed
 from tillroll.streaming import jobs
 
 
@@ -48,6 +48,9 @@ def test_stock_admission_stream_equals_batch(spark):
     assert _bag(got) == _bag(maintenance.insert_order_lines(spark, src))
     again = jobs.stock_admission(spark, src, stream_folder=work, output=os.path.join(work, "out"))
     assert _bag(again) == _bag(got)
+    decided = maintenance.decide_inserts(t.requests_of("insert"), t.inventory, t.products)
+    written = read_committed(spark, os.path.join(work, "out", "inventory"))
+    assert _bag(written) == _bag(maintenance.stock_after_inserts(decided, t.inventory))
 
 
 def test_allotment_history_stream_equals_batch(spark):

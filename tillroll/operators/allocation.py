@@ -13,7 +13,9 @@ result in rounds that each process every applicant at once:
 
 Cutoffs only tighten, so the loop ends (in practice within a few rounds per subject).
 The only state between rounds is the cutoff table, one row per subject, which is
-checkpointed to cut lineage and is small enough to broadcast. An over-full subject's
+checkpointed to cut lineage and is small enough to broadcast. Preferences are
+partitioned by applicant once, so each round's choice per applicant needs no shuffle.
+An over-full subject's
 new cutoff comes from a histogram of its applicants by priority bucket, so a subject
 that a large share of applicants want first is never sorted as a whole: only the
 applicants tied in the one bucket holding its last seat are ranked.
@@ -63,6 +65,7 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
         preferences.select("student_id", "subject_id", "preference").distinct()
         .join(applicants.select("student_id", "prio", "bucket"), "student_id")
         .join(open_seats.select("subject_id", "seats"), "subject_id")
+        .repartition("student_id")
         .checkpoint(eager=True)
     )
     n_subjects = open_seats.count()

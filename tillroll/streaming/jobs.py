@@ -119,8 +119,12 @@ def stock_admission(spark, source, stream_folder: str | None = None, output: str
                 arrived.join(touched, "product_id", "left_semi").select("request_id"), "request_id", "left_anti")
             redone = kept.unionByName(redone)
         commit_parquet(redone.checkpoint(eager=True), outcomes_path)
-        all_decided = decide_inserts(arrived, inventory, products)
-        commit_parquet(stock_after_inserts(all_decided, inventory), stock_path)
+        # Stock changes only for the touched products: their rows are recomputed from the
+        # starting inventory and the fresh decisions; every other row is carried over.
+        lowered = stock_after_inserts(decided, inventory.join(touched, "product_id", "left_semi"))
+        previous = read_committed(spark, stock_path) if is_committed(spark, stock_path) else inventory
+        carried = previous.join(touched, "product_id", "left_anti")
+        commit_parquet(carried.unionByName(lowered).checkpoint(eager=True), stock_path)
 
     requests = table_stream(spark, folder, "line_requests", files_per_trigger).filter(folded("action") == "insert")
     _run(requests.writeStream.foreachBatch(decide), checkpoint)
