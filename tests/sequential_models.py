@@ -32,7 +32,10 @@ def replay_line_requests(requests, lines, headers, inventory, products):
                     if i["product_id"] == p and i["quantity"] is not None:
                         i["quantity"] -= q
                 new_id = max(lines, default=0) + 10**12 + r["request_id"]
-                lines[new_id] = {"line_id": new_id, "sales_order_id": o, "product_id": p, "order_qty": q}
+                price = r["unit_price"] if r["unit_price"] is not None else prods[p]["list_price"]
+                disc = r["discount"] if r["discount"] is not None else 0
+                lines[new_id] = {"line_id": new_id, "sales_order_id": o, "product_id": p, "order_qty": q,
+                                 "unit_price": price, "unit_price_discount": disc}
                 out[r["request_id"]] = "accepted"
             else:
                 out[r["request_id"]] = "rejected"
@@ -44,7 +47,12 @@ def replay_line_requests(requests, lines, headers, inventory, products):
             old = min(x["order_qty"] for x in target)
             new = q if q is not None else old
             for x in target:
-                x["order_qty"] = new
+                if q is not None:
+                    x["order_qty"] = q
+                if r["unit_price"] is not None:
+                    x["unit_price"] = r["unit_price"]
+                if r["discount"] is not None:
+                    x["unit_price_discount"] = r["discount"]
             for i in inv:
                 if i["product_id"] == p and i["quantity"] is not None:
                     i["quantity"] += old - new

@@ -8,6 +8,7 @@ import pytest
 from tests.sequential_models import allocate_serially, apply_history, replay_line_requests
 from tests.tables import TS, choice, elective, header, line, make_tables, product, pupil, request, stock
 from tillroll.operators.admission import admit_in_order
+from tillroll.operators.replay import replay_requests
 from tillroll.plans import electives, maintenance
 
 SEEDS = [1, 2, 3]
@@ -65,8 +66,53 @@ def test_replay_matches_sequential(spark, seed):
     reqs += reqs[:5]
     t = make_tables(spark, products=ps, order_headers=hs, order_lines=ls, inventory=inv, line_requests=reqs)
     got = {r["request_id"]: r["outcome"] for r in maintenance.apply_line_requests(spark, t).collect()}
-    want, *_ = replay_line_requests(reqs, [dict(x) for x in {x["line_id"]: x for x in ls}.values()], hs, inv, ps)
+    want, want_lines, want_headers, want_inv = replay_line_requests(
+        reqs, [dict(x) for x in {x["line_id"]: x for x in ls}.values()], hs, inv, ps)
     assert got == want
+    lines, headers, inventory, _ = replay_requests(t.requests(), t.lines(), t.orders(), t.inventory, t.products)
+    shape = ("sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount")
+    assert Counter(tuple(r[c] for c in shape) for r in lines.collect()) == Counter(
+        tuple(x[c] for c in shape) for x in want_lines.values())
+    assert {r[0] for r in headers.select("sales_order_id").collect()} == set(want_headers)
+    assert Counter((r["product_id"], r["location_id"], r["quantity"]) for r in inventory.collect()) == Counter(
+        (i["product_id"], i["location_id"], i["quantity"]) for i in want_inv)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_chunked_replay_resumes_after_a_stop(spark, seed, monkeypatch, tmp_path):
+    rnd = random.Random(seed)
+    ps = [product(p) for p in (1, 2)]
+    hs = [header(o) for o in (1, 2, 3)]
+    ls = [line(i, rnd.choice([1, 2, 3]), rnd.choice([1, 2]), qty=rnd.randint(1, 4)) for i in range(1, 12)]
+    reqs = [request(rid, rnd.choice(["insert", "update", "delete", "delete_order"]), rnd.choice([1, 2, 3, 4]),
+                    rnd.choice([1, 2]), rnd.choice([None, 1, 3])) for rid in range(1, 41)]
+    reqs = [dict(r, product_id=None) if r["action"] == "delete_order" else r for r in reqs]
+    t = make_tables(spark, products=ps, order_headers=hs, order_lines=ls, line_requests=reqs,
+                    inventory=[stock(1, 1, 8), stock(2, 1, 5)])
+    out = str(tmp_path / "nightly")
+    calls = {"n": 0}
+    real = maintenance.replay_requests
+
+    def stop_on_third_chunk(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped")  # simulated crash between chunks
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(maintenance, "replay_requests", stop_on_third_chunk)
+    with pytest.raises(RuntimeError):
+        maintenance.apply_line_requests(spark, t, output=out, chunk=10)
+    monkeypatch.setattr(maintenance, "replay_requests", real)
+    resumed = maintenance.apply_line_requests(spark, t, output=out, chunk=10)
+    ids = [r["request_id"] for r in resumed.collect()]
+    assert sorted(ids) == list(range(1, 41))
+    whole = {r["request_id"]: r["outcome"] for r in maintenance.apply_line_requests(spark, t).collect()}
+    assert {r["request_id"]: r["outcome"] for r in resumed.collect()} == whole
+    final = maintenance.apply_line_requests_tables(spark, out)
+    lines, headers, inventory, _ = replay_requests(t.requests(), t.lines(), t.orders(), t.inventory, t.products)
+    assert Counter(tuple(r[1:4]) for r in final["order_lines"].collect()) == Counter(
+        tuple(r[1:4]) for r in lines.collect())
+    assert sorted(final["inventory"].select("quantity").collect()) == sorted(inventory.select("quantity").collect())
 
 
 @pytest.mark.parametrize("seed", SEEDS)

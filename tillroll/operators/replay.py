@@ -69,6 +69,22 @@ class _Key:
         return min(values) if values else None
 
 
+class _Row:
+    __slots__ = _FIELDS = ("product_id", "request_id", "kind", "sales_order_id", "quantity", "unit_price", "discount",
+                           "requested_at", "init_n", "init_min", "start", "list_price", "known", "last_for_key",
+                           "new_line_id")
+
+
+def _rows(pdf: pd.DataFrame):
+    """Rows of a batch as light objects, reading each column once as a Python list."""
+    columns = [pdf[name].tolist() for name in _Row._FIELDS]
+    row = _Row()
+    for values in zip(*columns):
+        for name, value in zip(_Row._FIELDS, values):
+            setattr(row, name, value)
+        yield row
+
+
 def _replay(batches):
     product = None
     stock = None
@@ -88,7 +104,7 @@ def _replay(batches):
                         "qty": q, "price": p, "disc": d, "at": at})
 
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
+        for row in _rows(pdf):
             if row.product_id != product:
                 flush_product()
                 product = row.product_id
@@ -240,13 +256,17 @@ def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, i
     outcomes = (line_outcomes.select("request_id", "action", "outcome")
                 .unionByName(drop_outcomes).unionByName(other_outcomes).unionByName(no_product))
 
+    # One pass over the lines: a touched key keeps its lines only if they survived the
+    # replay (with the key's patch applied); an untouched key loses them only if its
+    # order was deleted.
     key_state = records.filter(F.col("rec") == "key").select(
         "sales_order_id", "product_id", F.col("alive").alias("_alive"), F.col("qty").alias("_q"),
-        F.col("price").alias("_p"), F.col("disc").alias("_d"))
-    dropped_orders = dropped.select("sales_order_id")
-    untouched = lines.join(touched, ["sales_order_id", "product_id"], "left_anti").join(
-        dropped_orders, "sales_order_id", "left_anti")
-    kept = lines.join(key_state, ["sales_order_id", "product_id"]).filter("_alive").select(
+        F.col("price").alias("_p"), F.col("disc").alias("_d"), F.lit(True).alias("_touched"))
+    dropped_orders = dropped.select("sales_order_id").distinct().withColumn("_dropped", F.lit(True))
+    marked = lines.join(key_state, ["sales_order_id", "product_id"], "left").join(
+        dropped_orders, "sales_order_id", "left")
+    keep = F.when(F.col("_touched").isNotNull(), F.col("_alive")).otherwise(F.col("_dropped").isNull())
+    kept = marked.filter(keep).select(
         "line_id", "sales_order_id", "product_id",
         F.coalesce(F.col("_q").cast("int"), F.col("order_qty")).alias("order_qty"),
         F.coalesce("_p", "unit_price").alias("unit_price"),
@@ -256,10 +276,9 @@ def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, i
         "line_id", "sales_order_id", "product_id", F.col("qty").cast("int").alias("order_qty"),
         F.col("price").alias("unit_price"), F.col("disc").alias("unit_price_discount"),
         F.lit(1).alias("special_offer_id"), F.col("at").alias("modified_at"))
-    new_lines = untouched.select(*lines.columns).unionByName(kept.select(*lines.columns)).unionByName(
-        inserted.select(*lines.columns))
+    new_lines = kept.select(*lines.columns).unionByName(inserted.select(*lines.columns))
 
-    new_headers = headers.join(dropped_orders, "sales_order_id", "left_anti")
+    new_headers = headers.join(dropped_orders.select("sales_order_id"), "sales_order_id", "left_anti")
     deltas = records.filter(F.col("rec") == "stock").groupBy("product_id").agg(F.sum("delta").alias("_delta"))
     new_inventory = inventory.join(deltas, "product_id", "left").select(
         *[(F.col("quantity") + F.coalesce("_delta", F.lit(0))).cast("int").alias("quantity") if c == "quantity"
