@@ -28,8 +28,8 @@ def folded_rtrim(c) -> Column:
 
 
 def full_name(first, last) -> Column:
-    """``first + ' ' + last``; null when either part is null, as string concatenation
-    with null is null in the source database."""
+    """``first + ' ' + last``; null when either part is null (plain concatenation, which
+    does not skip nulls the way ``concat_ws`` would)."""
     return F.concat(col(first), F.lit(" "), col(last))
 
 
@@ -50,7 +50,8 @@ def line_total(qty="order_qty", price="unit_price", discount="unit_price_discoun
 
 
 def int_mean(total: Column, count: Column) -> Column:
-    """Integer mean truncated toward zero, as the source database averages integers."""
+    """Integer mean truncated toward zero: the average of integers kept an integer, as the
+    order-quantity reports define it."""
     return F.when(count != 0, (total / count).cast("bigint"))
 
 

@@ -51,7 +51,7 @@ def busiest_vendor(t: Tables) -> str | None:
     return _most_frequent(vendors, "vendor")
 
 
-# SQL pieces the reference queries share (DuckDB dialect).
+# SQL pieces shared by the result-stating SQL beside each query (DuckDB dialect).
 ORDERS_SQL = "(SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY sales_order_id) = 1)"
 LINES_SQL = "(SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1)"
 LINE_TOTAL_SQL = (

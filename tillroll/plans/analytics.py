@@ -507,7 +507,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM {LINES_SQL})
 
 
 def exact_distinct_buyers_by_day(spark, source) -> DataFrame:
-    """Exact distinct customers per order day, the reference for the estimate."""
+    """Exact distinct customers per order day, the count the estimate is checked against."""
     oh = tables(spark, source).order_headers
     return oh.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count_distinct("customer_id").alias("buyers"))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import merge
 from tillroll.operators.admission import admit_in_order
 from tillroll.operators.replay import replay_requests
-from tillroll.plans._common import LINES_SQL, ORDERS_SQL, tables
-from tillroll.sources import commit_parquet, commit_parquet_set, committed_parts, is_committed, read_committed
+from tillroll.plans._common import LINES_SQL, tables
+from tillroll.sources import commit_parquet, commit_parquet_set, committed_parts, is_committed
 
 REQUESTS_SQL = "(SELECT * FROM line_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
 

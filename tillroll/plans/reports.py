@@ -27,8 +27,6 @@ from tillroll.plans._common import (
     best_selling_name, busiest_city, busiest_vendor, priced_lines, tables,
 )
 
-ADDRESS_COLUMNS = ["address_id", "city", "state_province", "country_region", "postal_code"]
-
 
 def _private_buyers(t):
     return t.buyers.filter(F.col("person_id").isNotNull())
