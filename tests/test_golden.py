@@ -342,3 +342,20 @@ def test_mutation_helpers(spark):
     assert rows(merge.delete_keys(df, src, ["k"]), "k") == [(2,), (3,)]
     status = merge.status_by_rules([(F.col("b").isNull(), "missing"), (F.col("a") > 15, "large")])
     assert rows(df.select("k", status.alias("s")), "k", "s") == [(1, "ok"), (2, "large"), (3, "missing")]
+
+
+def test_insert_output_writes_lines_and_stock_together(spark, tmp_path):
+    ps = [product(1, list_price=D("12.5000"))]
+    reqs = [request(1, "insert", 10, 1, 4), request(2, "insert", 10, 1, 9), request(3, "insert", 11, 1, 2, price="3")]
+    t = make_tables(spark, products=ps, order_lines=[line(50, 9, 1)], inventory=[stock(1, 1, 7), stock(1, 2, 20)],
+                    line_requests=reqs)
+    out = str(tmp_path / "inserts")
+    outcomes = maintenance.insert_order_lines(spark, t, output=out)
+    assert rows(outcomes, "request_id", "status") == [(1, "accepted"), (2, "rejected"), (3, "accepted")]
+    from tillroll.sources import committed_parts
+
+    run = committed_parts(spark, out)[-1]
+    written = spark.read.parquet(f"{run}/order_lines")
+    assert rows(written, "line_id", "sales_order_id", "order_qty", "unit_price") == [
+        (50, 9, 1, D("10.0000")), (51, 10, 4, D("12.5000")), (53, 11, 2, D("3.0000"))]
+    assert rows(spark.read.parquet(f"{run}/inventory"), "location_id", "quantity") == [(1, 1), (2, 14)]

@@ -27,6 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Per-subject tables (cutoffs, over-full subjects) are broadcast only up to this many
+# subjects; beyond it Spark chooses the join strategy from their measured size.
+BROADCAST_SUBJECTS = 1_000_000
+
+
 class AllocationDidNotSettle(RuntimeError):
     """The rounds did not settle within the allowed number."""
 
@@ -70,16 +75,17 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
     )
     n_subjects = open_seats.count()
     limit = max_rounds if max_rounds is not None else n_subjects + 2
+    small = F.broadcast if n_subjects <= BROADCAST_SUBJECTS else (lambda df: df)
     prio_type = applicants.schema["prio"].dataType
     cutoffs = open_seats.select("subject_id", F.lit(None).cast(prio_type).alias("cutoff")).checkpoint(eager=True)
 
     for _ in range(limit + 1):
-        eligible = prefs.join(F.broadcast(cutoffs), "subject_id").filter(
+        eligible = prefs.join(small(cutoffs), "subject_id").filter(
             F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff")))
         best = eligible.groupBy("student_id", "prio", "bucket").agg(
             F.min(F.struct("preference", "subject_id")).alias("_best")).select(
             "student_id", "prio", "bucket", F.col("_best.subject_id").alias("subject_id"))
-        best = best.join(F.broadcast(open_seats.select("subject_id", "seats")), "subject_id").persist()
+        best = best.join(small(open_seats.select("subject_id", "seats")), "subject_id").persist()
         over = (best.groupBy("subject_id", "seats").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > F.col("seats")).select("subject_id", "seats").collect())
         if not over:
@@ -92,17 +98,17 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
             return allotments, unallotted, remaining
         over_df = spark.createDataFrame([(r["subject_id"], r["seats"]) for r in over],
                                         "subject_id string, seats int")
-        crowded = best.join(F.broadcast(over_df.select("subject_id")), "subject_id")
+        crowded = best.join(small(over_df.select("subject_id")), "subject_id")
         hist = crowded.groupBy("subject_id", "seats", "bucket").agg(F.count(F.lit(1)).alias("_n"))
         upto = Window.partitionBy("subject_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_n").over(upto))
         critical = hist.filter((F.col("_cum") >= F.col("seats")) & (F.col("_cum") - F.col("_n") < F.col("seats"))).select(
             "subject_id", "bucket", (F.col("seats") - (F.col("_cum") - F.col("_n"))).alias("_need"))
-        tied = crowded.join(F.broadcast(critical), ["subject_id", "bucket"])
+        tied = crowded.join(small(critical), ["subject_id", "bucket"])
         nth = F.row_number().over(Window.partitionBy("subject_id").orderBy("prio"))
         new_cut = tied.withColumn("_rank", nth).filter(F.col("_rank") == F.col("_need")).select(
             "subject_id", F.col("prio").alias("_new"))
-        cutoffs = cutoffs.join(F.broadcast(new_cut), "subject_id", "left").select(
+        cutoffs = cutoffs.join(small(new_cut), "subject_id", "left").select(
             "subject_id", F.coalesce("_new", "cutoff").alias("cutoff")).checkpoint(eager=True)
         best.unpersist()
     raise AllocationDidNotSettle(f"allocation did not settle within {limit} rounds")

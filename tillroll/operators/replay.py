@@ -230,19 +230,18 @@ def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, i
     stock0 = inventory.filter(F.col("quantity").isNotNull()).groupBy("product_id").agg(F.min("quantity").alias("start"))
     prods = products.select("product_id", "list_price", F.lit(True).alias("known"))
     last_seen = events.groupBy("sales_order_id", "product_id").agg(F.max("request_id").alias("_last"))
-    max_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_max_line"))
+    max_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
 
     staged = (
         events.join(initial, ["sales_order_id", "product_id"], "left")
         .join(last_seen, ["sales_order_id", "product_id"])
         .join(stock0, "product_id", "left")
         .join(prods, "product_id", "left")
-        .crossJoin(F.broadcast(max_line))
         .select(
             "product_id", "request_id", "kind", "sales_order_id", "quantity", "unit_price", "discount", "requested_at",
             "init_n", "init_min", "start", "list_price", F.coalesce("known", F.lit(False)).alias("known"),
             (F.col("request_id") == F.col("_last")).alias("last_for_key"),
-            (F.col("_max_line") + F.col("request_id")).alias("new_line_id"),
+            (max_line + F.col("request_id")).alias("new_line_id"),
         )
     )
     records = (

@@ -14,12 +14,11 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
 def share_of_total(df: DataFrame, group: Column, count_name: str, pct_name: str) -> DataFrame:
     """Rows per group and their percentage of all rows.
 
-    The grand total is a one-row aggregate, which is broadcast to every group.
+    The grand total is a scalar subquery, evaluated once and used by every group.
     """
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "*", percent(F.col(count_name), F.col("_all")).cast("decimal(38,2)").alias(pct_name)).drop("_all")
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select("*", percent(F.col(count_name), total).cast("decimal(38,2)").alias(pct_name))
 
 
 def conditional_shares(df: DataFrame, key: str, category: Column, value: str, wanted: dict[str, str]) -> DataFrame:

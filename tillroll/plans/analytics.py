@@ -491,13 +491,12 @@ def heavy_hitter_products(spark, source, share: float = 0.01) -> DataFrame:
 
     Counting per product is a map-side combined aggregation whose output is bounded by the
     catalogue, so the counts are exact at no extra cost over a sketch; the grand total is
-    a one-row aggregate.
+    a scalar subquery.
     """
     lines = tables(spark, source).lines().select("product_id")
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("approx_lines") >= F.col("_n") * F.lit(share)).select(
-        "product_id", "approx_lines")
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("approx_lines") >= total * F.lit(share)).select("product_id", "approx_lines")
 
 
 HEAVY_HITTER_PRODUCTS_SQL = f"""

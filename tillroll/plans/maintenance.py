@@ -39,9 +39,9 @@ def _stock(inventory: DataFrame) -> DataFrame:
 
 def _new_lines(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """Order-line rows for accepted insert requests; ids follow the largest existing id."""
-    top = lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_top"))
-    return accepted.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("request_id")).alias("line_id"), "sales_order_id", "product_id",
+    top = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
+    return accepted.select(
+        (top + F.col("request_id")).alias("line_id"), "sales_order_id", "product_id",
         F.col("quantity").alias("order_qty"), F.col("price").cast("decimal(19,4)").alias("unit_price"),
         F.col("disc").cast("decimal(19,4)").alias("unit_price_discount"), F.lit(1).alias("special_offer_id"),
         F.col("requested_at").alias("modified_at"))
