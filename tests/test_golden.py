@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.tables import (
     D, TS, choice, elective, header, line, make_tables, product, pupil, request, staff, stock,
 )
@@ -359,3 +361,32 @@ def test_insert_output_writes_lines_and_stock_together(spark, tmp_path):
     assert rows(written, "line_id", "sales_order_id", "order_qty", "unit_price") == [
         (50, 9, 1, D("10.0000")), (51, 10, 4, D("12.5000")), (53, 11, 2, D("3.0000"))]
     assert rows(spark.read.parquet(f"{run}/inventory"), "location_id", "quantity") == [(1, 1), (2, 14)]
+
+
+def test_append_missing_orders_twice_adds_nothing(spark, tmp_path):
+    from tillroll.sources import commit_parquet, read_committed
+
+    source = make_tables(spark, order_headers=[header(1, total="5"), header(2), header(2), header(3)])
+    target = str(tmp_path / "orders")
+    commit_parquet(source.orders().filter("sales_order_id = 1").withColumn("total_due", F.lit(0).cast("decimal(19,4)")),
+                   target)
+    once = warehouse.append_missing_orders(spark, source, target)
+    assert rows(once, "sales_order_id", "total_due") == [(1, D("0.0000")), (2, D("100.0000")), (3, D("100.0000"))]
+    twice = warehouse.append_missing_orders(spark, source, target)
+    assert rows(twice, "sales_order_id", "total_due") == rows(once, "sales_order_id", "total_due")
+    assert read_committed(spark, target).count() == 3
+
+
+def test_load_order_feed_quarantines_and_commits_together(spark, tmp_path):
+    t = make_tables(spark, products=[product(1)], order_headers=[header(1), header(1)],
+                    order_lines=[line(1, 1, 1, qty=2), line(1, 1, 1, qty=2), line(2, 9, 1), line(3, 1, 7),
+                                 line(4, 1, 1, qty=0)])
+    out = str(tmp_path / "feed")
+    clean = warehouse.load_order_feed(spark, t, output=out)
+    assert rows(clean, "line_id", "line_total") == [(1, D("20.0000"))]
+    from tillroll.sources import committed_parts
+
+    run = committed_parts(spark, out)[-1]
+    assert rows(spark.read.parquet(f"{run}/quarantine"), "line_id", "reason") == [
+        (2, "unknown_order"), (3, "unknown_product"), (4, "bad_quantity")]
+    assert spark.read.parquet(f"{run}/order_headers").count() == 1
