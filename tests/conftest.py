@@ -1,16 +1,14 @@
 import os
-import tempfile
 
 import pytest
 
-from tillroll.session import build_session
+from tillroll.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="tillroll-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-ckpt-"))
+    checkpoint_root(session)
     yield session
 
 

@@ -158,3 +158,16 @@ def test_admission_hot_key_across_batches(spark):
     bal_df = spark.createDataFrame(balances, "key long, start long")
     got = {r["seq"]: (r["accepted"], r["remaining"]) for r in admit_in_order(req_df, bal_df).collect()}
     assert got == _sequential_admission(reqs, balances, False)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_hot_keys_decided_in_levels_match_sequential(spark, seed):
+    rnd = random.Random(seed)
+    reqs = [(rnd.choice([1, 1, 1, 2, 3]), s, rnd.choice([None, 0, 1, 2, 5, 9, 40]), rnd.random() > 0.05)
+            for s in rnd.sample(range(5000), 600)]
+    balances = [(1, 150), (2, 7), (3, None)]
+    req_df = spark.createDataFrame(reqs, "key long, seq long, qty long, valid boolean")
+    bal_df = spark.createDataFrame(balances, "key long, start long")
+    got = {r["seq"]: (r["accepted"], r["remaining"])
+           for r in admit_in_order(req_df, bal_df, hot_key_rows=20).collect()}
+    assert got == _sequential_admission(reqs, balances, False)

@@ -18,6 +18,8 @@ Plan:
   however many requests a key has, and the scan is vectorised: runs of requests that fit
   are accepted with one cumulative sum and requests above the balance are skipped with a
   mask, so a hot key costs numpy passes rather than a Python step per request.
+* A key with more requests than one task should take (``hot_key_rows``) is decided in
+  levels with distributed running totals, exactly, without sending its rows to one task.
 """
 
 from __future__ import annotations
@@ -88,14 +90,65 @@ def _scan(null_passes: bool):
     return run
 
 
-def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool = False) -> DataFrame:
+def running_total(df: DataFrame, key: str, seq: str, value: str, name: str = "_cum") -> DataFrame:
+    """Add ``name`` = running total of ``value`` per ``key`` in ``seq`` order, for groups of
+    any size: rows are range-partitioned by (key, seq), each partition sums its part of a
+    key, and a table with one row per (partition, key) supplies the offsets."""
+    staged = df.repartitionByRange(key, seq).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    parts = staged.groupBy("_pid", key).agg(F.sum(value).alias("_part"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_before", F.coalesce(F.sum("_part").over(earlier), F.lit(0))).drop("_part")
+    inside = Window.partitionBy("_pid", key).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    return staged.join(offsets, ["_pid", key]).withColumn(
+        name, F.col("_before") + F.sum(value).over(inside)).drop("_pid", "_before")
+
+
+def _admit_in_levels(hot: DataFrame) -> DataFrame:
+    """Exact ordered admission for keys too hot for one task (``key, seq, qty, start``).
+
+    Level by level: the requests that could still fit (quantity within the balance, after
+    the last rejection) get a distributed running total; those within the balance are
+    accepted, and the first one beyond it is rejected and starts the next level with the
+    smaller balance. Each level accepts at least one request per unfinished key, and no
+    step puts a key's rows on one task.
+    """
+    state = hot.groupBy("key").agg(F.first("start").alias("_balance")).withColumn(
+        "_after", F.lit(None).cast("long")).checkpoint(eager=True)
+    pending = hot.select("key", "seq", "qty").checkpoint(eager=True)
+    accepted_parts = []
+    while not state.isEmpty():
+        open_ = pending.join(state, "key").filter(
+            (F.col("_after").isNull() | (F.col("seq") > F.col("_after"))) & (F.col("qty") <= F.col("_balance")))
+        totals = running_total(open_, "key", "seq", "qty")
+        fit = totals.filter(F.col("_cum") <= F.col("_balance"))
+        accepted_parts.append(fit.select("seq", (F.col("_balance") - F.col("_cum")).alias("remaining"))
+                              .checkpoint(eager=True))
+        used = fit.groupBy("key").agg(F.max("_cum").alias("_used"))
+        stops = totals.filter(F.col("_cum") > F.col("_balance")).groupBy("key").agg(F.min("seq").alias("_stop"))
+        state = state.join(stops, "key").join(used, "key", "left").select(
+            "key", (F.col("_balance") - F.coalesce("_used", F.lit(0))).alias("_balance"),
+            F.col("_stop").alias("_after")).checkpoint(eager=True)
+    if accepted_parts:
+        accepted = accepted_parts[0]
+        for part in accepted_parts[1:]:
+            accepted = accepted.unionByName(part)
+    else:
+        accepted = hot.sparkSession.createDataFrame([], "seq long, remaining long")
+    return hot.select("seq").join(accepted, "seq", "left").select(
+        "seq", F.col("remaining").isNotNull().alias("accepted"), F.col("remaining").cast("long"))
+
+
+def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool = False,
+                   hot_key_rows: int = 2_000_000) -> DataFrame:
     """Decide requests in order against per-key balances.
 
     ``requests``: columns ``key``, ``seq`` (unique), ``qty`` and ``valid`` (requests that
     fail their own checks are rejected and consume nothing). ``balances``: ``key`` and
     ``start`` (null when unknown). A null balance accepts every valid request when
     ``null_passes``, else rejects it. Returns ``seq``, ``accepted`` and ``remaining``
-    (the balance after an accepted request; null when rejected or unknown).
+    (the balance after an accepted request; null when rejected or unknown). Contended
+    keys with more than ``hot_key_rows`` valid requests are decided in distributed levels
+    instead of on one task.
     """
     ok = F.coalesce(F.col("valid"), F.lit(False)) & F.col("qty").isNotNull() & (F.col("qty") > 0)
     reqs = requests.select("key", "seq", "qty", ok.alias("valid")).join(
@@ -107,7 +160,7 @@ def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool =
         "seq", F.lit(null_passes).alias("accepted"), F.lit(None).cast("long").alias("remaining"))
 
     known = valid.filter(F.col("start").isNotNull())
-    demand = known.groupBy("key").agg(F.sum("qty").alias("_demand"))
+    demand = known.groupBy("key").agg(F.sum("qty").alias("_demand"), F.count(F.lit(1)).alias("_rows"))
     tagged = known.join(demand, "key").withColumn("_fits", F.col("_demand") <= F.col("start"))
 
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -115,7 +168,12 @@ def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool =
         "seq", F.lit(True).alias("accepted"), (F.col("start") - F.sum("qty").over(w)).cast("long").alias("remaining"))
 
     hard = tagged.filter(~F.col("_fits")).select(
-        "key", "seq", F.col("qty").cast("long").alias("qty"), F.col("start").cast("long").alias("start"), "valid")
-    contended = hard.repartition("key").sortWithinPartitions("key", "seq").mapInPandas(
-        _scan(null_passes), _DECIDED)
-    return invalid.unionByName(unknown).unionByName(fits).unionByName(contended)
+        "key", "seq", F.col("qty").cast("long").alias("qty"), F.col("start").cast("long").alias("start"), "valid",
+        "_rows")
+    contended = hard.filter(F.col("_rows") <= hot_key_rows).drop("_rows").repartition("key").sortWithinPartitions(
+        "key", "seq").mapInPandas(_scan(null_passes), _DECIDED)
+    decided = invalid.unionByName(unknown).unionByName(fits).unionByName(contended)
+    hot = hard.filter(F.col("_rows") > hot_key_rows).drop("_rows", "valid")
+    if hot.isEmpty():
+        return decided
+    return decided.unionByName(_admit_in_levels(hot))

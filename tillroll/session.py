@@ -45,19 +45,22 @@ def apply_conf(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach; it is used as is. Only when
-    the setting is absent (a local test session) do we create a private folder and
-    record it in the session, so later calls agree.
+    A cluster names a folder every executor can reach; it is used as is. Only when the
+    setting is absent (a local test session) is a private folder created and made the
+    context's checkpoint folder, so later calls agree. ``spark.checkpoint.dir`` itself
+    cannot change once the context runs, so the setting is never written.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tillroll-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-ckpt-"))
+        current = sc.getCheckpointDir()
+    return current
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
