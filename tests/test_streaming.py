@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import data_dir
 from tillroll.functions import line_total
 from tillroll.plans import electives, maintenance
-from tillroll.sources import Tables, read_committed
+from tillroll.sources import Tables
 from tillroll.streaming import jobs
 
 
@@ -49,7 +49,7 @@ def test_stock_admission_stream_equals_batch(spark):
     again = jobs.stock_admission(spark, src, stream_folder=work, output=os.path.join(work, "out"))
     assert _bag(again) == _bag(got)
     decided = maintenance.decide_inserts(t.requests_of("insert"), t.inventory, t.products)
-    written = read_committed(spark, os.path.join(work, "out", "inventory"))
+    written = jobs.admitted_stock(spark, src, os.path.join(work, "out"))
     assert _bag(written) == _bag(maintenance.stock_after_inserts(decided, t.inventory))
 
 
@@ -61,3 +61,30 @@ def test_allotment_history_stream_equals_batch(spark):
     got = jobs.allotment_history(spark, src, stream_folder=work, output=os.path.join(work, "out"),
                                  files_per_trigger=1)
     assert _bag(got) == _bag(electives.apply_change_requests(spark, src))
+
+
+def test_stock_admission_retried_batch_loses_and_repeats_nothing(spark, monkeypatch):
+    src = data_dir("sf0.001")
+    t = Tables(spark, src)
+    work = tempfile.mkdtemp(prefix="stream-retry-")
+    _split_into_files(spark, t.line_requests, work, "line_requests", 3)
+    real = jobs.decide_inserts
+    calls = {"n": 0}
+
+    def fail_second_batch(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped")  # simulated crash after the batch recorded its requests
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "decide_inserts", fail_second_batch)
+    out = os.path.join(work, "out")
+    try:
+        jobs.stock_admission(spark, src, stream_folder=work, output=out, files_per_trigger=1)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    monkeypatch.setattr(jobs, "decide_inserts", real)
+    got = jobs.stock_admission(spark, src, stream_folder=work, output=out, files_per_trigger=1)
+    assert _bag(got) == _bag(maintenance.insert_order_lines(spark, src))

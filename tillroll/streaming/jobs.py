@@ -11,11 +11,13 @@ under the shared checkpoint folder unless the caller names other folders.
   (processing) time, joins the static order headers and keeps one running total per
   order day as state.
 * ``stock_admission`` and ``allotment_history``: decisions depend on request order,
-  and requests may arrive out of order or twice, so each micro-batch first upserts the
-  new requests (by id) into an ``arrived`` table, then re-decides only the products or
-  students the batch touched and commits the new outcome, stock or history tables.
-  Re-running a micro-batch after a failure repeats the same upsert and decision, so no
-  request is ever applied twice.
+  and requests may arrive out of order or twice, so each micro-batch first records the
+  new requests (by id, tagged with the batch id) in an ``arrived`` table, then
+  re-decides only the products or students the batch touched and appends their new
+  outcome, stock or history rows as a version tagged with the batch id. Readers take
+  each group's newest version, so a batch writes only what it touched. A retried
+  micro-batch finds its own recorded requests and versions and neither loses nor
+  repeats a request.
 """
 
 from __future__ import annotations
@@ -82,24 +84,56 @@ def daily_revenue(spark, source, stream_folder: str | None = None, output: str |
     return read_committed(spark, output)
 
 
-def _upsert_arrived(batch: DataFrame, arrived_path: str, key: str) -> DataFrame:
-    """Append the batch's rows whose key is new; return the keys of the rows appended."""
+def _upsert_arrived(batch: DataFrame, arrived_path: str, key: str, batch_id: int) -> DataFrame:
+    """Record the batch's rows whose key is new, tagged with the batch id; return them.
+
+    If an earlier attempt at this batch already recorded its rows, those rows are
+    returned again, so a retried batch re-decides exactly what the failed one touched.
+    """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
     if is_committed(spark, arrived_path):
-        fresh = fresh.join(read_committed(spark, arrived_path).select(key), key, "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+        seen = read_committed(spark, arrived_path)
+        mine = seen.filter(F.col("_batch") == batch_id)
+        if not mine.isEmpty():
+            return mine
+        fresh = fresh.join(seen.select(key), key, "left_anti")
+    fresh = fresh.withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
     commit_parquet(fresh, arrived_path, mode="append")
     return fresh
 
 
+def _append_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append ``df`` as this batch's version of the groups it holds (once per batch)."""
+    spark = df.sparkSession
+    if is_committed(spark, path) and not read_committed(spark, path).filter(F.col("_batch") == batch_id).isEmpty():
+        return
+    commit_parquet(df.withColumn("_batch", F.lit(batch_id).cast("long")), path, mode="append")
+
+
+def latest_versions(initial: DataFrame, path: str, group: str) -> DataFrame:
+    """Rows of each ``group`` from its newest version; groups never re-written keep
+    their ``initial`` rows. Each batch appends only the groups it touched, so writes
+    follow the batch, and reading picks the newest version per group."""
+    spark = initial.sparkSession
+    rows = initial.withColumn("_batch", F.lit(-1).cast("long"))
+    if is_committed(spark, path):
+        rows = rows.unionByName(read_committed(spark, path).select(*rows.columns))
+    newest = rows.groupBy(group).agg(F.max("_batch").alias("_newest"))
+    return rows.join(newest, group).filter(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
+
+
+OUTCOMES = "request_id long, status string, remaining_stock int, below_reorder boolean"
+
+
 def stock_admission(spark, source, stream_folder: str | None = None, output: str | None = None,
                     checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Admit insert requests arriving as a stream against stock, in request_id order.
 
     After the whole request table has arrived, the outcomes equal those of the batch
-    insert job. ``output`` holds ``arrived`` (requests seen), ``outcomes`` and
-    ``inventory`` (stock lowered by every accepted request).
+    insert job. ``output`` holds ``arrived`` (requests seen), and versions of
+    ``outcomes`` and ``inventory`` per touched product; ``latest_versions`` reads the
+    current state.
     """
     t = tables(spark, source)
     folder = stream_folder or source
@@ -109,28 +143,21 @@ def stock_admission(spark, source, stream_folder: str | None = None, output: str
     inventory, products = t.inventory, t.products
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        fresh = _upsert_arrived(batch, arrived_path, "request_id")
-        touched = fresh.select("product_id").distinct()
-        arrived = read_committed(spark, arrived_path)
-        decided = decide_inserts(arrived.join(touched, "product_id", "left_semi"), inventory, products)
-        redone = insert_outcomes(decided)
-        if is_committed(spark, outcomes_path):
-            kept = read_committed(spark, outcomes_path).join(
-                arrived.join(touched, "product_id", "left_semi").select("request_id"), "request_id", "left_anti")
-            redone = kept.unionByName(redone)
-        commit_parquet(redone.checkpoint(eager=True), outcomes_path)
-        # Stock changes only for the touched products: their rows are recomputed from the
-        # starting inventory and the fresh decisions; every other row is carried over.
+        touched = _upsert_arrived(batch, arrived_path, "request_id", batch_id).select("product_id").distinct()
+        arrived = read_committed(spark, arrived_path).join(touched, "product_id", "left_semi").drop("_batch")
+        decided = decide_inserts(arrived, inventory, products).checkpoint(eager=True)
+        _append_version(insert_outcomes(decided), outcomes_path, batch_id)
         lowered = stock_after_inserts(decided, inventory.join(touched, "product_id", "left_semi"))
-        previous = read_committed(spark, stock_path) if is_committed(spark, stock_path) else inventory
-        carried = previous.join(touched, "product_id", "left_anti")
-        commit_parquet(carried.unionByName(lowered).checkpoint(eager=True), stock_path)
+        _append_version(lowered, stock_path, batch_id)
 
     requests = table_stream(spark, folder, "line_requests", files_per_trigger).filter(folded("action") == "insert")
     _run(requests.writeStream.foreachBatch(decide), checkpoint)
-    if not is_committed(spark, outcomes_path):
-        return spark.createDataFrame([], "request_id long, status string, remaining_stock int, below_reorder boolean")
-    return read_committed(spark, outcomes_path)
+    return latest_versions(spark.createDataFrame([], OUTCOMES), outcomes_path, "request_id")
+
+
+def admitted_stock(spark, source, output: str) -> DataFrame:
+    """Current inventory written by ``stock_admission`` at ``output``."""
+    return latest_versions(tables(spark, source).inventory, os.path.join(output, "inventory"), "product_id")
 
 
 def allotment_history(spark, source, stream_folder: str | None = None, output: str | None = None,
@@ -139,7 +166,7 @@ def allotment_history(spark, source, stream_folder: str | None = None, output: s
 
     After the whole request table has arrived, the history equals the batch result.
     Each micro-batch recomputes only the students it touched, from their starting
-    history and all their requests seen so far.
+    history and all their requests seen so far, and appends that as their new version.
     """
     t = tables(spark, source)
     folder = stream_folder or source
@@ -149,20 +176,15 @@ def allotment_history(spark, source, stream_folder: str | None = None, output: s
     start = t.allotments
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = _upsert_arrived(batch, arrived_path, "request_id")
-        touched = fresh.select("student_id").distinct()
-        arrived = read_committed(spark, arrived_path).join(touched, "student_id", "left_semi")
+        touched = _upsert_arrived(batch, arrived_path, "request_id", batch_id).select("student_id").distinct()
+        arrived = read_committed(spark, arrived_path).join(touched, "student_id", "left_semi").drop("_batch")
         base = start.join(touched, "student_id", "left_semi")
         redone = history.apply_change_requests(base, arrived, "student_id", "subject_id", "is_valid", "request_id")
-        current = read_committed(spark, history_path) if is_committed(spark, history_path) else start
-        untouched = current.join(touched, "student_id", "left_anti")
-        commit_parquet(untouched.unionByName(redone).checkpoint(eager=True), history_path)
+        _append_version(redone.checkpoint(eager=True), history_path, batch_id)
 
     requests = table_stream(spark, folder, "allotment_requests", files_per_trigger)
     _run(requests.writeStream.foreachBatch(apply), checkpoint)
-    if not is_committed(spark, history_path):
-        return start
-    return read_committed(spark, history_path)
+    return latest_versions(start, history_path, "student_id")
 
 
 def stream_daily_revenue(spark, source) -> DataFrame:
