@@ -1,4 +1,7 @@
-"""Build small retailer tables with the declared schemas, for tests."""
+"""Build small retailer tables with the declared schemas, for tests.
+
+Every product, order, person and request built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
