@@ -390,3 +390,13 @@ def test_load_order_feed_quarantines_and_commits_together(spark, tmp_path):
     assert rows(spark.read.parquet(f"{run}/quarantine"), "line_id", "reason") == [
         (2, "unknown_order"), (3, "unknown_product"), (4, "bad_quantity")]
     assert spark.read.parquet(f"{run}/order_headers").count() == 1
+
+
+def test_forecast_beats_forecasting_nothing_on_a_held_out_month(spark):
+    from tests.helpers import data_dir
+    from tillroll.plans import forecast
+
+    for scale in ("sf0.01", "sf0.1"):
+        bt = forecast.demand_forecast_backtest(spark, data_dir(scale))
+        r = bt.agg(F.avg("abs_error").alias("mae"), F.avg(F.col("actual_units").cast("double")).alias("zero")).first()
+        assert r["mae"] < 0.9 * r["zero"]

@@ -40,6 +40,16 @@ def allocate_by_priority(spark, source, output: str | None = None) -> DataFrame:
     return result
 
 
+def allocation_remaining_seats(spark, source) -> DataFrame:
+    """Seats left per elective after allotment (starting seats minus students allotted)."""
+    return allocation_result(spark, source)[2]
+
+
+def allocation_unallotted(spark, source) -> DataFrame:
+    """Pupils who got no elective: none of their choices had a seat left, or they had none."""
+    return allocation_result(spark, source)[1]
+
+
 def apply_change_requests(spark, source, output: str | None = None) -> DataFrame:
     """The allotment history after applying every change request in request order.
 

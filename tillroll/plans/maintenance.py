@@ -83,6 +83,19 @@ def stock_after_inserts(decided: DataFrame, inventory: DataFrame) -> DataFrame:
     return _lower_stock(inventory, used)
 
 
+def insert_order_lines_inventory(spark, source) -> DataFrame:
+    """Inventory after all accepted insert requests: every row of a product lowered by
+    the quantities accepted for it."""
+    t = tables(spark, source)
+    return stock_after_inserts(decide_inserts(t.requests_of("insert"), t.inventory, t.products), t.inventory)
+
+
+def replayed_order_lines(spark, source) -> DataFrame:
+    """Order lines as they stand after the nightly replay of every change request."""
+    t = tables(spark, source)
+    return replay_requests(t.requests(), t.lines(), t.orders(), t.inventory, t.products)[0]
+
+
 def insert_order_lines(spark, source, output: str | None = None) -> DataFrame:
     """Apply insert requests in order against stock; one outcome row per request.
 
@@ -127,6 +140,17 @@ FROM ins i LEFT JOIN walk w USING (request_id) LEFT JOIN products p ON p.product
 """
 
 
+INSERT_ORDER_LINES_INVENTORY_SQL = f"""
+WITH o AS ({INSERT_ORDER_LINES_SQL}),
+r AS (SELECT request_id, product_id, quantity FROM {REQUESTS_SQL} WHERE lower(trim(action)) = 'insert'),
+used AS (SELECT r.product_id, sum(r.quantity) AS u FROM o JOIN r USING (request_id) WHERE o.status = 'accepted'
+         GROUP BY 1)
+SELECT i.product_id, i.location_id, i.shelf, i.bin, CAST(i.quantity - coalesce(used.u, 0) AS INTEGER) AS quantity,
+       i.modified_at
+FROM inventory i LEFT JOIN used USING (product_id)
+"""
+
+
 def stock_checked_insert(spark, source, output: str | None = None) -> DataFrame:
     """Insert requested lines when the product's units in stock cover the quantity.
 
