@@ -171,3 +171,17 @@ def test_hot_keys_decided_in_levels_match_sequential(spark, seed):
     got = {r["seq"]: (r["accepted"], r["remaining"])
            for r in admit_in_order(req_df, bal_df, hot_key_rows=20).collect()}
     assert got == _sequential_admission(reqs, balances, False)
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_repeating_the_last_request_changes_nothing(spark, seed):
+    rnd = random.Random(seed)
+    hist = [{"student_id": s, "subject_id": rnd.choice("ABC"), "is_valid": True} for s in range(1, 6)]
+    reqs = [{"request_id": rid, "student_id": rnd.randint(1, 5), "subject_id": rnd.choice("ABC"),
+             "requested_at": TS(2024, 1, 1)} for rid in range(1, 30)]
+    once = make_tables(spark, allotments=hist, allotment_requests=reqs)
+    last = dict(reqs[-1], request_id=1000)
+    again = make_tables(spark, allotments=hist, allotment_requests=reqs + [last])
+    first = Counter(tuple(r) for r in electives.apply_change_requests(spark, once).collect())
+    second = Counter(tuple(r) for r in electives.apply_change_requests(spark, again).collect())
+    assert first == second
