@@ -61,6 +61,8 @@ def test_allotment_history_stream_equals_batch(spark):
     got = jobs.allotment_history(spark, src, stream_folder=work, output=os.path.join(work, "out"),
                                  files_per_trigger=1)
     assert _bag(got) == _bag(electives.apply_change_requests(spark, src))
+    compacted = jobs.compact_versions(t.allotments, os.path.join(work, "out", "history"), "student_id")
+    assert _bag(compacted) == _bag(got)
 
 
 def test_stock_admission_retried_batch_loses_and_repeats_nothing(spark, monkeypatch):

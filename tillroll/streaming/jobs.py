@@ -17,7 +17,7 @@ under the shared checkpoint folder unless the caller names other folders.
   outcome, stock or history rows as a version tagged with the batch id. Readers take
   each group's newest version, so a batch writes only what it touched. A retried
   micro-batch finds its own recorded requests and versions and neither loses nor
-  repeats a request.
+  repeats a request. ``compact_versions`` folds the versions into one snapshot.
 """
 
 from __future__ import annotations
@@ -123,6 +123,22 @@ def latest_versions(initial: DataFrame, path: str, group: str) -> DataFrame:
     return rows.join(newest, group).filter(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
 
 
+def compact_versions(initial: DataFrame, path: str, group: str) -> DataFrame:
+    """Fold the versions at ``path`` into one snapshot holding each group's newest rows.
+
+    The compacted rows are written as a replacing snapshot tagged with the newest batch
+    id seen, so later batches still supersede them and readers get the same state from
+    far fewer files. Returns the compacted state.
+    """
+    spark = initial.sparkSession
+    if not is_committed(spark, path):
+        return initial
+    newest_batch = read_committed(spark, path).agg(F.max("_batch")).first()[0]
+    current = latest_versions(initial, path, group).checkpoint(eager=True)
+    commit_parquet(current.withColumn("_batch", F.lit(newest_batch).cast("long")), path)
+    return latest_versions(initial, path, group)
+
+
 OUTCOMES = "request_id long, status string, remaining_stock int, below_reorder boolean"
 
 
