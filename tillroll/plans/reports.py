@@ -788,3 +788,28 @@ def format_date_ymd(spark, source) -> DataFrame:
 
 
 FORMAT_DATE_YMD_SQL = "SELECT DISTINCT sales_order_id, strftime(order_date, '%Y%m%d') AS order_date_ymd FROM order_headers"
+
+
+def shipping_performance(spark, source) -> DataFrame:
+    """Per order month: orders, orders shipped, average days from order to shipment,
+    shipments after the due date, and orders not shipped yet (distinct orders)."""
+    o = tables(spark, source).orders()
+    days = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    shipped = F.col("ship_date").isNotNull()
+    return o.groupBy(F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(shipped, True)).alias("shipped"),
+        F.round(F.avg(F.when(shipped, days)), 2).alias("avg_days_to_ship"),
+        F.count(F.when(shipped & (F.col("ship_date") > F.col("due_date")), True)).alias("late"),
+        F.count(F.when(~shipped, True)).alias("unshipped"))
+
+
+SHIPPING_PERFORMANCE_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(ship_date) AS BIGINT) AS shipped,
+       round(avg(CASE WHEN ship_date IS NOT NULL
+                      THEN datediff('day', CAST(order_date AS DATE), CAST(ship_date AS DATE)) END), 2) AS avg_days_to_ship,
+       CAST(count(CASE WHEN ship_date > due_date THEN 1 END) AS BIGINT) AS late,
+       CAST(count(CASE WHEN ship_date IS NULL THEN 1 END) AS BIGINT) AS unshipped
+FROM {ORDERS_SQL} GROUP BY 1
+"""
