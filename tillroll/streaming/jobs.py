@@ -35,13 +35,24 @@ from tillroll.session import scratch_path
 from tillroll.sources import commit_parquet, is_committed, read_committed, schema_of
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(schema_of(name))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+FILES_PER_TRIGGER = 1000
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
+                 layout: str = "auto") -> DataFrame:
+    """A table read as a file stream with its declared schema.
+
+    ``layout`` is ``"folder"`` for ``<folder>/<name>/`` receiving part files, ``"file"``
+    for a single ``<folder>/<name>.parquet``, or ``"auto"`` to look at a local folder
+    (object stores should name the layout). At most ``files_per_trigger`` files (default
+    1000) go into one micro-batch, so a large backlog is worked off in bounded batches.
+    """
+    reader = spark.readStream.schema(schema_of(name)).option(
+        "maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
     table_dir = os.path.join(folder, name)
-    if os.path.isdir(table_dir):
+    if layout == "auto":
+        layout = "folder" if os.path.isdir(table_dir) else "file"
+    if layout == "folder":
         return reader.parquet(table_dir)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
