@@ -90,3 +90,21 @@ def test_stock_admission_retried_batch_loses_and_repeats_nothing(spark, monkeypa
     monkeypatch.setattr(jobs, "decide_inserts", real)
     got = jobs.stock_admission(spark, src, stream_folder=work, output=out, files_per_trigger=1)
     assert _bag(got) == _bag(maintenance.insert_order_lines(spark, src))
+
+
+def test_daily_revenue_picks_up_new_files_from_its_checkpoint(spark):
+    src = data_dir("sf0.001")
+    t = Tables(spark, src)
+    work = tempfile.mkdtemp(prefix="stream-incr-")
+    target = os.path.join(work, "order_lines")
+    early, late = t.order_lines.randomSplit([0.6, 0.4], seed=5)
+    early.repartition(2).write.parquet(target)
+    out = os.path.join(work, "out")
+    jobs.daily_revenue(spark, src, stream_folder=work, output=out)
+    # Later deliveries: the rest of the lines plus a repeat of some early ones.
+    late.unionByName(early.limit(50)).repartition(2).write.mode("append").parquet(target)
+    got = jobs.daily_revenue(spark, src, stream_folder=work, output=out)
+    days = t.orders().select("sales_order_id", F.to_date("order_date").alias("order_day"))
+    want = t.lines().join(days, "sales_order_id").groupBy("order_day").agg(
+        F.sum(line_total()).cast("decimal(38,4)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    assert _bag(got.select("order_day", "revenue", "lines")) == _bag(want)
