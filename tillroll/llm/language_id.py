@@ -186,7 +186,7 @@ def training_runs(samples: DataFrame, text_col: str = "text", lang_col: str = "l
 class _Scorer:
     """Scores texts and keeps the scores of up to ``max_words`` words it has met."""
 
-    def __init__(self, model: LanguageModel, max_words: int = 500_000):
+    def __init__(self, model: LanguageModel, max_words: int = 250_000):
         self.model, self.max_words = model, max_words
         self.numbers: dict[str, int] = {}
         self.scores = np.empty((0, len(model.languages)), np.float32)
@@ -219,7 +219,7 @@ class _Scorer:
         return shares / np.maximum(1, sizes)[:, None]
 
 
-def _parts(texts: pd.Series, size: int = 1 << 21) -> Iterator[list[str | None]]:
+def _parts(texts: pd.Series, size: int = 1 << 20) -> Iterator[list[str | None]]:
     part, length = [], 0
     for text in texts:
         part.append(text)

@@ -143,7 +143,7 @@ class BpeModel:
 class Encoder:
     """Encodes texts word by word and remembers about ``max_words`` distinct words."""
 
-    def __init__(self, model: BpeModel, max_words: int = 1_000_000):
+    def __init__(self, model: BpeModel, max_words: int = 250_000):
         self.model, self.max_words = model, max_words
         self._forget()
 
@@ -204,7 +204,7 @@ def _decoder(model_file: str) -> Decoder:
     return Decoder(model_file)
 
 
-def _parts(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str | None]]:
+def _parts(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str | None]]:
     """Runs of neighbouring texts of about ``size`` characters."""
     part, length = [], 0
     for text in texts:
