@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, license_scan, quality, sentencepiece_codec, url_filter
+from tillroll.llm import decontamination, language_id, license_scan, quality, sentencepiece_codec, substring_dedup, url_filter
 from tillroll.llm.storage import stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -85,3 +85,10 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that stand in earlier ones."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id", "dedup.n_words", "dedup.n_removed", F.sha2("dedup.kept", 256).alias("kept_sha256"))
