@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, license_scan, quality, sentencepiece_codec, substring_dedup, url_filter
+from tillroll.llm import (
+    decontamination, language_id, license_scan, minhash_dedup, quality, sentencepiece_codec, substring_dedup, url_filter,
+)
 from tillroll.llm.storage import stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -92,3 +94,9 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents", "doc_id", "text")
     return substring_dedup.remove_repeats(docs).select(
         "doc_id", "dedup.n_words", "dedup.n_removed", F.sha2("dedup.kept", 256).alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, at 85 per cent similarity."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    return minhash_dedup.near_duplicates(docs, percent=85).select("doc_id", "near.*")
