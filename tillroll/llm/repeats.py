@@ -78,11 +78,10 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(digest, cut.phrases(text)) for digest, text in zip(batch["digest"], batch["text"])]
-            found = [(digest, p[-1]) for digest, p in found if p]
-            anchor = np.concatenate([np.empty(0, np.int64), *[a for _, a in found]])
-            yield pd.DataFrame({"anchor": anchor, "digest": np.repeat(np.array([d for d, _ in found], np.int64),
-                                                                      [len(a) for _, a in found])})
+            found = [(p := cut.phrases(text)) and p[-1] for text in batch["text"]]
+            sizes = [0 if a is None else len(a) for a in found]
+            yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.int64), *[a for a in found if a is not None]]),
+                                "digest": np.repeat(batch["digest"].to_numpy(), sizes)})
 
     placed = slim.select("digest", "text").mapInPandas(anchors, "anchor long, digest long")
     spread = placed.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("n"))
