@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, language_id, license_scan, minhash_dedup, quality, sentencepiece_codec, substring_dedup, url_filter,
+    decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, quality, sentencepiece_codec,
+    substring_dedup, url_filter,
 )
 from tillroll.llm.storage import stored
 
@@ -100,3 +101,9 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, at 85 per cent similarity."""
     docs = table(spark, folder, "documents", "doc_id", "text")
     return minhash_dedup.near_duplicates(docs, percent=85).select("doc_id", "near.*")
+
+
+def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector, at a cosine of 0.9."""
+    vectors = table(spark, folder, "embeddings", "vec_id", "embedding")
+    return embedding_dedup.near_vectors(vectors, least=0.9).select("vec_id", "near.*")
