@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, quality, sentencepiece_codec,
-    substring_dedup, url_filter,
+    substring_dedup, suffix_dedup, url_filter,
 )
 from tillroll.llm.storage import stored
 
@@ -107,3 +107,11 @@ def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every vector, at a cosine of 0.9."""
     vectors = table(spark, folder, "embeddings", "vec_id", "embedding")
     return embedding_dedup.near_vectors(vectors, least=0.9).select("vec_id", "near.*")
+
+
+def document_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    return suffix_dedup.remove_repeated_bytes(docs).select(
+        "doc_id", "dedup.n_bytes", "dedup.n_removed", F.size("dedup.spans").cast("long").alias("n_spans"),
+        F.sha2("dedup.kept", 256).alias("kept_sha256"))

@@ -41,14 +41,14 @@ class Cut:
         return data, np.concatenate([[0], spaces + 1])[:len(spaces) + bool(data)], np.concatenate([spaces, [len(data)]])[:len(spaces) + bool(data)]
 
     def phrases(self, text: str | None):
-        """First window, end and anchor of each phrase, the fingerprints, and the unit edges."""
+        """Unit edges, fingerprints, and of each phrase: first window, end, anchor's place, anchor."""
         data, starts, ends = self.units(text)
         if len(starts) < self.window:
             return None
         prints = Fingerprints(data)
         grams = prints.of(starts[:len(starts) - self.gram + 1], ends[self.gram - 1:])
         first, last, at = anchor_runs(grams, self.window - self.gram + 1)
-        return data, starts, ends, prints, first, last, grams[at].view(np.int64)
+        return data, starts, ends, prints, first, last, at, grams[at].view(np.int64)
 
 
 def text_key(text: Column) -> Column:
@@ -70,22 +70,24 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
     """Phrases whose anchor stands in more than one text, or twice in one.
 
-    Rows are (key, start, size, anchor, phrase) with the first holder of each distinct text;
-    ``size`` counts windows and ``phrase`` is the fingerprint of all their units. They carry
+    Rows are (key, start, size, pick, anchor, phrase) with the first holder of each distinct
+    text; ``size`` counts windows, ``pick`` is the place of the anchor in the phrase, and
+    ``phrase`` is the fingerprint of all units. They carry
     the fingerprints of the windows (``prints``), or else the bytes of the phrase (``data``).
     """
     slim = rows.select("key", "digest", "text")
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(p := cut.phrases(text)) and p[-1] for text in batch["text"]]
-            sizes = [0 if a is None else len(a) for a in found]
-            yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.int64), *[a for a in found if a is not None]]),
+            found = [(p := cut.phrases(text)) and np.unique(p[-1], return_counts=True) for text in batch["text"]]
+            sizes = [0 if a is None else len(a[0]) for a in found]
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64)), *[a for a in found if a is not None]]
+            yield pd.DataFrame({"anchor": np.concatenate([a for a, _ in found]), "twice": np.concatenate([n for _, n in found]) > 1,
                                 "digest": np.repeat(batch["digest"].to_numpy(), sizes)})
 
-    placed = slim.select("digest", "text").mapInPandas(anchors, "anchor long, digest long")
-    spread = placed.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("n"))
-    repeated = spread.where("low < high" if cut.by_word else "n > 1").select("anchor")
+    placed = slim.select("digest", "text").mapInPandas(anchors, "anchor long, twice boolean, digest long")
+    spread = placed.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("twice").alias("twice"))
+    repeated = spread.where("low < high" if cut.by_word else "low < high or twice").select("anchor")
     wanted = placed.join(repeated, "anchor").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
     firsts = slim.groupBy("digest").agg(F.min("key").alias("key"))
 
@@ -93,21 +95,21 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
         for batch in batches:
             parts, more = [], []
             for key, text, wanted in zip(batch["key"], batch["text"], batch["anchors"]):
-                data, starts, ends, prints, first, last, anchor = cut.phrases(text)
+                data, starts, ends, prints, first, last, at, anchor = cut.phrases(text)
                 keep = np.isin(anchor, wanted)
-                first, last, anchor = first[keep], last[keep], anchor[keep]
+                first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
                 whole = prints.of(starts[first], ends[last + cut.window - 2]).view(np.int64)
-                parts.append(np.stack([np.full(len(first), key), first, last - first, anchor, whole]))
+                parts.append(np.stack([np.full(len(first), key), first, last - first, at - first, anchor, whole]))
                 if with_prints:
                     windows = prints.of(starts[:len(starts) - cut.window + 1], ends[cut.window - 1:]).view(np.int64)
                     more += [windows[a:b] for a, b in zip(first.tolist(), last.tolist())]
                 else:
                     more += [data[a:b] for a, b in zip(starts[first].tolist(), ends[last + cut.window - 2].tolist())]
             if parts:
-                columns = dict(zip(("key", "start", "size", "anchor", "phrase"), np.concatenate(parts, axis=1)))
+                columns = dict(zip(("key", "start", "size", "pick", "anchor", "phrase"), np.concatenate(parts, axis=1)))
                 yield pd.DataFrame(columns | {"more": more})
 
     kind = "array<long>" if with_prints else "binary"
     found = slim.join(wanted.join(firsts, "digest"), ["digest", "key"]).select("key", "text", "anchors").mapInPandas(
-        describe, f"key long, start int, size int, anchor long, phrase long, more {kind}")
+        describe, f"key long, start int, size int, pick int, anchor long, phrase long, more {kind}")
     return stored(found.withColumnRenamed("more", "prints" if with_prints else "data"), "phrases")
