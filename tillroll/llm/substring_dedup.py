@@ -88,5 +88,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 out.append((len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass"), factors))
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept", "factors"])
 
-    result = remove("text", "key", "holder", "spans.start", "spans.size", "spans.source", "spans.source_start")
-    return rows.join(known, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))
+    result = remove(F.col("row")[text_col], "key", "holder", "spans.start", "spans.size", "spans.source", "spans.source_start")
+    return rows.select("row", "key", "digest").join(known, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))

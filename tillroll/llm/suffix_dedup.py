@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import Fingerprints
 from tillroll.llm.repeats import Cut, keyed, shared_phrases
+from tillroll.llm.storage import stored
 from tillroll.llm.suffix_array import suffix_arrays
 
 STARTS = 16
@@ -87,8 +88,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     out.append((key, start + first, last - first + 1, core ^ near, piece, data[first:last + window]))
             yield pd.DataFrame(out, columns=["key", "start", "size", "core", "piece", "data"])
 
-    pieces = firsts.select("key", "start", "size", "pick", "data").mapInPandas(
-        cut_pieces, "key long, start int, size int, core long, piece long, data binary")
+    pieces = stored(firsts.select("key", "start", "size", "pick", "data").mapInPandas(
+        cut_pieces, "key long, start int, size int, core long, piece long, data binary"), "pieces")
     known = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"))
     unlike = known.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     equal = pieces.join(known, ["core", "piece"]).where(place > F.col("first")).select("key", "start", "size")
@@ -130,5 +131,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                             data[~gone].tobytes()))
             yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "spans", "kept"])
 
-    result = remove("text", "key", "holder", "spans.start", "spans.size")
-    return rows.join(found, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))
+    result = remove(F.col("row")[text_col], "key", "holder", "spans.start", "spans.size")
+    return rows.select("row", "key", "digest").join(found, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))
