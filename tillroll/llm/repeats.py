@@ -70,7 +70,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
     """Phrases whose anchor stands in more than one text, or twice in one.
 
-    Rows are (key, start, size, pick, anchor, phrase) with the first holder of each distinct
+    Rows are (key, digest, start, size, pick, anchor, phrase) with the first holder of each distinct
     text; ``size`` counts windows, ``pick`` is the place of the anchor in the phrase, and
     ``phrase`` is the fingerprint of all units. They carry
     the fingerprints of the windows (``prints``), or else the bytes of the phrase (``data``).
@@ -94,22 +94,22 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts, more = [], []
-            for key, text, wanted in zip(batch["key"], batch["text"], batch["anchors"]):
+            for key, digest, text, wanted in zip(batch["key"], batch["digest"], batch["text"], batch["anchors"]):
                 data, starts, ends, prints, first, last, at, anchor = cut.phrases(text)
                 keep = np.isin(anchor, wanted)
                 first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
                 whole = prints.of(starts[first], ends[last + cut.window - 2]).view(np.int64)
-                parts.append(np.stack([np.full(len(first), key), first, last - first, at - first, anchor, whole]))
+                parts.append(np.stack([np.full(len(first), key), np.full(len(first), digest), first, last - first, at - first, anchor, whole]))
                 if with_prints:
                     windows = prints.of(starts[:len(starts) - cut.window + 1], ends[cut.window - 1:]).view(np.int64)
                     more += [windows[a:b] for a, b in zip(first.tolist(), last.tolist())]
                 else:
                     more += [data[a:b] for a, b in zip(starts[first].tolist(), ends[last + cut.window - 2].tolist())]
             if parts:
-                columns = dict(zip(("key", "start", "size", "pick", "anchor", "phrase"), np.concatenate(parts, axis=1)))
+                columns = dict(zip(("key", "digest", "start", "size", "pick", "anchor", "phrase"), np.concatenate(parts, axis=1)))
                 yield pd.DataFrame(columns | {"more": more})
 
     kind = "array<long>" if with_prints else "binary"
-    found = slim.join(wanted.join(firsts, "digest"), ["digest", "key"]).select("key", "text", "anchors").mapInPandas(
-        describe, f"key long, start int, size int, pick int, anchor long, phrase long, more {kind}")
+    found = slim.join(wanted.join(firsts, "digest"), ["digest", "key"]).select("key", "digest", "text", "anchors").mapInPandas(
+        describe, f"key long, digest long, start int, size int, pick int, anchor long, phrase long, more {kind}")
     return stored(found.withColumnRenamed("more", "prints" if with_prints else "data"), "phrases")

@@ -63,10 +63,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = F.transform("hits", lambda h: F.struct(
         (F.col("start") + h["at"]).alias("start"), F.lit(1).alias("size"), h["source"]["key"].alias("source"),
         h["source"]["start"].alias("source_start")))
-    spans = (parsed.select("key", F.explode(F.when(F.col("key") > F.col("first.key"), whole).otherwise(single)).alias("span"))
-             .groupBy("key").agg(F.collect_list("span").alias("spans")))
+    spans = (parsed.select("digest", F.explode(F.when(F.col("key") > F.col("first.key"), whole).otherwise(single)).alias("span"))
+             .groupBy("digest").agg(F.collect_list("span").alias("spans")))
     firsts = rows.groupBy("digest").agg(F.min("key").alias("holder"))
-    known = firsts.join(spans.withColumnRenamed("key", "holder"), "holder", "left")
+    known = firsts.join(spans, "digest", "left")
 
     @F.pandas_udf(RESULT)
     def remove(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -89,4 +89,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept", "factors"])
 
     result = remove(F.col("row")[text_col], "key", "holder", "spans.start", "spans.size", "spans.source", "spans.source_start")
-    return rows.select("row", "key", "digest").join(known, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))
+    done = rows.select("row", "key", "digest").join(known, "digest").select("row", result.alias("result"))
+    return done.select("row.*", F.col("result").alias(into))

@@ -27,32 +27,33 @@ RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>
 def repeated_starts(blocks: list[pd.DataFrame], window: int) -> pd.DataFrame:
     """Starts of the strings of ``window`` bytes that stand earlier in the same block.
 
-    A block has the columns key, start and data: pieces, with the place of their first byte.
+    A block has the columns key, digest, start and data: pieces, with the place of their first
+    byte and the fingerprint of their text. The result names the text by its fingerprint.
     """
-    symbols, lengths, keys, starts, room = [], [], [], [], []
+    symbols, lengths, keys, digests, starts, room = [], [], [], [], [], []
     for block in blocks:
         size = 0
-        for key, start, data in zip(block["key"], block["start"], block["data"]):
+        for key, digest, start, data in zip(block["key"], block["digest"], block["start"], block["data"]):
             symbols += [np.frombuffer(data, np.uint8).astype(np.int64) + 2, [1]]
             keys.append(np.full(len(data) + 1, key))
+            digests.append(np.full(len(data) + 1, digest))
             starts.append(np.arange(start, start + len(data) + 1))
             room.append(np.arange(len(data), -1, -1))
             size += len(data) + 1
         symbols.append([0])
-        keys.append([0])
-        starts.append([0])
-        room.append([0])
+        for column in (keys, digests, starts, room):
+            column.append([0])
         lengths.append(size + 1)
     text, lengths = np.concatenate(symbols), np.array(lengths)
-    keys, starts, room = np.concatenate(keys), np.concatenate(starts), np.concatenate(room)
+    keys, digests, starts, room = (np.concatenate(x) for x in (keys, digests, starts, room))
     order = suffix_arrays(text, lengths)
     order = order[room[order] >= window]
     prints = Fingerprints((text.astype(np.uint8)).tobytes())
     owner = np.repeat(np.arange(len(lengths)), lengths)[order]
     same = prints.of(order, order + window)
     run = np.cumsum((np.diff(owner, prepend=-1) != 0) | np.append(True, same[1:] != same[:-1]))
-    found = pd.DataFrame({"run": run, "key": keys[order], "start": starts[order]}).sort_values(["run", "key", "start"])
-    return found[found["run"].duplicated()][["key", "start"]]
+    found = pd.DataFrame({"run": run, "key": keys[order], "digest": digests[order], "start": starts[order]}).sort_values(["run", "key", "start"])
+    return found[found["run"].duplicated()][["digest", "start"]]
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 100,
@@ -72,29 +73,29 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct("key", "start")
     index = phrases.groupBy("anchor", "phrase").agg(F.min(place).alias("first"))
     mixed = index.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    whole = phrases.join(index, ["anchor", "phrase"]).where(place > F.col("first")).select("key", "start", "size")
+    whole = phrases.join(index, ["anchor", "phrase"]).where(place > F.col("first")).select("digest", "start", "size")
     firsts = phrases.join(index.join(mixed, "anchor"), ["anchor", "phrase"]).where(place == F.col("first"))
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for key, start, size, pick, data in zip(batch["key"], batch["start"], batch["size"], batch["pick"], batch["data"]):
+            for key, digest, start, size, pick, data in zip(batch["key"], batch["digest"], batch["start"], batch["size"], batch["pick"], batch["data"]):
                 prints = Fingerprints(data)
                 # Windows are dealt by how far before the anchor they start, alike in all texts.
                 for near in range(max(0, pick - size + 1) // STARTS * STARTS, pick + 1, STARTS):
                     first, last = max(0, pick - near - STARTS + 1), min(size - 1, pick - near)
                     edges = (np.array([pick - near, first]), np.array([pick - near - STARTS + 1 + window, last + window]))
                     core, piece = prints.of(*edges).view(np.int64).tolist()
-                    out.append((key, start + first, last - first + 1, core ^ near, piece, data[first:last + window]))
-            yield pd.DataFrame(out, columns=["key", "start", "size", "core", "piece", "data"])
+                    out.append((key, digest, start + first, last - first + 1, core ^ near, piece, data[first:last + window]))
+            yield pd.DataFrame(out, columns=["key", "digest", "start", "size", "core", "piece", "data"])
 
-    pieces = stored(firsts.select("key", "start", "size", "pick", "data").mapInPandas(
-        cut_pieces, "key long, start int, size int, core long, piece long, data binary"), "pieces")
+    pieces = stored(firsts.select("key", "digest", "start", "size", "pick", "data").mapInPandas(
+        cut_pieces, "key long, digest long, start int, size int, core long, piece long, data binary"), "pieces")
     known = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"))
     unlike = known.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    equal = pieces.join(known, ["core", "piece"]).where(place > F.col("first")).select("key", "start", "size")
+    equal = pieces.join(known, ["core", "piece"]).where(place > F.col("first")).select("digest", "start", "size")
     blocks = (pieces.join(known.join(unlike, "core"), ["core", "piece"]).where(place == F.col("first"))
-              .select("core", "key", "start", "data").repartition("core").sortWithinPartitions("core"))
+              .select("core", "key", "digest", "start", "data").repartition("core").sortWithinPartitions("core"))
 
     def sort_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -107,11 +108,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if rest is not None and len(rest):
             yield repeated_starts([rest], window)
 
-    sorted_ = blocks.mapInPandas(sort_blocks, "key long, start int").withColumn("size", F.lit(1))
-    spans = (whole.union(equal).union(sorted_.select("key", "start", "size"))
-             .groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
+    sorted_ = blocks.mapInPandas(sort_blocks, "digest long, start int").withColumn("size", F.lit(1))
+    spans = (whole.union(equal).union(sorted_.select("digest", "start", "size"))
+             .groupBy("digest").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
     holders = rows.groupBy("digest").agg(F.min("key").alias("holder"))
-    found = holders.join(spans.withColumnRenamed("key", "holder"), "holder", "left")
+    found = holders.join(spans, "digest", "left")
 
     @F.pandas_udf(RESULT)
     def remove(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -132,4 +133,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "spans", "kept"])
 
     result = remove(F.col("row")[text_col], "key", "holder", "spans.start", "spans.size")
-    return rows.select("row", "key", "digest").join(found, "digest").select("row", result.alias("result")).select("row.*", F.col("result").alias(into))
+    done = rows.select("row", "key", "digest").join(found, "digest").select("row", result.alias("result"))
+    return done.select("row.*", F.col("result").alias(into))
