@@ -89,7 +89,7 @@ def license_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Co
     marked = F.regexp_replace(F.lower(text), ends, "\u0001")
     plain = F.regexp_replace(marked, "[^a-z0-9\u0001]+", " ")
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    found = F.filter(F.transform(F.split(plain, "\u0001"), F.trim), lambda s: s.isin(list(known)))
+    found = F.filter(F.transform(F.split(plain, "\u0001"), lambda s: F.trim(s)), lambda s: s.isin(list(known)))
     return F.coalesce(F.transform(found, lambda s: names[s]), F.array().cast("array<string>"))
 
 
