@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +9,13 @@ from pyspark.sql import functions as F
 def prime_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of ``column`` that are prime, as column ``value``.
 
-    A value v > 1 is prime when no d in [2, sqrt(v)] divides it. The candidate divisors
-    are ``spark.range(2, isqrt(max) + 1)``: their number is the square root of the
-    largest value, a bound checked before they are broadcast to the anti-join.
+    A value v > 1 is prime when no d from 2 to sqrt(v) divides it. Every distinct value tries
+    its own divisors, so the work is spread over the cluster and nothing is joined.
     """
     values = df.select(F.col(column).cast("long").alias("value")).filter(F.col("value") > 1).distinct()
-    top = values.agg(F.max("value")).first()[0]
-    if top is None:
-        return values
-    limit = math.isqrt(int(top))
-    divisors = df.sparkSession.range(2, limit + 1).withColumnRenamed("id", "d")
-    if limit > 50_000_000:
-        raise ValueError(f"values up to {top} need {limit} divisors; too many to broadcast")
-    composite = (F.col("d") * F.col("d") <= F.col("value")) & (F.col("value") % F.col("d") == 0)
-    return values.join(F.broadcast(divisors), composite, "left_anti")
+    value = F.col("value")
+    divisors = F.sequence(F.lit(2).cast("long"), F.greatest(F.lit(2).cast("long"), F.ceil(F.sqrt(value))))
+    return values.filter(F.forall(divisors, lambda d: (value % d != 0) | (d >= value)))
 
 
 def joined_in_order(df: DataFrame, column: str, sep: str = "&") -> DataFrame:

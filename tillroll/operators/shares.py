@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def rounded_ratio(part: Column, whole: Column, places: int = 2) -> Column:
+    """``part / whole`` of exact numbers, rounded half-up once; null when ``whole`` is 0 or null.
+
+    A decimal division already rounds to a few places, so the quotient is taken in whole
+    numbers of the last place wanted.
+    """
+    halves = F.abs(part) * F.lit(2 * 10**places) + F.abs(whole)
+    steps = F.call_function("div", halves, F.nullif(F.abs(whole) * F.lit(2), F.lit(0)))
+    value = steps.cast("decimal(20,0)") * F.lit(decimal.Decimal(1).scaleb(-places))
+    return F.when((part < 0) != (whole < 0), -value).otherwise(value)
+
+
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
     """``100 x part / whole`` rounded half-up; null when ``whole`` is 0 or null."""
-    return F.round(F.try_divide(part * F.lit(100), whole), places)
+    return rounded_ratio(part * F.lit(100), whole, places)
 
 
 def share_of_total(df: DataFrame, group: Column, count_name: str, pct_name: str) -> DataFrame:
@@ -32,6 +46,6 @@ def conditional_shares(df: DataFrame, key: str, category: Column, value: str, wa
     return agg.select(key, *[F.col(f"{out}_sales").cast("decimal(38,4)") for out in wanted], *pcts)
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """``sum(value x weight) / sum(weight)``; null when the weights sum to 0."""
-    return F.try_divide(F.sum(value * weight), F.sum(weight))
+def weighted_mean(value: Column, weight: Column, places: int = 2) -> Column:
+    """``sum(value x weight) / sum(weight)`` rounded half-up once; null when the weights sum to 0."""
+    return rounded_ratio(F.sum(value * weight), F.sum(weight), places)

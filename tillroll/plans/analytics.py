@@ -6,6 +6,8 @@ tables, built from the operators in ``tillroll.operators``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -318,7 +320,7 @@ def weighted_average(spark, source) -> DataFrame:
     joined = t.lines().join(months, "sales_order_id").join(prods, "product_id")
     mean = shares.weighted_mean(F.col("unit_price"), F.col("order_qty").cast("decimal(10,0)"))
     return joined.groupBy("subcategory", "month").agg(
-        F.round(mean, 2).cast("decimal(10,2)").alias("weighted_avg_price"))
+        mean.cast("decimal(10,2)").alias("weighted_avg_price"))
 
 
 WEIGHTED_AVERAGE_SQL = f"""
@@ -396,7 +398,7 @@ FROM a LEFT JOIN b USING (customer_id)
 
 def _day_after_last_order(t) -> str:
     row = t.order_headers.agg(F.date_add(F.max(F.to_date("order_date")), 1).alias("d")).first()
-    return str(row["d"])
+    return str(row["d"] or _dt.date.today())
 
 
 def reorder_alerts(spark, source, as_of: str | None = None) -> DataFrame:
@@ -536,3 +538,70 @@ p AS (SELECT v FROM v WHERE NOT EXISTS (
         WHERE r.d * r.d <= v.v AND v.v % r.d = 0))
 SELECT string_agg(CAST(v AS VARCHAR), '&' ORDER BY v) AS primes, CAST(count(*) AS BIGINT) AS prime_count FROM p
 """
+
+
+def team_sales(spark, source) -> DataFrame:
+    """Sales of each manager's whole team, summed up the org chart.
+
+    An order belongs to the sales person it names. Everyone whose org-chart path starts with
+    a manager's path is in the team, also if a manager in between has left. Sales are summed
+    per person before they are added to each of the (few) paths above.
+    """
+    t = tables(spark, source)
+    sellers = t.staff.filter("is_sales_person").select(F.col("employee_id").alias("sales_person_id"))
+    own = (t.orders(F.col("sales_person_id").isNotNull()).join(sellers, "sales_person_id").groupBy("sales_person_id")
+           .agg(F.sum("total_due").cast("decimal(38,4)").alias("own_sales"), F.count(F.lit(1)).alias("own_orders")))
+    none = F.lit(0).cast("decimal(38,4)")
+    people = t.staff.filter(F.col("org_node").isNotNull()).select("employee_id", "org_node").join(
+        own, F.col("employee_id") == F.col("sales_person_id"), "left").select(
+        "employee_id", "org_node", F.coalesce("own_sales", none).alias("own_sales"),
+        F.coalesce("own_orders", F.lit(0)).cast("bigint").alias("own_orders"))
+    depth = F.size(F.split("org_node", "/")) - 1
+    above = F.transform(F.sequence(F.lit(1), depth - 1), lambda i: F.concat(F.array_join(F.slice(F.split("org_node", "/"), F.lit(1), i), "/"), F.lit("/")))
+    below = people.filter(depth > 1).select(F.explode(above).alias("org_node"), "own_sales", "own_orders").groupBy("org_node").agg(
+        F.sum("own_sales").alias("below_sales"), F.sum("own_orders").alias("below_orders"))
+    return people.join(below, "org_node").select(
+        "employee_id", "own_sales", (F.col("own_sales") + F.col("below_sales")).cast("decimal(38,4)").alias("team_sales"),
+        (F.col("own_orders") + F.col("below_orders")).cast("bigint").alias("team_orders"))
+
+
+TEAM_SALES_SQL = f"""
+WITH own AS (SELECT s.employee_id, s.org_node, coalesce(sum(o.total_due), 0) AS v, count(o.sales_order_id) AS n
+             FROM staff s LEFT JOIN {ORDERS_SQL} o ON o.sales_person_id = s.employee_id AND s.is_sales_person GROUP BY 1, 2)
+SELECT a.employee_id, CAST(a.v AS DECIMAL(38,4)) AS own_sales, CAST(a.v + sum(b.v) AS DECIMAL(38,4)) AS team_sales,
+       CAST(a.n + sum(b.n) AS BIGINT) AS team_orders
+FROM own a JOIN own b ON starts_with(b.org_node, a.org_node) AND length(b.org_node) > length(a.org_node)
+GROUP BY a.employee_id, a.v, a.n
+"""
+
+
+def customer_retention(spark, source) -> DataFrame:
+    """Per month of first order, how many of those customers order again in each later month.
+
+    Orders are reduced to one row per customer and month first; what follows is bounded by
+    the number of months.
+    """
+    headers = tables(spark, source).order_headers
+    month = F.trunc("order_date", "month").alias("month")
+    active = headers.select("customer_id", month).distinct()
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    counts = active.join(cohorts, "customer_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    last = headers.agg(F.trunc(F.max("order_date"), "month")).scalar()
+    grid = sizes.select("cohort_month", "customers", F.explode(F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = F.coalesce("active", F.lit(0)).cast("bigint")
+    return grid.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_after"), "customers",
+        filled.alias("active"), (filled / F.col("customers")).alias("retention"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM order_headers),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS customers FROM c GROUP BY 1),
+g AS (SELECT s.*, CAST(unnest(generate_series(cohort_month, (SELECT max(m) FROM a), INTERVAL 1 MONTH)) AS DATE) AS m FROM s),
+n AS (SELECT c.cohort_month, a.m, count(*) AS active FROM a JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_month, CAST(datediff('month', g.cohort_month, g.m) AS INTEGER) AS months_after, g.customers,
+       coalesce(n.active, 0) AS active, coalesce(n.active, 0) / g.customers AS retention
+FROM g LEFT JOIN n ON n.cohort_month = g.cohort_month AND n.m = g.m
+"""

@@ -43,7 +43,7 @@ def demand_forecast(spark, source, months: int = 12, forecast_month: str | None
         forecast_month = f"{year:04d}-{month:02d}"
     target = F.to_date(F.lit(forecast_month + "-01"))
     first = F.add_months(target, -months)
-    orders = t.orders().filter(
+    orders = t.orders(
         (F.col("order_date") >= first.cast("timestamp_ntz")) & (F.col("order_date") < target.cast("timestamp_ntz"))
     ).select("sales_order_id", _month_index(F.col("order_date"), first).alias("t"))
     lines = t.lines().select("sales_order_id", "product_id", "order_qty").join(orders, "sales_order_id")
@@ -108,7 +108,7 @@ def demand_forecast_backtest(spark, source, months: int = 12) -> DataFrame:
     start = F.to_date(F.lit(held_out + "-01"))
     in_month = (F.col("order_date") >= start.cast("timestamp_ntz")) & (
         F.col("order_date") < F.add_months(start, 1).cast("timestamp_ntz"))
-    orders = t.orders().filter(in_month).select("sales_order_id")
+    orders = t.orders(in_month).select("sales_order_id")
     actual = t.lines().join(orders, "sales_order_id").groupBy("product_id").agg(
         F.sum("order_qty").cast("bigint").alias("actual_units"))
     both = forecast.join(actual, "product_id", "full")

@@ -741,7 +741,8 @@ def customer_orders_yesterday(spark, source, as_of: str | _dt.date | None = None
     (default today). Orders later that day are not included."""
     as_of = _dt.date.today() if as_of is None else as_of
     midnight = F.date_sub(F.lit(str(as_of)).cast("date"), 1).cast("timestamp_ntz")
-    return customer_orders_view(spark, source).filter(F.col("order_date") == midnight)
+    t = tables(spark, source)
+    return customer_orders_view(spark, t.replaced("order_headers", t.order_headers.filter(F.col("order_date") == midnight)))
 
 
 def active_products_view(spark, source) -> DataFrame:

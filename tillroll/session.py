@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured
     current = sc.getCheckpointDir()
+    if current is None and not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if current is None:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-ckpt-"))
         current = sc.getCheckpointDir()

@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import DDL, schema_of
@@ -79,9 +79,19 @@ class Tables:
 
     # De-duplicated views: one row per key, relying on the promise that rows equal in
     # the key are exact copies.
-    def orders(self) -> DataFrame:
-        """One row per sales_order_id."""
-        return self.raw("order_headers").dropDuplicates(["sales_order_id"])
+    def orders(self, where: Column | None = None) -> DataFrame:
+        """One row per sales_order_id, of the orders that meet ``where``.
+
+        Copies are equal in every column, so the condition comes first and reaches the scan.
+        """
+        headers = self.raw("order_headers")
+        return (headers if where is None else headers.filter(where)).dropDuplicates(["sales_order_id"])
+
+    def replaced(self, name: str, df: DataFrame) -> "Tables":
+        """The same tables with ``df`` in the place of one of them."""
+        other = Tables(self.spark, self._source)
+        other._cache = self._cache | {name: check_schema(df, name)}
+        return other
 
     def lines(self) -> DataFrame:
         """One row per line_id, hash-partitioned by sales_order_id.
@@ -103,4 +113,6 @@ class Tables:
 
     def requests_of(self, action: str) -> DataFrame:
         """Requests of one kind of action."""
-        return self.requests().filter(F.col("action") == action)
+        kind = F.lower(F.trim("action"))
+        return (self.raw("line_requests").filter(kind == action).dropDuplicates(["request_id"])
+                .withColumn("action", kind))

@@ -38,22 +38,26 @@ from tillroll.sources import commit_parquet, is_committed, read_committed, schem
 FILES_PER_TRIGGER = 1000
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
                  layout: str = "auto") -> DataFrame:
     """A table read as a file stream with its declared schema.
 
-    ``layout`` is ``"folder"`` for ``<folder>/<name>/`` receiving part files, ``"file"``
-    for a single ``<folder>/<name>.parquet``, or ``"auto"`` to look at a local folder
-    (object stores should name the layout). At most ``files_per_trigger`` files (default
+    ``layout`` is ``"folder"`` for ``<folder>/<name>/`` or ``<folder>/<name>.parquet/``
+    receiving part files, ``"file"`` for a single ``<folder>/<name>.parquet``, or ``"auto"``
+    to look through Spark's file system. At most ``files_per_trigger`` files (default
     1000) go into one micro-batch, so a large backlog is worked off in bounded batches.
     """
     reader = spark.readStream.schema(schema_of(name)).option(
         "maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
-    table_dir = os.path.join(folder, name)
-    if layout == "auto":
-        layout = "folder" if os.path.isdir(table_dir) else "file"
-    if layout == "folder":
-        return reader.parquet(table_dir)
+    folders = [p for p in (os.path.join(folder, name), os.path.join(folder, f"{name}.parquet")) if _is_folder(spark, p)]
+    if layout == "folder" or (layout == "auto" and folders):
+        return reader.parquet(folders[0] if folders else os.path.join(folder, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
@@ -171,7 +175,9 @@ def stock_admission(spark, source, stream_folder: str | None = None, output: str
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         touched = _upsert_arrived(batch, arrived_path, "request_id", batch_id).select("product_id").distinct()
-        arrived = read_committed(spark, arrived_path).join(touched, "product_id", "left_semi").drop("_batch")
+        # Requests without a product are decided, too: they are rejected.
+        arrived = read_committed(spark, arrived_path).alias("r").join(
+            touched.alias("t"), F.expr("r.product_id <=> t.product_id"), "left_semi").drop("_batch")
         decided = decide_inserts(arrived, inventory, products).checkpoint(eager=True)
         _append_version(insert_outcomes(decided), outcomes_path, batch_id)
         lowered = stock_after_inserts(decided, inventory.join(touched, "product_id", "left_semi"))
