@@ -7,6 +7,7 @@ import pytest
 
 from tests.sequential_models import allocate_serially, apply_history, replay_line_requests
 from tests.tables import TS, choice, elective, header, line, make_tables, product, pupil, request, stock
+from tillroll.operators import admission
 from tillroll.operators.admission import admit_in_order
 from tillroll.operators.replay import replay_requests
 from tillroll.plans import electives, maintenance
@@ -160,19 +161,43 @@ def test_admission_hot_key_across_batches(spark):
     assert got == _sequential_admission(reqs, balances, False)
 
 
+@pytest.fixture
+def many_blocks(spark):
+    """Keep small partitions apart, so that one key's requests spread over several."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("seed", SEEDS)
-def test_hot_keys_decided_in_levels_match_sequential(spark, seed):
+def test_keys_spread_over_blocks_match_sequential(spark, seed, many_blocks):
     rnd = random.Random(seed)
-    reqs = [(rnd.choice([1, 1, 1, 2, 3]), s, rnd.choice([None, 0, 1, 2, 5, 9, 40]), rnd.random() > 0.05)
-            for s in rnd.sample(range(5000), 600)]
-    balances = [(1, 150), (2, 7), (3, None)]
+    reqs = [(rnd.choice([1, 1, 1, 2, 3, 4]), s, rnd.choice([None, 0, 1, 2, 5, 9, 40, 300]), rnd.random() > 0.05)
+            for s in rnd.sample(range(5000), 900)]
+    balances = [(1, rnd.choice([150, 2000, 10**6])), (2, 7), (3, None), (4, 0)]
     req_df = spark.createDataFrame(reqs, "key long, seq long, qty long, valid boolean")
     bal_df = spark.createDataFrame(balances, "key long, start long")
-    got = {r["seq"]: (r["accepted"], r["remaining"])
-           for r in admit_in_order(req_df, bal_df, hot_key_rows=20).collect()}
+    got = {r["seq"]: (r["accepted"], r["remaining"]) for r in admit_in_order(req_df, bal_df).collect()}
     assert got == _sequential_admission(reqs, balances, False)
 
 
+def test_rounds_follow_the_bits_of_the_balance(spark, many_blocks, monkeypatch):
+    # Small requests alternate with ones that no longer fit after the first.
+    reqs = [(1, s, 1 if s % 2 else 60, True) for s in range(400)]
+    rounds = []
+    real = admission._decide
+    monkeypatch.setattr(admission, "_decide", lambda starts: rounds.append(1) or real(starts))
+    got = {r["seq"]: (r["accepted"], r["remaining"]) for r in admit_in_order(
+        spark.createDataFrame(reqs, "key long, seq long, qty long, valid boolean"),
+        spark.createDataFrame([(1, 100)], "key long, start long")).collect()}
+    assert got == _sequential_admission(reqs, [(1, 100)], False)
+    assert len(rounds) <= (100).bit_length() + 1
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_repeating_the_last_request_changes_nothing(spark, seed):
     rnd = random.Random(seed)

@@ -9,34 +9,34 @@ Plan:
 
 * Requests failing their own checks, and requests against an unknown balance, are
   decided row by row with no state.
-* Keys whose total valid demand fits their balance accept every valid request; their
-  remaining balance is a native running sum (a window per key whose size is bounded by
-  the balance, because every valid quantity is at least 1).
-* Only contended keys take the sequential path: rows are hash-partitioned by key and
-  sorted by (key, sequence) inside each partition, then a ``mapInPandas`` scan walks the
-  Arrow batches carrying one balance, the current key's. Memory stays constant per task
-  however many requests a key has, and the scan is vectorised: runs of requests that fit
-  are accepted with one cumulative sum and requests above the balance are skipped with a
-  mask, so a hot key costs numpy passes rather than a Python step per request.
-* A key with more requests than one task should take (``hot_key_rows``) is decided in
-  levels with distributed running totals, exactly, without sending its rows to one task.
+* All others are range-partitioned by (key, sequence), so a key with many requests is
+  spread over several partitions, called its blocks. Each block is scanned in order from
+  the balance at its start, with memory for one Arrow batch, all blocks at once.
+* The balance at the start of a key's later blocks comes from summaries of its blocks.
+  While a balance lies in the band from 2^k up to 2^(k+1), every request below 2^k is
+  accepted, and accepting one from the band itself makes the balance leave it. A block's
+  sums per band therefore tell whether the balance stays in its band, and what is left.
+  Only a block where it leaves the band is scanned ahead of the others. That happens at
+  most once per band, so the rounds are bounded by the bits of the largest balance.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DECIDED = "seq long, accepted boolean, remaining long"
-
+from tillroll.session import checkpoint_root
 
 _WINDOW = 4096
 
 
-def _decide_run(q: np.ndarray, balance: float, accepted: np.ndarray, remaining: np.ndarray) -> float:
-    """Decide one key's requests ``q`` (in order; invalid ones are +inf) from ``balance``.
+def _decide_run(q: np.ndarray, balance: int, accepted: np.ndarray, remaining: np.ndarray) -> int:
+    """Decide one key's requests ``q`` (in order) from ``balance``; return what is left of it.
 
     Vectorised: requests above the balance are skipped with a mask, and a run of
     requests whose running total fits is accepted at once with a cumulative sum. Each
@@ -60,120 +60,112 @@ def _decide_run(q: np.ndarray, balance: float, accepted: np.ndarray, remaining:
     return balance
 
 
-def _scan(null_passes: bool):
-    def run(batches):
-        key = None
-        balance = None
-        for pdf in batches:
-            n = len(pdf)
-            keys = pdf["key"].to_numpy()
-            qty = pdf["qty"].to_numpy(dtype="float64", na_value=np.nan)
-            start = pdf["start"].to_numpy(dtype="float64", na_value=np.nan)
-            valid = pdf["valid"].to_numpy(dtype=bool)
-            accepted = np.zeros(n, dtype=bool)
-            remaining = np.full(n, np.nan)
-            cuts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [n]))
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Each batch with the edges of its runs of equal keys."""
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]).tolist()
+        yield batch, list(zip(heads, heads[1:] + [len(keys)]))
+
+
+def _decide(starts: dict[tuple, int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scan of sorted blocks; ``starts`` holds the balance at the start of a (key, block) if
+    it isn't the key's own."""
+    def scan(batches):
+        key = balance = None
+        for batch, runs in _pieces(batches):
+            keys, blocks, start, qty = (batch[c].to_numpy() for c in ("key", "block", "start", "qty"))
+            accepted, remaining = np.zeros(len(batch), bool), np.zeros(len(batch), np.int64)
+            for lo, hi in runs:
                 if keys[lo] != key:
                     key = keys[lo]
-                    balance = None if np.isnan(start[lo]) else float(start[lo])
-                if balance is None:
-                    accepted[lo:hi] = valid[lo:hi] & null_passes
-                    continue
-                q = np.where(valid[lo:hi] & ~np.isnan(qty[lo:hi]), qty[lo:hi], np.inf)
-                balance = _decide_run(q, balance, accepted[lo:hi], remaining[lo:hi])
-            yield pd.DataFrame({
-                "seq": pdf["seq"].to_numpy(),
-                "accepted": accepted,
-                "remaining": pd.array(np.where(np.isnan(remaining), None, remaining), dtype="Int64"),
-            })
-    return run
-
-
-def running_total(df: DataFrame, key: str, seq: str, value: str, name: str = "_cum") -> DataFrame:
-    """Add ``name`` = running total of ``value`` per ``key`` in ``seq`` order, for groups of
-    any size: rows are range-partitioned by (key, seq), each partition sums its part of a
-    key, and a table with one row per (partition, key) supplies the offsets."""
-    staged = df.repartitionByRange(key, seq).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    parts = staged.groupBy("_pid", key).agg(F.sum(value).alias("_part"))
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_before", F.coalesce(F.sum("_part").over(earlier), F.lit(0))).drop("_part")
-    inside = Window.partitionBy("_pid", key).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    return staged.join(offsets, ["_pid", key]).withColumn(
-        name, F.col("_before") + F.sum(value).over(inside)).drop("_pid", "_before")
-
-
-def _admit_in_levels(hot: DataFrame) -> DataFrame:
-    """Exact ordered admission for keys too hot for one task (``key, seq, qty, start``).
-
-    Level by level: the requests that could still fit (quantity within the balance, after
-    the last rejection) get a distributed running total; those within the balance are
-    accepted, and the first one beyond it is rejected and starts the next level with the
-    smaller balance. Each level accepts at least one request per unfinished key, and no
-    step puts a key's rows on one task.
+                    balance = starts.get((key, blocks[lo]), start[lo])
+                balance = _decide_run(qty[lo:hi], balance, accepted[lo:hi], remaining[lo:hi])
+            yield pd.DataFrame({"key": keys, "seq": batch["seq"], "accepted": accepted,
+                                "remaining": pd.arrays.IntegerArray(remaining, ~accepted)})
+    return scan
+
+
+def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per key of a block and band k: ``below``, the sum of its requests under 2^k, and
+    ``needs``, the least balance at its start that lets a request of the band in."""
+    found = {}
+    for batch, runs in _pieces(batches):
+        for lo, hi in runs:
+            key, block, start = (batch[c].iloc[lo] for c in ("key", "block", "start"))
+            bands = max(int(start), 0).bit_length()
+            _, _, below, needs = found.setdefault(key, (block, start, [0] * bands, [2**63 - 1] * bands))
+            qty = batch["qty"].to_numpy()[lo:hi]
+            for k in range(bands):
+                used = below[k] + np.cumsum(np.where(qty < 1 << k, qty, 0))
+                inside = qty >> k == 1
+                needs[k] = min(needs[k], int((qty + used)[inside].min(initial=2**63 - 1)))
+                below[k] = int(used[-1])
+    yield pd.DataFrame([(key, *rest) for key, rest in found.items()], columns=["key", "block", "start", "below", "needs"])
+
+
+def _block_starts(staged: DataFrame) -> dict[tuple, int]:
+    """Balance at the start of every block of the keys that have more than one.
+
+    Such a key fills a partition or crosses its edge, so there are at most two blocks of them
+    per partition. That bounds what the summaries bring to the driver.
     """
-    state = hot.groupBy("key").agg(F.first("start").alias("_balance")).withColumn(
-        "_after", F.lit(None).cast("long")).checkpoint(eager=True)
-    pending = hot.select("key", "seq", "qty").checkpoint(eager=True)
-    accepted_parts = []
-    while not state.isEmpty():
-        open_ = pending.join(state, "key").filter(
-            (F.col("_after").isNull() | (F.col("seq") > F.col("_after"))) & (F.col("qty") <= F.col("_balance")))
-        totals = running_total(open_, "key", "seq", "qty")
-        fit = totals.filter(F.col("_cum") <= F.col("_balance"))
-        accepted_parts.append(fit.select("seq", (F.col("_balance") - F.col("_cum")).alias("remaining"))
-                              .checkpoint(eager=True))
-        used = fit.groupBy("key").agg(F.max("_cum").alias("_used"))
-        stops = totals.filter(F.col("_cum") > F.col("_balance")).groupBy("key").agg(F.min("seq").alias("_stop"))
-        state = state.join(stops, "key").join(used, "key", "left").select(
-            "key", (F.col("_balance") - F.coalesce("_used", F.lit(0))).alias("_balance"),
-            F.col("_stop").alias("_after")).checkpoint(eager=True)
-    if accepted_parts:
-        accepted = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            accepted = accepted.unionByName(part)
-    else:
-        accepted = hot.sparkSession.createDataFrame([], "seq long, remaining long")
-    return hot.select("seq").join(accepted, "seq", "left").select(
-        "seq", F.col("remaining").isNotNull().alias("accepted"), F.col("remaining").cast("long"))
-
-
-def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool = False,
-                   hot_key_rows: int = 2_000_000) -> DataFrame:
+    kind = staged.schema["key"].dataType.simpleString()
+    spread = staged.groupBy("key").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
+    keys = [r["key"] for r in spread.select("key").collect()]
+    if not keys:
+        return {}
+    chains = defaultdict(list)
+    for row in staged.where(F.col("key").isin(keys)).mapInPandas(
+            _summarise, f"key {kind}, block int, start long, below array<long>, needs array<long>").collect():
+        chains[row["key"]].append(row)
+    for chain in chains.values():
+        chain.sort(key=lambda row: row["block"])
+    starts = {}
+    reached = {key: (0, chain[0]["start"]) for key, chain in chains.items()}
+    while reached:
+        leaving = {}
+        for key, (at, balance) in reached.items():
+            for i, row in enumerate(chains[key][at:], start=at):
+                starts[key, row["block"]] = balance
+                k = balance.bit_length() - 1
+                if balance <= 0:
+                    continue
+                if balance - row["below"][k] < 1 << k or row["needs"][k] <= balance:
+                    leaving[key] = i
+                    break
+                balance -= row["below"][k]
+        leaving = {key: i for key, i in leaving.items() if i + 1 < len(chains[key])}
+        if not leaving:
+            break
+        ahead = staged.sparkSession.createDataFrame(
+            [(key, chains[key][i]["block"]) for key, i in leaving.items()], f"key {kind}, block int")
+        left = (staged.join(F.broadcast(ahead), ["key", "block"], "left_semi")
+                .mapInPandas(_decide(starts), f"key {kind}, seq long, accepted boolean, remaining long")
+                .groupBy("key").agg(F.min("remaining").alias("left")).collect())
+        reached = {row["key"]: (leaving[row["key"]] + 1, row["left"]) for row in left}
+    return starts
+
+
+def admit_in_order(requests: DataFrame, balances: DataFrame, null_passes: bool = False) -> DataFrame:
     """Decide requests in order against per-key balances.
 
     ``requests``: columns ``key``, ``seq`` (unique), ``qty`` and ``valid`` (requests that
     fail their own checks are rejected and consume nothing). ``balances``: ``key`` and
     ``start`` (null when unknown). A null balance accepts every valid request when
     ``null_passes``, else rejects it. Returns ``seq``, ``accepted`` and ``remaining``
-    (the balance after an accepted request; null when rejected or unknown). Contended
-    keys with more than ``hot_key_rows`` valid requests are decided in distributed levels
-    instead of on one task.
+    (the balance after an accepted request; null when rejected or unknown).
     """
     ok = F.coalesce(F.col("valid"), F.lit(False)) & F.col("qty").isNotNull() & (F.col("qty") > 0)
     reqs = requests.select("key", "seq", "qty", ok.alias("valid")).join(
         balances.select("key", "start"), "key", "left")
-    invalid = reqs.filter(~F.col("valid")).select(
-        "seq", F.lit(False).alias("accepted"), F.lit(None).cast("long").alias("remaining"))
-    valid = reqs.filter("valid")
-    unknown = valid.filter(F.col("start").isNull()).select(
-        "seq", F.lit(null_passes).alias("accepted"), F.lit(None).cast("long").alias("remaining"))
-
-    known = valid.filter(F.col("start").isNotNull())
-    demand = known.groupBy("key").agg(F.sum("qty").alias("_demand"), F.count(F.lit(1)).alias("_rows"))
-    tagged = known.join(demand, "key").withColumn("_fits", F.col("_demand") <= F.col("start"))
-
-    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    fits = tagged.filter("_fits").select(
-        "seq", F.lit(True).alias("accepted"), (F.col("start") - F.sum("qty").over(w)).cast("long").alias("remaining"))
-
-    hard = tagged.filter(~F.col("_fits")).select(
-        "key", "seq", F.col("qty").cast("long").alias("qty"), F.col("start").cast("long").alias("start"), "valid",
-        "_rows")
-    contended = hard.filter(F.col("_rows") <= hot_key_rows).drop("_rows").repartition("key").sortWithinPartitions(
-        "key", "seq").mapInPandas(_scan(null_passes), _DECIDED)
-    decided = invalid.unionByName(unknown).unionByName(fits).unionByName(contended)
-    hot = hard.filter(F.col("_rows") > hot_key_rows).drop("_rows", "valid")
-    if hot.isEmpty():
-        return decided
-    return decided.unionByName(_admit_in_levels(hot))
+    stateless = reqs.filter(~F.col("valid") | F.col("start").isNull()).select(
+        "seq", (F.col("valid") & F.lit(null_passes)).alias("accepted"), F.lit(None).cast("long").alias("remaining"))
+    checkpoint_root(requests.sparkSession)
+    staged = (reqs.filter(F.col("valid") & F.col("start").isNotNull())
+              .select("key", F.col("seq").cast("long"), F.col("qty").cast("long"), F.col("start").cast("long"))
+              .repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+              .withColumn("block", F.spark_partition_id()).checkpoint())
+    kind = staged.schema["key"].dataType.simpleString()
+    decided = staged.mapInPandas(_decide(_block_starts(staged)), f"key {kind}, seq long, accepted boolean, remaining long")
+    return stateless.unionByName(decided.drop("key"))
