@@ -48,7 +48,7 @@ class Cut:
         prints = Fingerprints(data)
         grams = prints.of(starts[:len(starts) - self.gram + 1], ends[self.gram - 1:])
         first, last, at = anchor_runs(grams, self.window - self.gram + 1)
-        return data, starts, ends, prints, first, last, at, grams[at].view(np.int64)
+        return starts, ends, prints, first, last, at, grams[at].view(np.int64)
 
 
 def text_key(text: Column) -> Column:
@@ -72,8 +72,7 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
 
     Rows are (key, digest, start, size, pick, anchor, phrase) with the first holder of each distinct
     text; ``size`` counts windows, ``pick`` is the place of the anchor in the phrase, and
-    ``phrase`` is the fingerprint of all units. They carry
-    the fingerprints of the windows (``prints``), or else the bytes of the phrase (``data``).
+    ``phrase`` is the fingerprint of all units. ``with_prints`` adds those of its windows (``prints``).
     """
     slim = rows.select("key", "digest", "text")
 
@@ -95,7 +94,7 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
         for batch in batches:
             parts, more = [], []
             for key, digest, text, wanted in zip(batch["key"], batch["digest"], batch["text"], batch["anchors"]):
-                data, starts, ends, prints, first, last, at, anchor = cut.phrases(text)
+                starts, ends, prints, first, last, at, anchor = cut.phrases(text)
                 keep = np.isin(anchor, wanted)
                 first, last, at, anchor = first[keep], last[keep], at[keep], anchor[keep]
                 whole = prints.of(starts[first], ends[last + cut.window - 2]).view(np.int64)
@@ -103,13 +102,11 @@ def shared_phrases(rows: DataFrame, cut: Cut, with_prints: bool) -> DataFrame:
                 if with_prints:
                     windows = prints.of(starts[:len(starts) - cut.window + 1], ends[cut.window - 1:]).view(np.int64)
                     more += [windows[a:b] for a, b in zip(first.tolist(), last.tolist())]
-                else:
-                    more += [data[a:b] for a, b in zip(starts[first].tolist(), ends[last + cut.window - 2].tolist())]
             if parts:
                 columns = dict(zip(("key", "digest", "start", "size", "pick", "anchor", "phrase"), np.concatenate(parts, axis=1)))
-                yield pd.DataFrame(columns | {"more": more})
+                yield pd.DataFrame(columns | ({"prints": more} if with_prints else {}))
 
-    kind = "array<long>" if with_prints else "binary"
     found = slim.join(wanted.join(firsts, "digest"), ["digest", "key"]).select("key", "digest", "text", "anchors").mapInPandas(
-        describe, f"key long, digest long, start int, size int, pick int, anchor long, phrase long, more {kind}")
-    return stored(found.withColumnRenamed("more", "prints" if with_prints else "data"), "phrases")
+        describe, "key long, digest long, start int, size int, pick int, anchor long, phrase long"
+        + ", prints array<long>" * with_prints)
+    return stored(found, "phrases")

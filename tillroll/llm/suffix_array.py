@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Numbers from each start on, as many as its size."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
@@ -47,7 +47,7 @@ def suffix_arrays(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     while len(open_):
         top = cursor[open_]
         low = group[at[top]]
-        members, own = at[_spread(low, top - low + 1)], np.repeat(low, top - low + 1)
+        members, own = at[spread(low, top - low + 1)], np.repeat(low, top - low + 1)
         cursor[open_] = low - 1
         open_ = open_[low > offsets[open_]]
         # Closest earlier suffix in a lower group; higher groups already know theirs.
@@ -68,7 +68,7 @@ def suffix_arrays(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         first = np.flatnonzero(np.diff(home, prepend=-1))
         moved = np.diff(np.append(first, len(lift)))
         floor = home[first] + size[home[first]] - moved
-        target = _spread(floor, moved)
+        target = spread(floor, moved)
         lifted[lift] = True
         old = place[lift]
         gaps = old[old < np.repeat(floor, moved)]

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.fingerprints import Fingerprints
 from tillroll.llm.repeats import Cut, keyed, shared_phrases
 from tillroll.llm.storage import stored
-from tillroll.llm.suffix_array import suffix_arrays
+from tillroll.llm.suffix_array import spread, suffix_arrays
 
-STARTS = 16
+STARTS, PIECES = 32, 50_000
+COLUMNS = ["key", "digest", "start", "size", "core", "piece"]
 RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -52,7 +53,8 @@ def repeated_starts(blocks: list[pd.DataFrame], window: int) -> pd.DataFrame:
     owner = np.repeat(np.arange(len(lengths)), lengths)[order]
     same = prints.of(order, order + window)
     run = np.cumsum((np.diff(owner, prepend=-1) != 0) | np.append(True, same[1:] != same[:-1]))
-    found = pd.DataFrame({"run": run, "key": keys[order], "digest": digests[order], "start": starts[order]}).sort_values(["run", "key", "start"])
+    found = pd.DataFrame({"run": run, "key": keys[order], "digest": digests[order], "start": starts[order]})
+    found = found.drop_duplicates(["run", "digest", "start"]).sort_values(["run", "key", "start"])
     return found[found["run"].duplicated()][["digest", "start"]]
 
 
@@ -76,20 +78,33 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     whole = phrases.join(index, ["anchor", "phrase"]).where(place > F.col("first")).select("digest", "start", "size")
     firsts = phrases.join(index.join(mixed, "anchor"), ["anchor", "phrase"]).where(place == F.col("first"))
 
+    wanted = firsts.groupBy("digest", "key").agg(F.collect_set(F.struct("start", "size", "pick")).alias("phrases"))
+
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for key, digest, start, size, pick, data in zip(batch["key"], batch["digest"], batch["start"], batch["size"], batch["pick"], batch["data"]):
-                prints = Fingerprints(data)
+            parts, pieces = [], []
+            for key, digest, text, *phrases in zip(*(batch[c] for c in batch)):
+                data = text.encode("utf-8", "surrogatepass")
+                start, size, pick = (np.asarray(x, np.int64) for x in phrases)
                 # Windows are dealt by how far before the anchor they start, alike in all texts.
-                for near in range(max(0, pick - size + 1) // STARTS * STARTS, pick + 1, STARTS):
-                    first, last = max(0, pick - near - STARTS + 1), min(size - 1, pick - near)
-                    edges = (np.array([pick - near, first]), np.array([pick - near - STARTS + 1 + window, last + window]))
-                    core, piece = prints.of(*edges).view(np.int64).tolist()
-                    out.append((key, digest, start + first, last - first + 1, core ^ near, piece, data[first:last + window]))
-            yield pd.DataFrame(out, columns=["key", "digest", "start", "size", "core", "piece", "data"])
-
-    pieces = stored(firsts.select("key", "digest", "start", "size", "pick", "data").mapInPandas(
+                low = (pick - size + 1) // STARTS
+                count = pick // STARTS - low + 1
+                near = spread(low, count) * STARTS
+                start, end, anchor = (np.repeat(x, count) for x in (start, start + size, start + pick))
+                first, last = np.maximum(start, anchor - near - STARTS + 1), np.minimum(end - 1, anchor - near)
+                prints = Fingerprints(data)
+                core = prints.of(anchor - near, anchor - near - STARTS + 1 + window).view(np.int64) ^ near
+                piece = prints.of(first, last + window).view(np.int64)
+                parts.append(np.stack([np.full(len(first), key), np.full(len(first), digest), first, last - first + 1, core, piece]))
+                pieces += [data[a:b] for a, b in zip(first.tolist(), (last + window).tolist())]
+                if len(pieces) >= PIECES:
+                    yield pd.DataFrame(dict(zip(COLUMNS, np.concatenate(parts, axis=1))) | {"data": pieces})
+                    parts, pieces = [], []
+            if parts:
+                yield pd.DataFrame(dict(zip(COLUMNS, np.concatenate(parts, axis=1))) | {"data": pieces})
+
+    holding = rows.select("key", "digest", "text").join(wanted, ["digest", "key"])
+    pieces = stored(holding.select("key", "digest", "text", "phrases.start", "phrases.size", "phrases.pick").mapInPandas(
         cut_pieces, "key long, digest long, start int, size int, core long, piece long, data binary"), "pieces")
     known = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"))
     unlike = known.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
