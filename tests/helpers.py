@@ -12,6 +12,7 @@ import duckdb
 TABLE_NAMES = (
     "products", "inventory", "staff", "electives", "buyers", "order_headers", "order_lines",
     "line_requests", "pupils", "choices", "allotments", "allotment_requests",
+    "principals", "role_members",
 )
 
 

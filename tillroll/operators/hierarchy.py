@@ -77,3 +77,18 @@ def level_counts(df: DataFrame, key: str, levels: list[int], node: str = "org_no
     joined = divisions.join(counts, divisions[node] == counts["_division"], "left")
     level_cols = [F.coalesce(F.col(str(lv)), F.lit(0)).cast("bigint").alias(f"level{lv}") for lv in levels]
     return joined.select("*", *level_cols).drop("_division", *[str(lv) for lv in levels])
+
+
+def reachable(links: DataFrame) -> DataFrame:
+    """All pairs (below, above) joined by a chain of ``links``, which have these two columns.
+
+    Every round doubles the length of the chains that are covered, so cycles end, too. Meant
+    for graphs such as roles within roles, where the pairs are far fewer than the members.
+    """
+    pairs = links.distinct().checkpoint()
+    known = -1
+    while (count := pairs.count()) != known:
+        known = count
+        longer = pairs.alias("a").join(pairs.alias("b"), F.col("a.above") == F.col("b.below")).select("a.below", "b.above")
+        pairs = pairs.union(longer).distinct().checkpoint()
+    return pairs

@@ -19,6 +19,12 @@ def priced_lines(t: Tables) -> DataFrame:
     return t.lines().withColumn("line_total", line_total())
 
 
+def stock_on_hand(t: Tables) -> DataFrame:
+    """Units of each product over all its locations; repeated inventory rows count once."""
+    return t.inventory.dropDuplicates(["product_id", "location_id"]).groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("stock"))
+
+
 def _most_frequent(df: DataFrame, key: str) -> str | None:
     row = (
         df.filter(F.col(key).isNotNull())

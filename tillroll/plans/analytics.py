@@ -15,7 +15,7 @@ from tillroll.functions import folded, full_name, line_total, parent_path
 from tillroll.operators import hierarchy, ranking, shares
 from tillroll.operators.islands import date_islands as _date_islands
 from tillroll.operators.ordering import with_position
-from tillroll.plans._common import LINE_TOTAL_SQL, LINES_SQL, ORDERS_SQL, priced_lines, tables
+from tillroll.plans._common import LINE_TOTAL_SQL, LINES_SQL, ORDERS_SQL, priced_lines, stock_on_hand, tables
 
 _PARENT_SQL = "CASE WHEN org_node = '/' THEN NULL ELSE regexp_replace(org_node, '[^/]+/$', '') END"
 _DEPTH_SQL = "(length(org_node) - length(replace(org_node, '/', '')) - 1)"
@@ -408,11 +408,9 @@ def reorder_alerts(spark, source, as_of: str | None = None) -> DataFrame:
     as_of = _day_after_last_order(t) if as_of is None else str(as_of)
     end = F.lit(as_of).cast("date").cast("timestamp_ntz")
     start = F.date_sub(F.lit(as_of).cast("date"), 90).cast("timestamp_ntz")
-    stock = t.inventory.dropDuplicates(["product_id", "location_id"]).groupBy("product_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("stock"))
     prods = t.products.filter(F.col("reorder_point") > 0).select(
         "product_id", F.col("name").alias("product_name"), "reorder_point")
-    low = prods.join(stock, "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)).cast("bigint")).filter(
+    low = prods.join(stock_on_hand(t), "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)).cast("bigint")).filter(
         F.col("stock") < F.col("reorder_point"))
     recent = t.order_headers.filter((F.col("order_date") >= start) & (F.col("order_date") < end)).select(
         "sales_order_id").distinct()
@@ -438,31 +436,40 @@ WHERE p.reorder_point > 0 AND coalesce(s.stock, 0) < p.reorder_point
 """
 
 
-def role_memberships(spark, source) -> DataFrame:
-    """Access audit: the roles each staff member holds.
+def role_memberships(spark, source, user_name: str | None = None) -> DataFrame:
+    """Access audit: every role that each database user holds, directly or through other roles.
 
-    Roles are read from the staff table: the job title, ``sales_person`` for staff who
-    take orders, and ``manager`` for staff with direct reports on the org chart.
-    One row per (role_name, employee).
+    One row per user and role; ``direct`` tells whether the user is a member of the role
+    itself. Memberships of principals that no longer exist are left out. ``user_name`` limits
+    the audit to users of that name, compared without case and outer spaces.
     """
-    s = tables(spark, source).staff
-    user = full_name("first_name", "last_name").alias("user_name")
-    by_title = s.filter(F.col("job_title").isNotNull()).select(
-        F.col("job_title").alias("role_name"), "employee_id", user)
-    sellers = s.filter(F.col("is_sales_person")).select(F.lit("sales_person").alias("role_name"), "employee_id", user)
-    report_parents = s.filter(F.col("org_node").isNotNull()).select(parent_path("org_node").alias("org_node")).distinct()
-    managers = s.join(report_parents, "org_node", "left_semi").select(
-        F.lit("manager").alias("role_name"), "employee_id", user)
-    return by_title.unionByName(sellers).unionByName(managers)
-
-
-ROLE_MEMBERSHIPS_SQL = f"""
-SELECT job_title AS role_name, employee_id, first_name || ' ' || last_name AS user_name FROM staff WHERE job_title IS NOT NULL
-UNION ALL
-SELECT 'sales_person', employee_id, first_name || ' ' || last_name FROM staff WHERE is_sales_person
-UNION ALL
-SELECT 'manager', employee_id, first_name || ' ' || last_name FROM staff
-WHERE org_node IN (SELECT {_PARENT_SQL} FROM staff WHERE org_node IS NOT NULL)
+    t = tables(spark, source)
+    kind = F.col("principal_type")
+    users = t.principals.filter(kind == "user").select(F.col("principal_id").alias("user_id"), F.col("name").alias("user_name"))
+    if user_name is not None:
+        users = users.filter(folded("user_name") == folded(F.lit(user_name)))
+    roles = t.principals.filter(kind == "role").select(F.col("principal_id").alias("role_id"), F.col("name").alias("role_name"))
+    grants = t.role_members.select(F.col("member_principal_id").alias("member"), F.col("role_principal_id").alias("role_id")).join(
+        roles.select("role_id"), "role_id", "left_semi")
+    inner = grants.join(roles.select(F.col("role_id").alias("member")), "member", "left_semi")
+    nested = hierarchy.reachable(inner.select("member", "role_id").toDF("below", "above"))
+    held = grants.join(users.select(F.col("user_id").alias("member")), "member", "left_semi").select("member", "role_id").distinct()
+    inherited = held.join(nested, held["role_id"] == nested["below"]).select("member", F.col("above").alias("role_id"))
+    every = held.withColumn("direct", F.lit(True)).union(inherited.withColumn("direct", F.lit(False)))
+    return (every.groupBy(F.col("member").alias("user_id"), "role_id").agg(F.max("direct").alias("direct"))
+            .join(users.distinct(), "user_id").join(roles.distinct(), "role_id")
+            .select("user_id", "user_name", "role_id", "role_name", "direct"))
+
+
+ROLE_MEMBERSHIPS_SQL = """
+WITH RECURSIVE u AS (SELECT DISTINCT principal_id, name FROM principals WHERE principal_type = 'user'),
+r AS (SELECT DISTINCT principal_id, name FROM principals WHERE principal_type = 'role'),
+g AS (SELECT DISTINCT member_principal_id AS member, role_principal_id AS role_id FROM role_members
+      WHERE role_principal_id IN (SELECT principal_id FROM r)),
+h AS (SELECT member AS user_id, role_id, true AS direct FROM g WHERE member IN (SELECT principal_id FROM u)
+      UNION SELECT h.user_id, g.role_id, false FROM h JOIN g ON g.member = h.role_id)
+SELECT h.user_id, u.name AS user_name, h.role_id, r.name AS role_name, bool_or(h.direct) AS direct
+FROM h JOIN u ON u.principal_id = h.user_id JOIN r ON r.principal_id = h.role_id GROUP BY ALL
 """
 
 

@@ -14,6 +14,8 @@ product-by-month grid is built.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,3 +119,39 @@ def demand_forecast_backtest(spark, source, months: int = 12) -> DataFrame:
         F.coalesce("forecast_units", F.lit(0.0)).alias("forecast_units"),
         F.coalesce("actual_units", F.lit(0)).cast("bigint").alias("actual_units"),
         F.abs(F.coalesce("forecast_units", F.lit(0.0)) - F.coalesce("actual_units", F.lit(0))).alias("abs_error"))
+
+
+HALF_YEAR = 180
+HABITS = ["orders", "recent_orders", "idle_days", "known_days"]
+
+
+def _order_habits(orders: DataFrame, day) -> DataFrame:
+    """Per customer with orders before ``day``: order counts and ages, on a log scale, and
+    whether they order again within the half year from ``day`` on."""
+    start, end = day.cast("timestamp_ntz"), F.date_add(day, HALF_YEAR).cast("timestamp_ntz")
+    past, age = F.col("order_date") < start, F.date_diff(day, "order_date")
+    return (orders.where(F.col("order_date") < end).groupBy("customer_id").agg(
+        F.log1p(F.count_if(past)).alias("orders"), F.log1p(F.count_if(past & (age <= 2 * HALF_YEAR))).alias("recent_orders"),
+        F.log1p(F.min(F.when(past, age))).alias("idle_days"), F.log1p(F.max(F.when(past, age))).alias("known_days"),
+        F.coalesce(F.max(F.col("order_date") >= start), F.lit(False)).alias("ordered_again")).where("orders > 0"))
+
+
+def repeat_order_scores(spark, source, cutoff: str = "2024-07-01") -> DataFrame:
+    """Every customer's chance to order again within 180 days from ``cutoff`` on, and whether they did.
+
+    A logistic regression learns from the half year before ``cutoff`` how order counts and ages
+    predict another order; later orders are never used. Without any customer to learn from,
+    every score is 0.5.
+    """
+    t = tables(spark, source)
+    day = F.lit(str(cutoff)).cast("date")
+    orders = t.orders().select("customer_id", "order_date").join(t.buyers.select("customer_id"), "customer_id", "left_semi")
+    known = _order_habits(orders.where(F.col("order_date") < day.cast("timestamp_ntz")), F.date_sub(day, HALF_YEAR))
+    examples = VectorAssembler(inputCols=HABITS, outputCol="features").transform(
+        known.withColumn("label", F.col("ordered_again").cast("double"))).select("features", "label").checkpoint()
+    weights, bias = [0.0] * len(HABITS), 0.0
+    if not examples.isEmpty():
+        model = LogisticRegression(regParam=1e-4).fit(examples)
+        weights, bias = model.coefficients.tolist(), model.intercept
+    logit = sum((F.col(name) * w for name, w in zip(HABITS, weights)), F.lit(bias))
+    return _order_habits(orders, day).select("customer_id", (1 / (1 + F.exp(-logit))).alias("score"), "ordered_again")

@@ -1,4 +1,4 @@
-"""Declared schemas of the retailer's twelve tables.
+"""Declared schemas of the retailer's fourteen tables.
 
 Money is ``decimal(19,4)``; timestamps carry no zone (``timestamp_ntz``). Loading checks
 every table against these declarations and fails on a missing column or another type,
@@ -56,6 +56,8 @@ DDL = {
     "choices": "student_id bigint, subject_id string, preference int, submitted_at timestamp_ntz",
     "allotments": "student_id bigint, subject_id string, is_valid boolean",
     "allotment_requests": "request_id bigint, student_id bigint, subject_id string, requested_at timestamp_ntz",
+    "principals": "principal_id bigint, name string, principal_type string",
+    "role_members": "role_principal_id bigint, member_principal_id bigint",
 }
 
 TABLES = tuple(DDL)

@@ -51,10 +51,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The retailer tables of one source, loaded lazily and checked once."""
+    """The retailer tables of one source, loaded lazily and checked once.
 
-    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame]):
+    ``distinct`` says that no row is repeated, as in published tables; then nothing is
+    de-duplicated again.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame], distinct: bool = False):
         self.spark = spark
+        self.distinct = distinct
         self._source = source
         self._cache: dict[str, DataFrame] = {}
 
@@ -85,11 +90,12 @@ class Tables:
         Copies are equal in every column, so the condition comes first and reaches the scan.
         """
         headers = self.raw("order_headers")
-        return (headers if where is None else headers.filter(where)).dropDuplicates(["sales_order_id"])
+        wanted = headers if where is None else headers.filter(where)
+        return wanted if self.distinct else wanted.dropDuplicates(["sales_order_id"])
 
     def replaced(self, name: str, df: DataFrame) -> "Tables":
         """The same tables with ``df`` in the place of one of them."""
-        other = Tables(self.spark, self._source)
+        other = Tables(self.spark, self._source, self.distinct)
         other._cache = self._cache | {name: check_schema(df, name)}
         return other
 
@@ -101,6 +107,8 @@ class Tables:
         ready for joins and aggregations by order without a second shuffle of the
         largest table.
         """
+        if self.distinct:
+            return self.raw("order_lines")
         return self.raw("order_lines").repartition("sales_order_id").dropDuplicates(["sales_order_id", "line_id"])
 
     def requests(self) -> DataFrame:
