@@ -116,6 +116,26 @@ def test_chunked_replay_resumes_after_a_stop(spark, seed, monkeypatch, tmp_path)
     assert sorted(final["inventory"].select("quantity").collect()) == sorted(inventory.select("quantity").collect())
 
 
+def test_second_night_takes_new_orders_and_requests(spark, tmp_path):
+    """Lines deleted or changed on the first night stay so; new ones can be updated at once."""
+    out = str(tmp_path / "nightly")
+    common = {"products": [product(1)], "inventory": [stock(1, 1, 8)]}
+    headers, lines = [header(1), header(2)], [line(1, 1, 1, qty=2), line(2, 2, 1, qty=1)]
+    first = [request(1, "delete", 1, 1), request(2, "update", 2, 1, 3), request(3, "merge", 2, 1)]
+    maintenance.apply_line_requests(spark, make_tables(
+        spark, order_headers=headers, order_lines=lines, line_requests=first, **common), output=out)
+    second = first + [request(4, "update", 3, 1, 2), request(5, "split", 3, 1), request(6, "delete", 1, 1)]
+    outcomes = maintenance.apply_line_requests(spark, make_tables(
+        spark, order_headers=headers + [header(3)], order_lines=lines + [line(3, 3, 1, qty=1)], line_requests=second,
+        **common), output=out)
+    assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == {
+        1: "deleted", 2: "updated", 3: "rejected", 4: "updated", 5: "rejected", 6: "not_found"}
+    final = maintenance.apply_line_requests_tables(spark, out)
+    assert {(r["line_id"], r["order_qty"]) for r in final["order_lines"].collect()} == {(2, 3), (3, 2)}
+    assert {r["sales_order_id"] for r in final["order_headers"].collect()} == {1, 2, 3}
+    assert {r["request_id"] for r in maintenance.quarantined_requests(spark, out).collect()} == {3, 5}
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_allocation_matches_serial(spark, seed):
     rnd = random.Random(seed)

@@ -345,10 +345,11 @@ def apply_line_requests(spark, source, output: str | None = None, chunk: int | N
     headers and stock; one outcome row per request.
 
     With ``output``, requests are applied in chunks of ``chunk`` consecutive request ids
-    (all at once by default). After each chunk the new lines, headers, inventory and the
-    chunk's outcomes are committed, and a restart resumes after the last committed
-    request, so no request is applied twice. Requests with unknown actions are also
-    written to a quarantine table.
+    (all at once by default). After each chunk the new lines, headers, inventory, the chunk's
+    outcomes and its requests with unknown actions are committed together. A later call, be it
+    a restart or the next night, goes on after the last committed request, from the committed
+    tables and the orders and lines that the source has gained since. A request whose id is not
+    above those already applied is not taken up.
     """
     t = tables(spark, source)
     requests = t.requests()
@@ -358,25 +359,25 @@ def apply_line_requests(spark, source, output: str | None = None, chunk: int | N
         return outcomes
 
     runs_path = os.path.join(output, "runs")
-    known = ["insert", "update", "delete", "delete_order"]
-    if not is_committed(spark, os.path.join(output, "quarantine")):
-        bad = requests.filter(~F.col("action").isin(known) | F.col("action").isNull())
-        commit_parquet(bad, os.path.join(output, "quarantine"))
     bounds = requests.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "request_id long, action string, outcome string")
     runs = committed_parts(spark, runs_path)
-    start = bounds["lo"]
+    if bounds["lo"] is None and not runs:
+        return spark.createDataFrame([], "request_id long, action string, outcome string")
+    start, last = bounds["lo"], -1 if bounds["hi"] is None else bounds["hi"]
     if runs:
         start = spark.read.parquet(os.path.join(runs[-1], "progress")).first()["next_request_id"]
-    step = chunk or (bounds["hi"] - bounds["lo"] + 1)
-    while start <= bounds["hi"]:
+    step = chunk or max(last - start + 1, 1)
+    known = ["insert", "update", "delete", "delete_order"]
+    while start <= last:
         stop = start + step
+        lines, headers, inventory = t.lines(), t.orders(), t.inventory
+        loaded = {"loaded_lines": lines.select("line_id"), "loaded_orders": headers.select("sales_order_id")}
         if runs:
-            lines, headers, inventory = (spark.read.parquet(os.path.join(runs[-1], name))
-                                         for name in ("order_lines", "order_headers", "inventory"))
-        else:
-            lines, headers, inventory = t.lines(), t.orders(), t.inventory
+            state = {name: spark.read.parquet(os.path.join(runs[-1], name))
+                     for name in ("order_lines", "order_headers", "inventory", *loaded)}
+            lines = state["order_lines"].unionByName(lines.join(state["loaded_lines"], "line_id", "left_anti"))
+            headers = state["order_headers"].unionByName(headers.join(state["loaded_orders"], "sales_order_id", "left_anti"))
+            inventory = state["inventory"]
         part = requests.filter((F.col("request_id") >= start) & (F.col("request_id") < stop))
         new_lines, new_headers, new_inventory, outcomes = replay_requests(
             part, lines, headers, inventory, t.products)
@@ -384,12 +385,21 @@ def apply_line_requests(spark, source, output: str | None = None, chunk: int | N
         # One commit record covers the new tables, the chunk's outcomes and the progress
         # marker, so a restart sees either the whole chunk or none of it.
         commit_parquet_set({"order_lines": new_lines, "order_headers": new_headers, "inventory": new_inventory,
-                            "outcomes": outcomes, "progress": progress}, runs_path)
+                            "outcomes": outcomes, "progress": progress, **loaded,
+                            "quarantine": part.filter(~F.col("action").isin(known) | F.col("action").isNull())}, runs_path)
         runs = committed_parts(spark, runs_path)
         start = stop
     return spark.read.parquet(*[os.path.join(r, "outcomes") for r in runs])
 
 
+def quarantined_requests(spark, output: str) -> DataFrame:
+    """Requests with unknown actions from all committed runs at ``output``."""
+    runs = committed_parts(spark, os.path.join(output, "runs"))
+    if not runs:
+        raise FileNotFoundError(f"no committed run under {output}")
+    return spark.read.parquet(*[os.path.join(r, "quarantine") for r in runs])
+
+
 def apply_line_requests_tables(spark, output: str) -> dict[str, DataFrame]:
     """The order lines, headers and inventory committed by the latest run at ``output``."""
     runs = committed_parts(spark, os.path.join(output, "runs"))
