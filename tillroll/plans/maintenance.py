@@ -20,7 +20,7 @@ from tillroll.operators import merge
 from tillroll.operators.admission import admit_in_order
 from tillroll.operators.replay import replay_requests
 from tillroll.plans._common import LINES_SQL, tables
-from tillroll.sources import commit_parquet, commit_parquet_set, committed_parts, is_committed
+from tillroll.sources import commit_parquet_set, committed_parts
 
 REQUESTS_SQL = "(SELECT * FROM line_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
 
