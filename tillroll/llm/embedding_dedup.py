@@ -5,7 +5,8 @@ builds a flat graph whose edges are pruned to point in different directions. The
 lists of a vector are united over its shards. A greedy search from the shard's medoid finds
 the neighbourhood of every vector, then widens from each neighbour within range until the
 range is exhausted. Recall is audited against brute force, and shards overlap more if it
-falls short.
+falls short. What large dense groups still lack is found by comparing neighbouring blocks in
+full, ever more of them until the audit is met.
 """
 
 from __future__ import annotations
@@ -174,6 +175,44 @@ def _search(classes: DataFrame, centroids: np.ndarray, size: int, least: float,
     return stored(members.join(united, "node").groupBy("shard").applyInPandas(search, "node long, links long, tied long"), "found")
 
 
+def _compared(classes: DataFrame, centroids: np.ndarray, size: int, least: float, reach: int) -> DataFrame:
+    """Links of every class with its own block and the ``reach`` nearest ones, compared in full.
+
+    Every class is in the block of its nearest centroid only. With a reach of all blocks, all
+    pairs are compared. Rows are like those of ``_search``.
+    """
+    spark = classes.sparkSession
+    shared = spark.sparkContext.broadcast(centroids)
+
+    @F.pandas_udf("int")
+    def home(vectors: pd.Series) -> pd.Series:
+        return pd.Series((unit_rows(vectors, size) @ shared.value.T).argmax(axis=1).astype(np.int32))
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own in batch["id"]:
+                near = np.argsort(-(shared.value @ shared.value[own]), kind="stable")[:reach + 1]
+                near = np.union1d(near, [own])
+                yield pd.DataFrame({"low": np.minimum(near, own), "high": np.maximum(near, own)}).astype(np.int32)
+
+    pairs = stored(spark.range(len(centroids)).mapInPandas(neighbours, "low int, high int").distinct(), "block-pairs")
+    visits = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("home"))
+    members = stored(classes.select("node", "copies", "vector", home("vector").alias("home")), "blocks")
+
+    def compare(both: pd.DataFrame) -> pd.DataFrame:
+        both = both.sort_values("node")
+        nodes, copies, homes = (both[c].to_numpy() for c in ("node", "copies", "home"))
+        rows = unit_rows(both["vector"], size)
+        links = rows @ rows.T >= least
+        np.fill_diagonal(links, False)
+        if both["low"].iloc[0] != both["high"].iloc[0]:
+            # Links inside a block count where it meets itself.
+            links &= homes[:, None] != homes
+        return pd.DataFrame({"node": nodes, "links": links @ copies, "tied": nodes[_smallest_linked(links)]})
+
+    return stored(members.join(visits, "home").groupBy("low", "high").applyInPandas(compare, "node long, links long, tied long"), "compared")
+
+
 def audited_recall(classes: DataFrame, links: DataFrame, size: int, least: float, queries: int = 200) -> float:
     """Share of the true links of some classes that ``links`` (node, links) counts.
 
@@ -229,8 +268,18 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for overlap in OVERLAPS:
             found = _search(classes, centroids, size, least, overlap)
             links = found.groupBy("node").agg(F.sum("links").alias("links"))
-            if audited_recall(classes, links, size, least) >= recall or overlap >= len(centroids):
+            short = audited_recall(classes, links, size, least) < recall
+            if not short or overlap >= len(centroids):
                 break
+        blocks, reach = centroids[:-(-count // shard_rows)], 4
+        while short:
+            # Both ways count true links only, so the larger count is the better one.
+            more = _compared(classes, blocks, size, least, reach)
+            links = stored(links.union(more.groupBy("node").agg(F.sum("links").alias("links")))
+                           .groupBy("node").agg(F.max("links").alias("links")), "links")
+            found = found.union(more)
+            short = reach < len(blocks) and audited_recall(classes, links, size, least) < recall
+            reach *= 4
         parts = connected_components(found.select(F.col("node").alias("a"), F.col("tied").alias("b")))
         placed = classes.join(links, "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lowest = placed.groupBy("component").agg(F.min("key").alias("least"))
