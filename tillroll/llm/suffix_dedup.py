@@ -3,7 +3,8 @@
 Repeated strings can only lie in phrases that share an anchor. Phrases that are equal as a
 whole are settled by their first place. The others are cut into pieces around a common core,
 and the different pieces with one core become one block. A suffix array of the block brings
-equal strings next to each other, whatever surrounds them.
+equal strings next to each other, whatever surrounds them. Cores with very many different
+pieces don't become a block: their windows are grouped one by one, across tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tillroll.llm.repeats import Cut, keyed, shared_phrases
 from tillroll.llm.storage import stored
 from tillroll.llm.suffix_array import spread, suffix_arrays
 
-STARTS, PIECES = 32, 50_000
+STARTS, PIECES, CROWD = 32, 50_000, 2_000
 COLUMNS = ["key", "digest", "start", "size", "core", "piece"]
 RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -107,10 +108,23 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pieces = stored(holding.select("key", "digest", "text", "phrases.start", "phrases.size", "phrases.pick").mapInPandas(
         cut_pieces, "key long, digest long, start int, size int, core long, piece long, data binary"), "pieces")
     known = pieces.groupBy("core", "piece").agg(F.min(place).alias("first"))
-    unlike = known.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    unlike = known.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
     equal = pieces.join(known, ["core", "piece"]).where(place > F.col("first")).select("digest", "start", "size")
-    blocks = (pieces.join(known.join(unlike, "core"), ["core", "piece"]).where(place == F.col("first"))
-              .select("core", "key", "digest", "start", "data").repartition("core").sortWithinPartitions("core"))
+    different = pieces.join(known.join(unlike, "core"), ["core", "piece"]).where(place == F.col("first"))
+    blocks = (different.where(F.col("n") <= CROWD).select("core", "key", "digest", "start", "data")
+              .repartition("core").sortWithinPartitions("core"))
+
+    def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, digest, start, data in zip(*(batch[c] for c in batch)):
+                at = np.arange(len(data) - window + 1)
+                yield pd.DataFrame({"key": key, "digest": digest, "start": (start + at).astype(np.int32),
+                                    "print": Fingerprints(data).of(at, at + window).view(np.int64)})
+
+    crowded = stored(different.where(F.col("n") > CROWD).select("key", "digest", "start", "data").mapInPandas(
+        cut_windows, "key long, digest long, start int, print long"), "windows")
+    earliest = crowded.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("print", "first")
+    single = crowded.join(earliest, "print").where(place > F.col("first")).select("digest", "start", F.lit(1).alias("size"))
 
     def sort_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -124,7 +138,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield repeated_starts([rest], window)
 
     sorted_ = blocks.mapInPandas(sort_blocks, "digest long, start int").withColumn("size", F.lit(1))
-    spans = (whole.union(equal).union(sorted_.select("digest", "start", "size"))
+    spans = (whole.union(equal).union(single).union(sorted_.select("digest", "start", "size"))
              .groupBy("digest").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
     holders = rows.groupBy("digest").agg(F.min("key").alias("holder"))
     found = holders.join(spans, "digest", "left")
