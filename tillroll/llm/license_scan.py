@@ -48,11 +48,36 @@ SENTENCES = {
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc0-notice": "Released under CC0 1.0",
+    "lgpl-free": "This library is free software",
+    "lgpl21-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                    "published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any "
+                    "later version",
+    "lgpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version",
+    "agpl3-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version",
+    # The version stands in a sentence of its own, as "v." ends this one; only version 2.0 has this wording.
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                   "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain",
+    "reserved-notice": "All rights reserved",
 }
 
+# The BSD endorsement clause names an organisation, whose name may hold full stops.
+_ENDORSER = r"\bneither\W+the\W+names?\W+of\W[^\u0001]{1,200}?\Wnor\W+the\W+names\W+of\W+(?:its\W+|any\W+|the\W+)?contributors\b"
+_ANY_ENDORSER = "neither the name of the copyright holder nor the names of its contributors"
+
 # Ordered rules: licence, then the identifiers that must follow one another. A rule takes the
 # identifiers it matches, so longer rules stand before the ones they contain.
 RULES = [
+    # Reserved rights before a grant belong to its copyright line.
+    ("BSD-3-Clause", ["reserved-notice", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["reserved-notice", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache2-notice-2", "apache2-use", "apache2-copy"]),
@@ -69,6 +94,16 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl3-later"]),
+    ("LGPL-2.1-or-later", ["gpl-free", "lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-later"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-2"]),
+    ("Unlicense", ["unlicense-notice"]),
+    ("All-Rights-Reserved", ["reserved-notice"]),
 ]
 
 
@@ -81,12 +116,13 @@ def license_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Co
 
     A sentence ends at ``. ! ? : ;`` before white space, at a blank line, and at a line end
     before a line that opens like a known sentence; other line breaks are white space. Case,
-    punctuation and comment signs don't count. A null text gives an empty array.
+    punctuation and comment signs don't count, nor does whom a BSD endorsement clause names. A
+    null text gives an empty array.
     """
     known = {_plain(s): name for name, s in sentences.items()}
     openings = sorted({r"\W+".join(p.split()[:2]) for p in known})
     ends = r"[.!?:;](?=\s|$)|\n(?=\s*\n)|\n(?=\W*(?:" + "|".join(openings) + r")\b)"
-    marked = F.regexp_replace(F.lower(text), ends, "\u0001")
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _ENDORSER, _ANY_ENDORSER), ends, "\u0001")
     plain = F.regexp_replace(marked, "[^a-z0-9\u0001]+", " ")
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     found = F.filter(F.transform(F.split(plain, "\u0001"), lambda s: F.trim(s)), lambda s: s.isin(list(known)))
