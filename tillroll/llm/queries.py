@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, quality, sentencepiece_codec,
-    substring_dedup, suffix_dedup, url_filter,
+    decontamination, embedding_dedup, html_extraction, infilling, language_id, license_scan, minhash_dedup, quality,
+    sentencepiece_codec, substring_dedup, suffix_dedup, url_filter,
 )
 from tillroll.llm.storage import stored
 
@@ -115,3 +115,20 @@ def document_strings(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_dedup.remove_repeated_bytes(docs).select(
         "doc_id", "dedup.n_bytes", "dedup.n_removed", F.size("dedup.spans").cast("long").alias("n_spans"),
         F.sha2("dedup.kept", 256).alias("kept_sha256"))
+
+
+def document_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    filled = docs.select("doc_id", infilling.fill_in_middle(F.col("text"), F.col("doc_id")).alias("fim"))
+    return filled.select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, folder, "pages", "page_id", "url", "html")
+    return (pages.select("page_id", "url", html_extraction.extract_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
