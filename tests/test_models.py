@@ -7,7 +7,7 @@ import pytest
 
 from tests.sequential_models import allocate_serially, apply_history, replay_line_requests
 from tests.tables import TS, choice, elective, header, line, make_tables, product, pupil, request, stock
-from tillroll.operators import admission
+from tillroll.operators import admission, replay
 from tillroll.operators.admission import admit_in_order
 from tillroll.operators.replay import replay_requests
 from tillroll.plans import electives, maintenance
@@ -136,6 +136,25 @@ def test_second_night_takes_new_orders_and_requests(spark, tmp_path):
     assert {r["request_id"] for r in maintenance.quarantined_requests(spark, out).collect()} == {3, 5}
 
 
+def test_second_night_takes_new_stock_and_keeps_line_ids_apart(spark, tmp_path):
+    """A line inserted on the first night keeps its id for itself; a product stocked since can be ordered."""
+    out = str(tmp_path / "nightly")
+    common = {"products": [product(1), product(2)], "order_headers": [header(1)]}
+    lines, places = [line(1, 1, 1, qty=2)], [stock(1, 1, 8)]
+    first = [request(1, "insert", 1, 1, 3), request(2, "insert", 1, 2, 1)]
+    maintenance.apply_line_requests(spark, make_tables(
+        spark, order_lines=lines, inventory=places, line_requests=first, **common), output=out)
+    outcomes = maintenance.apply_line_requests(spark, make_tables(
+        spark, order_lines=lines + [line(2, 1, 1, qty=7), line(3, 1, 1, qty=9)], inventory=places + [stock(2, 1, 5)],
+        line_requests=first + [request(3, "insert", 1, 2, 4)], **common), output=out)
+    assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == {1: "accepted", 2: "rejected", 3: "accepted"}
+    final = maintenance.apply_line_requests_tables(spark, out)
+    found = final["order_lines"].collect()
+    assert len({r["line_id"] for r in found}) == len(found) == 5
+    assert sorted(r["order_qty"] for r in found) == [2, 3, 4, 7, 9]
+    assert {(r["product_id"], r["quantity"]) for r in final["inventory"].collect()} == {(1, 5), (2, 1)}
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_allocation_matches_serial(spark, seed):
     rnd = random.Random(seed)
@@ -218,6 +237,24 @@ def test_rounds_follow_the_bits_of_the_balance(spark, many_blocks, monkeypatch):
     assert len(rounds) <= (100).bit_length() + 1
 
 
+@pytest.mark.parametrize("seed", SEEDS)
+def test_mixed_requests_of_one_product_spread_over_blocks(spark, seed, many_blocks, monkeypatch):
+    """Updates give stock back, so later inserts fit again; nearly all requests name one product."""
+    rnd = random.Random(seed)
+    orders = list(range(1, 40))
+    ls = [line(i, rnd.choice(orders), rnd.choice([1, 1, 2]), qty=rnd.randint(1, 9)) for i in range(1, 90)]
+    reqs = [request(rid, rnd.choice(["insert", "insert", "update", "update", "delete", "delete_order"]), rnd.choice(orders),
+                    rnd.choice([1] * 9 + [2]), rnd.choice([None, 1, 2, 5, 12])) for rid in rnd.sample(range(1, 5000), 1200)]
+    reqs = [dict(r, product_id=None) if r["action"] == "delete_order" else r for r in reqs]
+    hs, ps, inv = [header(o) for o in orders], [product(1), product(2)], [stock(1, 1, rnd.choice([6, 300])), stock(2, 1, 9)]
+    t = make_tables(spark, products=ps, order_headers=hs, order_lines=ls, inventory=inv, line_requests=reqs)
+    scans, real = [], replay._decide
+    monkeypatch.setattr(replay, "_decide", lambda starts: scans.append(len(starts)) or real(starts))
+    got = {r["request_id"]: r["outcome"] for r in maintenance.apply_line_requests(spark, t).collect()}
+    assert got == replay_line_requests(reqs, ls, hs, inv, ps)[0]
+    assert scans[1] > 10 and len(scans) <= max(scans) + 1
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_repeating_the_last_request_changes_nothing(spark, seed):
     rnd = random.Random(seed)

@@ -8,27 +8,38 @@ Every request must see the effects of all earlier ones. The coupling is local:
 * a delete_order removes one order's lines across products but never touches stock, and
   only its first request on an existing header takes effect.
 
-So the replay is partitioned by product. Each effective delete_order is copied to every
-product that has requests on (order, product) keys of that order; orders' untouched keys
-are purged with a plain anti-join. Inside a partition, rows are sorted by
-(product, request_id) and a ``mapInPandas`` scan keeps the state of the current product
-(its stock) and of its open keys only: a key's state is emitted and dropped at its last
-request, so memory follows the number of keys with requests still to come.
-
-The scan emits four kinds of record: a request outcome, a key's final state (whether
+Each effective delete_order is copied to every (order, product) key of that order that has
+requests; orders' untouched keys are purged with a plain anti-join.
+
+The replay has two steps. ``decided_inserts`` settles which inserts find enough stock. It
+needs a product's requests in order, but not on one task: they are cut into blocks, which are
+all scanned at once from a guess of the stock and lines at their start, and scanned again
+until the guesses agree with what earlier blocks leave. After that every key can be replayed
+on its own, in a ``mapInPandas`` scan sorted by key and request id that holds one key's state.
+
+That scan emits four kinds of record: a request outcome, a key's final state (whether
 its original lines survive and the patch to apply to them), a surviving inserted line,
-and a product's total stock change. Spark then rebuilds lines, headers and inventory
+and a key's total stock change. Spark then rebuilds lines, headers and inventory
 with joins.
 """
 
 from __future__ import annotations
 
 import decimal
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+# Stands for a missing quantity, and for the quantity of a key without lines.
+NOTHING = -2**63
+FAR = 2**62
+REQUEST = ("product_id long, request_id long, block int, kind string, sales_order_id long, qty long, initial long, "
+           "held long, start long, accepted boolean")
+DECIDED = f"{REQUEST}, changed boolean, slack long, gap long, left long"
+
 RECORDS = (
     "rec string, request_id long, sales_order_id long, product_id long, outcome string, alive boolean, "
     "qty long, price decimal(19,4), disc decimal(19,4), line_id long, at timestamp_ntz, delta long"
@@ -71,8 +82,7 @@ class _Key:
 
 class _Row:
     __slots__ = _FIELDS = ("product_id", "request_id", "kind", "sales_order_id", "quantity", "unit_price", "discount",
-                           "requested_at", "init_n", "init_min", "start", "list_price", "known", "last_for_key",
-                           "new_line_id")
+                           "requested_at", "init_n", "init_min", "list_price", "accepted", "new_line_id")
 
 
 def _rows(pdf: pd.DataFrame):
@@ -85,44 +95,144 @@ def _rows(pdf: pd.DataFrame):
         yield row
 
 
+def _after(kind: str, held: int, qty: int, accepted: bool) -> int:
+    """The smallest quantity on a key's lines after a request, from the one before it."""
+    if kind == "insert":
+        return held if not accepted else qty if held == NOTHING else min(held, qty)
+    if kind == "update":
+        return held if NOTHING in (held, qty) else qty
+    return NOTHING
+
+
+def _held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Set ``held`` to the smallest quantity that the key's lines have before each request."""
+    key, now = None, NOTHING
+    for batch in batches:
+        held = []
+        columns = ("product_id", "sales_order_id", "kind", "qty", "accepted", "initial")
+        for product, order, kind, qty, accepted, initial in zip(*(batch[c].tolist() for c in columns)):
+            if (product, order) != key:
+                key, now = (product, order), initial
+            held.append(now)
+            now = _after(kind, now, qty, accepted)
+        yield batch.assign(held=held)
+
+
+def _decide(starts: dict[tuple[int, int], int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Scan of blocks of requests; ``starts`` holds the stock at the start of a (product, block)
+    if it isn't the product's own. A key's first request in a block says what its lines hold."""
+    def scan(batches):
+        place, stock, keys = None, 0, {}
+        for batch in batches:
+            decided = []
+            columns = ("product_id", "block", "sales_order_id", "kind", "qty", "held", "start", "accepted")
+            for product, block, order, kind, qty, held, start, before in zip(*(batch[c].tolist() for c in columns)):
+                if (product, block) != place:
+                    place, keys = (product, block), {}
+                    stock = starts.get(place, start)
+                held = keys.get(order, held)
+                accepted, slack, gap = False, FAR, FAR
+                if kind == "insert" and qty > 0:
+                    accepted = stock >= qty
+                    if accepted:
+                        stock -= qty
+                        slack = stock
+                    else:
+                        gap = qty - stock
+                elif kind == "update" and held != NOTHING and qty != NOTHING:
+                    stock += held - qty
+                keys[order] = _after(kind, held, qty, accepted)
+                decided.append((accepted, accepted != before, slack, gap, stock))
+            accepted, changed, slack, gap, left = zip(*decided) if decided else [()] * 5
+            yield batch.assign(accepted=accepted, changed=changed, slack=slack, gap=gap, left=left)
+    return scan
+
+
+def _next_starts(blocks: list[Row], used: list[int]) -> tuple[list[int], bool]:
+    """Stock at the start of each of a product's blocks, and whether their decisions hold from there.
+
+    ``used`` are the starts of the last scan. A block's decisions hold for a start that is lower
+    by no more than the ``slack`` after an accepted request, and higher by less than the ``gap`` that
+    a rejected one met. Otherwise what the block left in the last scan is the best guess.
+    """
+    start, starts, hold = used[0], [], True
+    for block, before in zip(blocks, used):
+        starts.append(start)
+        shift = start - before
+        fits = -block["slack"] <= shift < block["gap"]
+        start, hold = block["left"] + shift * fits, hold and fits
+    return starts, hold
+
+
+def decided_inserts(events: DataFrame) -> DataFrame:
+    """Which insert requests are accepted: request_id, for those that find enough stock.
+
+    ``events``: the ordered requests of products with known stock, with columns product_id,
+    request_id, kind ('insert', 'update', 'delete' or 'purge'), sales_order_id, qty, ``initial``
+    (the smallest quantity on the key's lines at first) and ``start`` (the product's stock).
+    Missing numbers are NOTHING.
+
+    A first scan settles all products that lie in one block. For the others, scans go on
+    until no decision changes and every block starts from what the one before it leaves. Each
+    scan settles one more block at least, and mostly all that are left, as decisions rarely hang
+    on a few units of stock. The driver sees a few numbers for each block of these products,
+    of which a partition holds two at most.
+    """
+    order, keys = ["block", "product_id", "request_id"], ["product_id", "sales_order_id"]
+    columns = [column.split()[0] for column in REQUEST.split(", ")]
+    rows = (events.withColumns({"held": F.col("initial"), "accepted": F.lit(False)})
+            .repartitionByRange("product_id", "request_id").withColumn("block", F.spark_partition_id())
+            .sortWithinPartitions(*order).select(columns))
+    starts, accepted = {}, []
+    while True:
+        rows = rows.mapInPandas(_decide(starts), DECIDED).checkpoint()
+        blocks = rows.groupBy("product_id", "block").agg(
+            F.first("start").alias("start"), F.max_by("left", "request_id").alias("left"),
+            F.max("changed").alias("changed"), F.min("slack").alias("slack"), F.min("gap").alias("gap"))
+        spread = blocks.groupBy("product_id").agg(
+            F.array_sort(F.collect_list(F.struct("block", "start", "left", "changed", "slack", "gap"))).alias("blocks"))
+        following = {}
+        for product, found in spread.where(F.size("blocks") > 1).collect():
+            places = [(product, block["block"]) for block in found]
+            after, hold = _next_starts(found, [starts.get(place, found[0]["start"]) for place in places])
+            if not (starts and hold) or any(block["changed"] for block in found):
+                following |= dict(zip(places, after))
+        unsettled = F.col("product_id").isin(list({product for product, _ in following}))
+        accepted.append(rows.where(F.col("accepted") & ~unsettled).select("request_id"))
+        if not following:
+            return reduce(DataFrame.unionAll, accepted)
+        starts = following
+        rows = (rows.where(unsettled).select(columns).repartition(*keys).sortWithinPartitions(*keys, "request_id")
+                .mapInPandas(_held, REQUEST).repartition("block").sortWithinPartitions(*order))
+
+
 def _replay(batches):
-    product = None
-    stock = None
+    """Replay the requests of one (product, order) key after the other."""
+    at = k = None
     delta = 0
-    keys: dict = {}
     out: list[dict] = []
 
-    def flush_product():
-        if product is not None:
-            out.append({"rec": "stock", "product_id": product, "delta": delta})
-
-    def emit_key(order, k: _Key):
+    def emit_key():
+        product, order = at
+        out.append({"rec": "stock", "product_id": product, "delta": delta})
         out.append({"rec": "key", "sales_order_id": order, "product_id": product, "alive": k.init_alive,
                     "qty": k.patch_q, "price": k.patch_p, "disc": k.patch_d})
-        for line_id, q, p, d, at in k.inserted:
+        for line_id, q, p, d, when in k.inserted:
             out.append({"rec": "line", "sales_order_id": order, "product_id": product, "line_id": line_id,
-                        "qty": q, "price": p, "disc": d, "at": at})
+                        "qty": q, "price": p, "disc": d, "at": when})
 
     for pdf in batches:
         for row in _rows(pdf):
-            if row.product_id != product:
-                flush_product()
-                product = row.product_id
-                stock = _none(row.start)
-                stock = None if stock is None else int(stock)
-                delta = 0
-                keys = {}
-            order = row.sales_order_id
-            k = keys.get(order)
-            if k is None:
-                k = keys[order] = _Key(_none(row.init_n), _none(row.init_min))
+            if (row.product_id, row.sales_order_id) != at:
+                if at is not None:
+                    emit_key()
+                at, delta = (row.product_id, row.sales_order_id), 0
+                k = _Key(_none(row.init_n), _none(row.init_min))
             kind = row.kind
             qty = _none(row.quantity)
             qty = None if qty is None else int(qty)
             if kind == "insert":
-                ok = bool(row.known) and qty is not None and qty > 0 and stock is not None and stock >= qty
-                if ok:
-                    stock -= qty
+                if row.accepted:
                     delta -= qty
                     price = _none(row.unit_price)
                     price = _none(row.list_price) if price is None else price
@@ -130,15 +240,11 @@ def _replay(batches):
                     disc = decimal.Decimal(0) if disc is None else disc
                     k.inserted.append([int(row.new_line_id), qty, price, disc, row.requested_at])
                 out.append({"rec": "outcome", "request_id": row.request_id,
-                            "outcome": "accepted" if ok else "rejected"})
+                            "outcome": "accepted" if row.accepted else "rejected"})
             elif kind == "update":
                 if k.live():
                     old = k.min_qty()
-                    new = qty if qty is not None else old
-                    change = (old or 0) - (new or 0)
-                    if stock is not None:
-                        stock += change
-                    delta += change
+                    delta += (old or 0) - ((qty if qty is not None else old) or 0)
                     price = _none(row.unit_price)
                     disc = _none(row.discount)
                     if k.init_alive:
@@ -162,13 +268,11 @@ def _replay(batches):
             elif kind == "purge":
                 k.init_alive = False
                 k.inserted = []
-            if row.last_for_key:
-                emit_key(order, k)
-                del keys[order]
             if len(out) >= 4096:
                 yield _frame(out)
                 out = []
-    flush_product()
+    if at is not None:
+        emit_key()
     if out:
         yield _frame(out)
 
@@ -183,6 +287,11 @@ def _frame(records: list[dict]) -> pd.DataFrame:
     return pd.DataFrame([[r.get(c) for c in _COLUMNS] for r in records], columns=_COLUMNS, dtype=object)
 
 
+def new_line_id(request_id: Column) -> Column:
+    """Id of the line that an accepted insert request adds; the source's own ids are positive."""
+    return -1 - request_id
+
+
 def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, inventory: DataFrame,
                     products: DataFrame):
     """Apply ``requests`` (one per request_id, ``action`` already trimmed and lower-cased)
@@ -229,26 +338,18 @@ def replay_requests(requests: DataFrame, lines: DataFrame, headers: DataFrame, i
         "sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("init_n"), F.min("order_qty").alias("init_min"))
     stock0 = inventory.filter(F.col("quantity").isNotNull()).groupBy("product_id").agg(F.min("quantity").alias("start"))
     prods = products.select("product_id", "list_price", F.lit(True).alias("known"))
-    last_seen = events.groupBy("sales_order_id", "product_id").agg(F.max("request_id").alias("_last"))
-    max_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
-
-    staged = (
-        events.join(initial, ["sales_order_id", "product_id"], "left")
-        .join(last_seen, ["sales_order_id", "product_id"])
-        .join(stock0, "product_id", "left")
-        .join(prods, "product_id", "left")
-        .select(
-            "product_id", "request_id", "kind", "sales_order_id", "quantity", "unit_price", "discount", "requested_at",
-            "init_n", "init_min", "start", "list_price", F.coalesce("known", F.lit(False)).alias("known"),
-            (F.col("request_id") == F.col("_last")).alias("last_for_key"),
-            (max_line + F.col("request_id")).alias("new_line_id"),
-        )
-    )
-    records = (
-        staged.repartition("product_id").sortWithinPartitions("product_id", "request_id")
-        .mapInPandas(_replay, RECORDS)
-        .checkpoint(eager=True)
-    )
+    known = events.join(initial, ["sales_order_id", "product_id"], "left").join(prods, "product_id", "left")
+    stocked = known.filter("known").join(stock0, "product_id").select(
+        "product_id", "request_id", "kind", "sales_order_id", F.col("start").cast("long"),
+        *(F.coalesce(F.col(c).cast("long"), F.lit(NOTHING)).alias(name) for c, name in (("quantity", "qty"), ("init_min", "initial"))))
+    accepted = decided_inserts(stocked).withColumn("accepted", F.lit(True))
+    staged = known.join(accepted, "request_id", "left").select(
+        "product_id", "request_id", "kind", "sales_order_id", "quantity", "unit_price", "discount", "requested_at",
+        "init_n", "init_min", "list_price", (F.col("accepted").isNotNull() & (F.col("kind") == "insert")).alias("accepted"),
+        new_line_id(F.col("request_id")).alias("new_line_id"))
+    keys = ["product_id", "sales_order_id"]
+    records = (staged.repartition(*keys).sortWithinPartitions(*keys, "request_id")
+               .mapInPandas(_replay, RECORDS).checkpoint(eager=True))
 
     kinds = events.select("request_id", F.col("kind").alias("action")).filter(F.col("action") != "purge")
     line_outcomes = records.filter(F.col("rec") == "outcome").select("request_id", "outcome").join(kinds, "request_id")

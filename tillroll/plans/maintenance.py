@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import merge
 from tillroll.operators.admission import admit_in_order
-from tillroll.operators.replay import replay_requests
+from tillroll.operators.replay import new_line_id, replay_requests
 from tillroll.plans._common import LINES_SQL, tables
 from tillroll.sources import commit_parquet_set, committed_parts
 
@@ -37,11 +37,10 @@ def _stock(inventory: DataFrame) -> DataFrame:
         F.min("quantity").alias("start"))
 
 
-def _new_lines(accepted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order-line rows for accepted insert requests; ids follow the largest existing id."""
-    top = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
+def _new_lines(accepted: DataFrame) -> DataFrame:
+    """Order-line rows for accepted insert requests."""
     return accepted.select(
-        (top + F.col("request_id")).alias("line_id"), "sales_order_id", "product_id",
+        new_line_id(F.col("request_id")).alias("line_id"), "sales_order_id", "product_id",
         F.col("quantity").alias("order_qty"), F.col("price").cast("decimal(19,4)").alias("unit_price"),
         F.col("disc").cast("decimal(19,4)").alias("unit_price_discount"), F.lit(1).alias("special_offer_id"),
         F.col("requested_at").alias("modified_at"))
@@ -112,7 +111,7 @@ def insert_order_lines(spark, source, output: str | None = None) -> DataFrame:
             "request_id", "sales_order_id", "product_id", "quantity", "requested_at",
             F.coalesce("unit_price", "list_price").alias("price"), F.coalesce("discount", F.lit(0)).alias("disc"))
         run = commit_parquet_set({
-            "order_lines": t.order_lines.unionByName(_new_lines(accepted, t.order_lines)),
+            "order_lines": t.order_lines.unionByName(_new_lines(accepted)),
             "inventory": stock_after_inserts(joined, t.inventory),
             "outcomes": outcomes,
         }, output)
@@ -176,7 +175,7 @@ def stock_checked_insert(spark, source, output: str | None = None) -> DataFrame:
             F.coalesce("unit_price", "list_price").alias("price"), F.coalesce("discount", F.lit(0)).alias("disc"))
         used = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
         return _commit_state(spark, output, {
-            "order_lines": t.order_lines.unionByName(_new_lines(accepted, t.order_lines)),
+            "order_lines": t.order_lines.unionByName(_new_lines(accepted)),
             "products": _lower_stock(t.products, used, "units_in_stock"),
             "outcomes": outcomes,
         })
@@ -348,7 +347,7 @@ def apply_line_requests(spark, source, output: str | None = None, chunk: int | N
     (all at once by default). After each chunk the new lines, headers, inventory, the chunk's
     outcomes and its requests with unknown actions are committed together. A later call, be it
     a restart or the next night, goes on after the last committed request, from the committed
-    tables and the orders and lines that the source has gained since. A request whose id is not
+    tables and the orders, lines and stock places that the source has gained since. A request whose id is not
     above those already applied is not taken up.
     """
     t = tables(spark, source)
@@ -371,13 +370,15 @@ def apply_line_requests(spark, source, output: str | None = None, chunk: int | N
     while start <= last:
         stop = start + step
         lines, headers, inventory = t.lines(), t.orders(), t.inventory
-        loaded = {"loaded_lines": lines.select("line_id"), "loaded_orders": headers.select("sales_order_id")}
+        places = ["product_id", "location_id"]
+        loaded = {"loaded_lines": lines.select("line_id"), "loaded_orders": headers.select("sales_order_id"),
+                  "loaded_places": inventory.select(*places)}
         if runs:
             state = {name: spark.read.parquet(os.path.join(runs[-1], name))
                      for name in ("order_lines", "order_headers", "inventory", *loaded)}
             lines = state["order_lines"].unionByName(lines.join(state["loaded_lines"], "line_id", "left_anti"))
             headers = state["order_headers"].unionByName(headers.join(state["loaded_orders"], "sales_order_id", "left_anti"))
-            inventory = state["inventory"]
+            inventory = state["inventory"].unionByName(inventory.join(state["loaded_places"], places, "left_anti"))
         part = requests.filter((F.col("request_id") >= start) & (F.col("request_id") < stop))
         new_lines, new_headers, new_inventory, outcomes = replay_requests(
             part, lines, headers, inventory, t.products)
