@@ -7,7 +7,7 @@ import pytest
 
 from tests.sequential_models import allocate_serially, apply_history, replay_line_requests
 from tests.tables import TS, choice, elective, header, line, make_tables, product, pupil, request, stock
-from tillroll.operators import admission, replay
+from tillroll.operators import admission, allocation, replay
 from tillroll.operators.admission import admit_in_order
 from tillroll.operators.replay import replay_requests
 from tillroll.plans import electives, maintenance
@@ -174,6 +174,28 @@ def test_allocation_matches_serial(spark, seed):
     assert all(used[e["subject_id"]] <= max(e["remaining_seats"], 0) for e in es)
 
 
+def test_later_rounds_carry_displaced_applicants_only(spark, monkeypatch):
+    """All made-up pupils want the same subjects in the same order, so each round fills one."""
+    subjects = [f"S{i}" for i in range(6)]
+    ps = [pupil(i, 8.0 if i % 3 else 9.0) for i in range(60)]
+    cs = [choice(p["student_id"], s, n) for p in ps for n, s in enumerate(subjects)]
+    es = [elective(s, 7) for s in subjects]
+    rounds, real = [], allocation.stored
+
+    def counted(df, purpose):
+        table = real(df, purpose)
+        rounds.append((purpose, table.count()))
+        return table
+
+    monkeypatch.setattr(allocation, "stored", counted)
+    monkeypatch.setattr(allocation, "MERGED_ROUNDS", 3)
+    t = make_tables(spark, pupils=ps, choices=cs, electives=es)
+    got = {r["student_id"]: r["subject_id"] for r in electives.allocate_by_priority(spark, t).collect()}
+    assert got == allocate_serially(ps, cs, es)
+    asked = [n for purpose, n in rounds if purpose == "asking"]
+    assert asked == [60, 53, 46, 39, 32, 25, 0]
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_history_matches_sequential(spark, seed):
     rnd = random.Random(seed)

@@ -6,30 +6,32 @@ applicant's second choice must beat a weak applicant's first. With one priority
 shared by all subjects, deferred acceptance (Gale and Shapley, 1962) reaches the same
 result in rounds that each process every applicant at once:
 
-1. every subject with seats starts with an open cutoff;
-2. each applicant picks their best preference whose cutoff they meet;
-3. a subject picked by more applicants than it has seats sets its cutoff to the
-   priority of the last applicant it can seat; repeat from 2 until no subject is over.
-
-Cutoffs only tighten, so the loop ends (in practice within a few rounds per subject).
-The only state between rounds is the cutoff table, one row per subject, which is
-checkpointed to cut lineage and is small enough to broadcast. Preferences are
-partitioned by applicant once, so each round's choice per applicant needs no shuffle.
-An over-full subject's
-new cutoff comes from a histogram of its applicants by priority bucket, so a subject
-that a large share of applicants want first is never sorted as a whole: only the
-applicants tied in the one bucket holding its last seat are ranked.
+1. each applicant asks for their best preference;
+2. a subject with more applicants than seats sets its cutoff to the priority of the last
+   applicant it can seat;
+3. those beyond the cutoff ask for their next preference whose cutoff they meet; repeat
+   from 2 until no subject is over.
+
+Only displaced applicants take part in later rounds. They bring the rest of their own
+preferences along, so the table of preferences is read once. Cutoffs only tighten: whether an
+applicant still has the seat they asked for follows from its cutoff, and nothing is taken back.
+Between rounds there are counts of the seated applicants per subject and priority bucket, which
+tell in which bucket a subject's last seat lies. Only the applicants tied in that bucket are ranked,
+so a subject that a large share of applicants want is never sorted as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources import stored
+
 
-# Per-subject tables (cutoffs, over-full subjects) are broadcast only up to this many
-# subjects; beyond it Spark chooses the join strategy from their measured size.
-BROADCAST_SUBJECTS = 1_000_000
+# So many rounds of seatings are merged into one table, to keep plans short.
+MERGED_ROUNDS = 16
 
 
 class AllocationDidNotSettle(RuntimeError):
@@ -57,58 +59,68 @@ def allocate(applicants: DataFrame, preferences: DataFrame, seats: DataFrame, ma
     Returns (allotments [student_id, subject_id], unallotted [student_id],
     remaining [subject_id, seats_left]).
 
-    Finding a full subject's new cutoff needs the priority of its last seated applicant.
-    A histogram of its applicants per bucket (one row per subject and bucket) locates the
-    bucket holding that seat, and only the applicants tied in that bucket are ranked.
+    Nothing is brought to the driver but whether a round displaced anybody.
     """
-    spark = applicants.sparkSession
-    from tillroll.session import checkpoint_root
-
-    checkpoint_root(spark)
     open_seats = seats.filter(F.col("seats") > 0)
-    prefs = (
-        preferences.select("student_id", "subject_id", "preference").distinct()
-        .join(applicants.select("student_id", "prio", "bucket"), "student_id")
-        .join(open_seats.select("subject_id", "seats"), "subject_id")
-        .repartition("student_id")
-        .checkpoint(eager=True)
-    )
-    n_subjects = open_seats.count()
-    limit = max_rounds if max_rounds is not None else n_subjects + 2
-    small = F.broadcast if n_subjects <= BROADCAST_SUBJECTS else (lambda df: df)
-    prio_type = applicants.schema["prio"].dataType
-    cutoffs = open_seats.select("subject_id", F.lit(None).cast(prio_type).alias("cutoff")).checkpoint(eager=True)
-
+    limit = max_rounds if max_rounds is not None else open_seats.count() + 2
+    kinds = {"bucket": applicants.schema["bucket"].dataType, "n": "long", "cutoff": applicants.schema["prio"].dataType}
+    state = open_seats.select("subject_id", *(F.lit(None).cast(kind).alias(name) for name, kind in kinds.items())).limit(0)
+    ranked = preferences.join(open_seats.select("subject_id"), "subject_id").groupBy("student_id").agg(
+        F.transform(F.array_sort(F.collect_set(F.struct("preference", "subject_id"))), lambda c: c["subject_id"]).alias("choices"))
+    asking = applicants.select("student_id", "prio", "bucket").join(ranked, "student_id").select(
+        "student_id", "prio", "bucket", F.col("choices")[0].alias("subject_id"), _after("choices", F.lit(0)))
+    seated, meets = [], "cutoff IS NULL OR prio <= cutoff"
     for _ in range(limit + 1):
-        eligible = prefs.join(small(cutoffs), "subject_id").filter(
-            F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff")))
-        best = eligible.groupBy("student_id", "prio", "bucket").agg(
-            F.min(F.struct("preference", "subject_id")).alias("_best")).select(
-            "student_id", "prio", "bucket", F.col("_best.subject_id").alias("subject_id"))
-        best = best.join(small(open_seats.select("subject_id", "seats")), "subject_id").persist()
-        over = (best.groupBy("subject_id", "seats").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > F.col("seats")).select("subject_id", "seats").collect())
-        if not over:
-            allotments = best.select("student_id", "subject_id").checkpoint(eager=True)
-            best.unpersist()
+        asked = stored(asking, "asking")
+        seated.append(asked)
+        holding = _with_cutoff(reduce(DataFrame.unionByName, seated), state).where(meets).drop("cutoff")
+        if len(seated) == MERGED_ROUNDS:
+            seated = [stored(holding, "seated")]
+            holding = seated[0]
+        state = stored(_seat(state, asked, holding, open_seats), "seats")
+        full = state.where("is_new").select("subject_id", "cutoff")
+        if full.isEmpty():
+            allotments = stored(holding.select("student_id", "subject_id"), "allotments")
             unallotted = applicants.select("student_id").join(allotments, "student_id", "left_anti")
-            used = allotments.groupBy("subject_id").agg(F.count(F.lit(1)).alias("_used"))
+            used = state.groupBy("subject_id").agg(F.sum("n").alias("used"))
             remaining = seats.join(used, "subject_id", "left").select(
-                "subject_id", (F.col("seats") - F.coalesce("_used", F.lit(0))).cast("int").alias("seats_left"))
+                "subject_id", (F.col("seats") - F.coalesce("used", F.lit(0))).cast("int").alias("seats_left"))
             return allotments, unallotted, remaining
-        over_df = spark.createDataFrame([(r["subject_id"], r["seats"]) for r in over],
-                                        "subject_id string, seats int")
-        crowded = best.join(small(over_df.select("subject_id")), "subject_id")
-        hist = crowded.groupBy("subject_id", "seats", "bucket").agg(F.count(F.lit(1)).alias("_n"))
-        upto = Window.partitionBy("subject_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("_cum", F.sum("_n").over(upto))
-        critical = hist.filter((F.col("_cum") >= F.col("seats")) & (F.col("_cum") - F.col("_n") < F.col("seats"))).select(
-            "subject_id", "bucket", (F.col("seats") - (F.col("_cum") - F.col("_n"))).alias("_need"))
-        tied = crowded.join(small(critical), ["subject_id", "bucket"])
-        nth = F.row_number().over(Window.partitionBy("subject_id").orderBy("prio"))
-        new_cut = tied.withColumn("_rank", nth).filter(F.col("_rank") == F.col("_need")).select(
-            "subject_id", F.col("prio").alias("_new"))
-        cutoffs = cutoffs.join(small(new_cut), "subject_id", "left").select(
-            "subject_id", F.coalesce("_new", "cutoff").alias("cutoff")).checkpoint(eager=True)
-        best.unpersist()
+        displaced = holding.join(full, "subject_id").where("prio > cutoff")
+        options = displaced.select("student_id", "prio", "bucket", "choices", F.posexplode("choices").alias("at", "subject_id"))
+        asking = _with_cutoff(options, state).where(meets).groupBy("student_id").agg(
+            F.min_by(F.struct("prio", "bucket", "subject_id", _after("choices", F.col("at"))), "at").alias("next")).select(
+            "student_id", "next.*")
     raise AllocationDidNotSettle(f"allocation did not settle within {limit} rounds")
+
+
+def _after(choices: str, at: Column) -> Column:
+    """The choices that follow the one at a place."""
+    return F.slice(choices, at + 2, F.size(choices)).alias("choices")
+
+
+def _with_cutoff(asked: DataFrame, state: DataFrame) -> DataFrame:
+    """Applicants with the cutoff of the subject they ask for, null while it has seats for all."""
+    return asked.join(state.where("cutoff IS NOT NULL").select("subject_id", "cutoff"), "subject_id", "left")
+
+
+def _seat(state: DataFrame, asked: DataFrame, holding: DataFrame, seats: DataFrame) -> DataFrame:
+    """Seat those who ``asked`` last beside the others, as far as the seats go.
+
+    One row per subject and bucket: ``n`` applicants seated; ``cutoff``, the priority of a full
+    subject's last one, in the bucket that holds it; ``is_new``, whether that was found just now.
+    """
+    subject = Window.partitionBy("subject_id")
+    upto = subject.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    new = asked.groupBy("subject_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    counts = (state.select("subject_id", "bucket", "n", "cutoff").unionByName(new, allowMissingColumns=True)
+              .groupBy("subject_id", "bucket").agg(F.sum("n").alias("n"), F.max("cutoff").alias("before"))
+              .join(seats, "subject_id").withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(subject)}))
+    free = F.col("seats") - (F.col("upto") - F.col("n"))
+    kept = counts.where(free > 0).select(
+        "subject_id", "bucket", F.least("n", free).alias("n"), "before", ((F.col("total") > F.col("seats")) & (F.col("upto") >= F.col("seats"))).alias("is_new"))
+    place = F.row_number().over(Window.partitionBy("subject_id").orderBy("prio"))
+    last = holding.join(kept.where("is_new").select("subject_id", "bucket", "n"), ["subject_id", "bucket"]).withColumn(
+        "place", place).where("place = n").select("subject_id", "bucket", F.col("prio").alias("found"))
+    return kept.join(last, ["subject_id", "bucket"], "left").select(
+        "subject_id", "bucket", "n", F.coalesce("found", "before").alias("cutoff"), "is_new")

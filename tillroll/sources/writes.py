@@ -17,6 +17,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a scratch table under the shared checkpoint folder and read it back.
+
+    Like a checkpoint this cuts the lineage, also if executors are lost. In addition later steps read
+    only the columns they need, and Spark knows the table's size when it chooses a join.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def commit_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` as a new committed part of the table at ``path``; return its folder.
