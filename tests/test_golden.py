@@ -359,7 +359,7 @@ def test_insert_output_writes_lines_and_stock_together(spark, tmp_path):
     run = committed_parts(spark, out)[-1]
     written = spark.read.parquet(f"{run}/order_lines")
     assert rows(written, "line_id", "sales_order_id", "order_qty", "unit_price") == [
-        (50, 9, 1, D("10.0000")), (51, 10, 4, D("12.5000")), (53, 11, 2, D("3.0000"))]
+        (-4, 11, 2, D("3.0000")), (-2, 10, 4, D("12.5000")), (50, 9, 1, D("10.0000"))]
     assert rows(spark.read.parquet(f"{run}/inventory"), "location_id", "quantity") == [(1, 1), (2, 14)]
 
 

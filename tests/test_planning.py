@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir, diff, spark_rows
-from tests.tables import header, make_tables, product, stock
+from tests.tables import header, line, make_tables, product, stock
 from tillroll.plans import analytics, forecast, merchandising, reports, warehouse
 
 
@@ -71,3 +71,25 @@ def test_roles_are_held_through_other_roles(spark):
                          role_members=[{"role_principal_id": r, "member_principal_id": m} for r, m in members])
     got = spark_rows(analytics.role_memberships(spark, tables, user_name=" ann"))
     assert [(row[3], row[4]) for row in got] == [("reader", False), ("writer", False), ("owner", True)]
+
+
+def test_orders_of_yesterday_are_those_of_midnight(spark):
+    """Checked by hand: the day before 2 March 2022, at midnight, for known buyers and products."""
+    day = dt.datetime(2022, 3, 1)
+    orders = [header(1, 1, day), header(1, 1, day), header(2, 1, day + dt.timedelta(hours=9)), header(3, 2, day),
+              header(4, 1, day - dt.timedelta(days=1)), header(5, 9, day)]
+    lines = [line(10, 1, 1, qty=3, price="2.5"), line(10, 1, 1, qty=3, price="2.5"), line(11, 1, 8), line(12, 2, 1), line(13, 3, 1),
+             line(14, 4, 1), line(15, 5, 1)]
+    tables = make_tables(spark, order_headers=orders, order_lines=lines, products=[product(1, "Tent")], buyers=[
+        {"customer_id": 1, "store_name": "Hill Shop"}, {"customer_id": 2, "first_name": "Ann", "last_name": "Lee"}])
+    found = spark_rows(reports.customer_orders_yesterday(spark, tables, as_of="2022-03-02"))
+    assert found == [(10, "Hill Shop", 1, day.isoformat(), 1, "Tent", 3, 2.5, 7.5),
+                     (13, "Lee Ann", 3, day.isoformat(), 1, "Tent", 1, 10.0, 10.0)]
+
+
+def test_every_product_has_a_forecast(spark):
+    tables = make_tables(spark, products=[product(1, "Tent"), product(2, "Stove")], order_lines=[line(1, 1, 1, qty=12)],
+                         order_headers=[header(1, day=dt.datetime(2022, 3, 5)), header(2, day=dt.datetime(2023, 6, 1))])
+    rows = [(r["product_id"], r["units_in_window"], r["forecast_units"]) for r in forecast.demand_forecast(spark, tables).collect()]
+    assert sorted(rows) == [(1, 0, 0.0), (2, 0, 0.0)]
+    assert forecast.demand_forecast(spark, make_tables(spark, products=[product(1)])).first()["forecast_units"] == 0

@@ -412,9 +412,8 @@ def reorder_alerts(spark, source, as_of: str | None = None) -> DataFrame:
         "product_id", F.col("name").alias("product_name"), "reorder_point")
     low = prods.join(stock_on_hand(t), "product_id", "left").withColumn("stock", F.coalesce("stock", F.lit(0)).cast("bigint")).filter(
         F.col("stock") < F.col("reorder_point"))
-    recent = t.order_headers.filter((F.col("order_date") >= start) & (F.col("order_date") < end)).select(
-        "sales_order_id").distinct()
-    sold = t.lines().join(recent, "sales_order_id", "left_semi").groupBy("product_id").agg(
+    recent = (F.col("order_date") >= start) & (F.col("order_date") < end)
+    sold = t.lines(recent).groupBy("product_id").agg(
         F.sum("order_qty").cast("bigint").alias("sold_90d"))
     return low.join(sold, "product_id", "left").select(
         "product_id", "product_name", "stock", "reorder_point",

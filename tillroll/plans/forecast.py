@@ -14,6 +14,8 @@ product-by-month grid is built.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -30,25 +32,21 @@ def _month_index(ts, first_month):
 def demand_forecast(spark, source, months: int = 12, forecast_month: str | None = None) -> DataFrame:
     """Next month's forecast units per product from the last ``months`` months of lines.
 
-    ``forecast_month`` ('yyyy-MM') defaults to the month after the latest order. Columns:
+    Every product has a row; those not sold in that time get 0. ``forecast_month`` ('yyyy-MM')
+    defaults to the month after the latest order, or after today if there is none. Columns:
     product_id, product_name, forecast_month, units_in_window, avg_monthly_units,
     trend_per_month and forecast_units (both rounded to 2 places).
     """
     t = tables(spark, source)
     if forecast_month is None:
-        last = t.order_headers.agg(F.max("order_date").alias("m")).first()["m"]
-        if last is None:
-            return spark.createDataFrame([], "product_id long, product_name string, forecast_month string, "
-                                             "units_in_window long, avg_monthly_units double, trend_per_month double, "
-                                             "forecast_units double")
+        last = t.order_headers.agg(F.max("order_date").alias("m")).first()["m"] or _dt.date.today()
         year, month = (last.year, last.month + 1) if last.month < 12 else (last.year + 1, 1)
         forecast_month = f"{year:04d}-{month:02d}"
     target = F.to_date(F.lit(forecast_month + "-01"))
     first = F.add_months(target, -months)
-    orders = t.orders(
-        (F.col("order_date") >= first.cast("timestamp_ntz")) & (F.col("order_date") < target.cast("timestamp_ntz"))
-    ).select("sales_order_id", _month_index(F.col("order_date"), first).alias("t"))
-    lines = t.lines().select("sales_order_id", "product_id", "order_qty").join(orders, "sales_order_id")
+    window = (F.col("order_date") >= first.cast("timestamp_ntz")) & (F.col("order_date") < target.cast("timestamp_ntz"))
+    orders = t.orders(window).select("sales_order_id", _month_index(F.col("order_date"), first).alias("t"))
+    lines = t.lines(window).select("sales_order_id", "product_id", "order_qty").join(orders, "sales_order_id")
     monthly = lines.groupBy("product_id", "t").agg(F.sum("order_qty").cast("double").alias("u"))
     per_product = monthly.groupBy("product_id").agg(
         F.sum("u").alias("sy"), F.sum(F.col("t") * F.col("u")).alias("sty"),
@@ -66,7 +64,8 @@ def demand_forecast(spark, source, months: int = 12, forecast_month: str | None
     lo, hi = (months + 1) // 2, months // 2 + 1
     forecast = (nth_smallest(lo) + nth_smallest(hi)) / 2
     names = t.products.select("product_id", F.col("name").alias("product_name"))
-    return per_product.join(names, "product_id", "left").select(
+    per_product = names.join(per_product, "product_id", "full").fillna(0, ["sy", "sty", "_k"])
+    return per_product.select(
         "product_id", "product_name", F.lit(forecast_month).alias("forecast_month"),
         F.col("sy").cast("bigint").alias("units_in_window"), F.round(mean, 2).alias("avg_monthly_units"),
         F.round(slope, 2).alias("trend_per_month"), F.round(forecast, 2).alias("forecast_units"))
@@ -82,7 +81,7 @@ m AS (SELECT l.product_id, o.t, CAST(sum(l.order_qty) AS DOUBLE) AS u
       FROM (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1) l JOIN o USING (sales_order_id)
       GROUP BY 1, 2),
 grid AS (SELECT p.product_id, g.t, coalesce(m.u, 0) AS u
-         FROM (SELECT DISTINCT product_id FROM m) p CROSS JOIN range(1, 13) g(t)
+         FROM (SELECT product_id FROM m UNION SELECT product_id FROM products) p CROSS JOIN range(1, 13) g(t)
          LEFT JOIN m ON m.product_id = p.product_id AND m.t = g.t),
 p AS (SELECT product_id, sum(u) AS sy, sum(t * u) AS sty, median(u) AS med FROM grid GROUP BY 1)
 SELECT p.product_id, pr.name AS product_name, strftime(f.target, '%Y-%m') AS forecast_month,
@@ -106,12 +105,12 @@ def demand_forecast_backtest(spark, source, months: int = 12) -> DataFrame:
         return spark.createDataFrame([], "product_id long, forecast_month string, forecast_units double, "
                                          "actual_units long, abs_error double")
     held_out = f"{last.year:04d}-{last.month:02d}"
-    forecast = demand_forecast(spark, t, months=months, forecast_month=held_out).select("product_id", "forecast_units")
+    forecast = demand_forecast(spark, t, months=months, forecast_month=held_out).where(
+        "units_in_window > 0").select("product_id", "forecast_units")
     start = F.to_date(F.lit(held_out + "-01"))
     in_month = (F.col("order_date") >= start.cast("timestamp_ntz")) & (
         F.col("order_date") < F.add_months(start, 1).cast("timestamp_ntz"))
-    orders = t.orders(in_month).select("sales_order_id")
-    actual = t.lines().join(orders, "sales_order_id").groupBy("product_id").agg(
+    actual = t.lines(in_month).groupBy("product_id").agg(
         F.sum("order_qty").cast("bigint").alias("actual_units"))
     both = forecast.join(actual, "product_id", "full")
     return both.select(

@@ -48,9 +48,7 @@ def _new_lines(accepted: DataFrame) -> DataFrame:
 
 def _lower_stock(inventory: DataFrame, used: DataFrame, column: str = "quantity") -> DataFrame:
     """Lower every row's ``column`` by the product's total in ``used`` (product_id, _used)."""
-    return inventory.join(used, "product_id", "left").select(
-        *[(F.col(column) - F.coalesce("_used", F.lit(0))).cast("int").alias(column) if c == column else F.col(c)
-          for c in inventory.columns])
+    return merge.update_from(inventory, used, ["product_id"], {column: F.col(column) - F.col("_used")})
 
 
 def decide_inserts(inserts: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
@@ -229,11 +227,9 @@ def update_order_lines(spark, source, output: str | None = None) -> DataFrame:
             F.max_by("quantity", F.when(F.col("quantity").isNotNull(), F.col("request_id"))).alias("_q"),
             F.max_by("unit_price", F.when(F.col("unit_price").isNotNull(), F.col("request_id"))).alias("_p"),
             F.max_by("discount", F.when(F.col("discount").isNotNull(), F.col("request_id"))).alias("_d"))
-        patched = lines.join(patches, keys, "left").select(*[
-            F.coalesce("_q", "order_qty").alias(c) if c == "order_qty"
-            else F.coalesce("_p", "unit_price").alias(c) if c == "unit_price"
-            else F.coalesce(F.col("_d").cast("decimal(19,4)"), F.col("unit_price_discount")).alias(c)
-            if c == "unit_price_discount" else F.col(c) for c in lines.columns])
+        patched = merge.update_from(lines, patches, keys, {
+            "order_qty": F.coalesce("_q", "order_qty"), "unit_price": F.coalesce("_p", "unit_price"),
+            "unit_price_discount": F.coalesce("_d", "unit_price_discount")})
         moved = staged.filter(found).groupBy("product_id").agg((-F.sum(F.col("_old") - F.col("_new"))).alias("_used"))
         return _commit_state(spark, output, {"order_lines": patched, "inventory": _lower_stock(t.inventory, moved),
                                       "outcomes": outcomes})
@@ -265,7 +261,7 @@ def delete_order_lines(spark, source, output: str | None = None) -> DataFrame:
     outcomes = dels.select("request_id", F.when(F.col("_had").isNotNull() & first, 0).otherwise(-1).alias("code"))
     if output:
         gone = dels.filter(F.col("_had").isNotNull()).select(*keys).distinct()
-        return _commit_state(spark, output, {"order_lines": t.order_lines.join(gone, keys, "left_anti"),
+        return _commit_state(spark, output, {"order_lines": merge.delete_keys(t.order_lines, gone, keys),
                                       "outcomes": outcomes})
     return outcomes
 

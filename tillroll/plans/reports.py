@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import folded, folded_rtrim, full_name, int_mean, parent_path
@@ -707,17 +707,18 @@ SELECT employee_id, first_name, last_name FROM staff WHERE contains(lower(first_
 
 # ---------------------------------------------------------------- views
 
-def customer_orders_view(spark, source) -> DataFrame:
+def customer_orders_view(spark, source, where: Column | None = None) -> DataFrame:
     """Order lines with company name, order date, product and undiscounted line price.
 
-    Orders meet buyers first (the smaller fact), then lines, then the product catalogue.
+    Orders meet buyers first (the smaller fact), then lines, then the product catalogue. With
+    ``where``, only orders whose headers meet that condition take part.
     """
     t = tables(spark, source)
     company = F.coalesce(F.col("store_name"), F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")))
     buyers = t.buyers.select("customer_id", company.alias("company_name"))
-    orders = t.orders().select(F.col("sales_order_id"), "order_date", "customer_id").join(buyers, "customer_id")
+    orders = t.orders(where).select(F.col("sales_order_id"), "order_date", "customer_id").join(buyers, "customer_id")
     products = t.products.select("product_id", F.col("name").alias("product_name"))
-    lines = t.lines().select("line_id", "sales_order_id", "product_id", "order_qty", "unit_price")
+    lines = t.lines(where).select("line_id", "sales_order_id", "product_id", "order_qty", "unit_price")
     joined = lines.join(orders, "sales_order_id").join(products, "product_id")
     return joined.select(
         "line_id", "company_name", F.col("sales_order_id").alias("order_id"), "order_date", "product_id",
@@ -741,8 +742,7 @@ def customer_orders_yesterday(spark, source, as_of: str | _dt.date | None = None
     (default today). Orders later that day are not included."""
     as_of = _dt.date.today() if as_of is None else as_of
     midnight = F.date_sub(F.lit(str(as_of)).cast("date"), 1).cast("timestamp_ntz")
-    t = tables(spark, source)
-    return customer_orders_view(spark, t.replaced("order_headers", t.order_headers.filter(F.col("order_date") == midnight)))
+    return customer_orders_view(spark, source, F.col("order_date") == midnight)
 
 
 def active_products_view(spark, source) -> DataFrame:

@@ -93,23 +93,23 @@ class Tables:
         wanted = headers if where is None else headers.filter(where)
         return wanted if self.distinct else wanted.dropDuplicates(["sales_order_id"])
 
-    def replaced(self, name: str, df: DataFrame) -> "Tables":
-        """The same tables with ``df`` in the place of one of them."""
-        other = Tables(self.spark, self._source, self.distinct)
-        other._cache = self._cache | {name: check_schema(df, name)}
-        return other
-
-    def lines(self) -> DataFrame:
-        """One row per line_id, hash-partitioned by sales_order_id.
+    def lines(self, where: Column | None = None) -> DataFrame:
+        """One row per line_id, hash-partitioned by sales_order_id; with ``where``, a condition on
+        order headers, only the lines of orders that meet it.
 
         Copies of a line share its order, so de-duplicating on (sales_order_id, line_id)
         inside partitions already clustered by order keeps one copy, and the result is
         ready for joins and aggregations by order without a second shuffle of the
-        largest table.
+        largest table. The ids of wanted orders filter the lines before that shuffle: Spark
+        broadcasts them, or where they are too many, a Bloom filter of them.
         """
+        lines = self.raw("order_lines")
+        if where is not None:
+            wanted = self.raw("order_headers").filter(where).select("sales_order_id")
+            lines = lines.join(wanted, "sales_order_id", "left_semi").select(lines.columns)
         if self.distinct:
-            return self.raw("order_lines")
-        return self.raw("order_lines").repartition("sales_order_id").dropDuplicates(["sales_order_id", "line_id"])
+            return lines
+        return lines.repartition("sales_order_id").dropDuplicates(["sales_order_id", "line_id"])
 
     def requests(self) -> DataFrame:
         """Order-line change requests, one per request_id, with the action trimmed and lower-cased."""

@@ -82,17 +82,38 @@ def read_committed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*parts)
 
 
-def commit_parquet_set(frames: dict[str, DataFrame], path: str) -> str:
+def write_bucketed(df: DataFrame, path: str, column: str, buckets: int) -> None:
+    """Write ``df`` so that rows with the same ``column`` lie in the same of ``buckets`` files.
+
+    Spark writes buckets for tables only, so a definition exists while it writes.
+    """
+    table = f"bucketed_{uuid.uuid4().hex}"
+    df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(table)
+    df.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def read_bucketed(spark: SparkSession, path: str, ddl: str, column: str, buckets: int) -> DataFrame:
+    """Read what ``write_bucketed`` wrote; joins and sums by ``column`` then need no shuffle."""
+    table = f"bucketed_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet CLUSTERED BY ({column}) SORTED BY ({column}) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(table)
+
+
+def commit_parquet_set(frames: dict[str, DataFrame], path: str, bucketed: dict[str, tuple[str, int]] | None = None) -> str:
     """Write several tables as one run ``<path>/run-<id>/<name>`` under a single commit record.
 
-    Either every table of the run is visible to readers or none is, which lets a job
+    ``bucketed`` names tables to write in buckets, with the column and the number of them. Either every table of the run is visible to readers or none is, which lets a job
     keep tables that must agree (lines, stock, outcomes, progress) in step.
     """
     run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = os.path.join(path, f"run-{run_id}")
     spark = None
     for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(os.path.join(target, name))
+        if name in (bucketed or {}):
+            write_bucketed(df, os.path.join(target, name), *bucketed[name])
+        else:
+            df.write.mode("errorifexists").parquet(os.path.join(target, name))
         spark = df.sparkSession
     record = spark.createDataFrame([(run_id, target, "append")], "run_id string, snapshot string, mode string")
     record.coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
