@@ -46,9 +46,9 @@ def _new_lines(accepted: DataFrame) -> DataFrame:
         F.col("requested_at").alias("modified_at"))
 
 
-def _lower_stock(inventory: DataFrame, used: DataFrame, column: str = "quantity") -> DataFrame:
-    """Lower every row's ``column`` by the product's total in ``used`` (product_id, _used)."""
-    return merge.update_from(inventory, used, ["product_id"], {column: F.col(column) - F.col("_used")})
+def lower_stock(inventory: DataFrame, used: DataFrame, column: str = "quantity") -> DataFrame:
+    """Lower every row's ``column`` by the product's total in ``used`` (product_id, units)."""
+    return merge.update_from(inventory, used, ["product_id"], {column: F.col(column) - F.col("units")})
 
 
 def decide_inserts(inserts: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def insert_outcomes(decided: DataFrame) -> DataFrame:
 
 def stock_after_inserts(decided: DataFrame, inventory: DataFrame) -> DataFrame:
     """Inventory with every row of a product lowered by its accepted quantity."""
-    used = decided.filter("accepted").groupBy("product_id").agg(F.sum("quantity").alias("_used"))
-    return _lower_stock(inventory, used)
+    used = decided.filter("accepted").groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    return lower_stock(inventory, used)
 
 
 def insert_order_lines_inventory(spark, source) -> DataFrame:
@@ -171,10 +171,10 @@ def stock_checked_insert(spark, source, output: str | None = None) -> DataFrame:
         accepted = joined.filter("accepted").select(
             "request_id", "sales_order_id", "product_id", "quantity", "requested_at",
             F.coalesce("unit_price", "list_price").alias("price"), F.coalesce("discount", F.lit(0)).alias("disc"))
-        used = accepted.groupBy("product_id").agg(F.sum("quantity").alias("_used"))
+        used = accepted.groupBy("product_id").agg(F.sum("quantity").alias("units"))
         return _commit_state(spark, output, {
             "order_lines": t.order_lines.unionByName(_new_lines(accepted)),
-            "products": _lower_stock(t.products, used, "units_in_stock"),
+            "products": lower_stock(t.products, used, "units_in_stock"),
             "outcomes": outcomes,
         })
     return outcomes
@@ -230,8 +230,8 @@ def update_order_lines(spark, source, output: str | None = None) -> DataFrame:
         patched = merge.update_from(lines, patches, keys, {
             "order_qty": F.coalesce("_q", "order_qty"), "unit_price": F.coalesce("_p", "unit_price"),
             "unit_price_discount": F.coalesce("_d", "unit_price_discount")})
-        moved = staged.filter(found).groupBy("product_id").agg((-F.sum(F.col("_old") - F.col("_new"))).alias("_used"))
-        return _commit_state(spark, output, {"order_lines": patched, "inventory": _lower_stock(t.inventory, moved),
+        moved = staged.filter(found).groupBy("product_id").agg((-F.sum(F.col("_old") - F.col("_new"))).alias("units"))
+        return _commit_state(spark, output, {"order_lines": patched, "inventory": lower_stock(t.inventory, moved),
                                       "outcomes": outcomes})
     return outcomes
 

@@ -14,11 +14,14 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import scratch_path
 
+RECORD = "run_id string, snapshot string, mode string, batch long"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a scratch table under the shared checkpoint folder and read it back.
@@ -45,29 +48,38 @@ def commit_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    spark = df.sparkSession
-    record = spark.createDataFrame([(run_id, target, mode)], "run_id string, snapshot string, mode string")
-    record.coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
+    _record(df.sparkSession, path, run_id, target, mode, None)
     return target
 
 
 def committed_parts(spark: SparkSession, path: str) -> list[str]:
     """Folders making up the committed table: the latest overwrite and later appends."""
-    commits_dir = os.path.join(path, "_commits")
+    commits = _commits(spark, path)
+    if commits is None:
+        return []
+    since = commits.agg(F.max(F.when(F.col("mode") == "overwrite", F.col("run_id")))).first()[0] or ""
+    return [row["snapshot"] for row in commits.where(F.col("run_id") >= since).orderBy("run_id").select("snapshot").collect()]
+
+
+def committed_batch(spark: SparkSession, path: str) -> int:
+    """Number of the last micro-batch committed at ``path``, -1 if there is none."""
+    commits = _commits(spark, path)
+    newest = None if commits is None else commits.agg(F.max("batch")).first()[0]
+    return -1 if newest is None else newest
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit log; None for a table never committed, which has no such folder."""
     try:
-        commits = spark.read.schema("run_id string, snapshot string, mode string").json(commits_dir)
-        rows = commits.orderBy("run_id").select("snapshot", "mode").collect()
-    except Exception as exc:  # a table never committed has no commit folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+        return spark.read.schema(RECORD).json(os.path.join(path, "_commits"))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
-    parts: list[str] = []
-    for row in rows:
-        if row["mode"] == "overwrite":
-            parts = [row["snapshot"]]
-        else:
-            parts.append(row["snapshot"])
-    return parts
+
+
+def _record(spark: SparkSession, path: str, *values) -> None:
+    spark.createDataFrame([values], RECORD).coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -100,10 +112,12 @@ def read_bucketed(spark: SparkSession, path: str, ddl: str, column: str, buckets
     return spark.table(table)
 
 
-def commit_parquet_set(frames: dict[str, DataFrame], path: str, bucketed: dict[str, tuple[str, int]] | None = None) -> str:
+def commit_parquet_set(frames: dict[str, DataFrame], path: str, bucketed: dict[str, tuple[str, int]] | None = None,
+                       mode: str = "append", batch: int | None = None) -> str:
     """Write several tables as one run ``<path>/run-<id>/<name>`` under a single commit record.
 
-    ``bucketed`` names tables to write in buckets, with the column and the number of them. Either every table of the run is visible to readers or none is, which lets a job
+    ``bucketed`` names tables to write in buckets, with the column and the number of them. ``batch``
+    is the micro-batch that the run holds; ``mode="overwrite"`` lets the run replace all before it. Either every table of the run is visible to readers or none is, which lets a job
     keep tables that must agree (lines, stock, outcomes, progress) in step.
     """
     run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -115,6 +129,5 @@ def commit_parquet_set(frames: dict[str, DataFrame], path: str, bucketed: dict[s
         else:
             df.write.mode("errorifexists").parquet(os.path.join(target, name))
         spark = df.sparkSession
-    record = spark.createDataFrame([(run_id, target, "append")], "run_id string, snapshot string, mode string")
-    record.coalesce(1).write.mode("append").json(os.path.join(path, "_commits"))
+    _record(spark, path, run_id, target, mode, batch)
     return target

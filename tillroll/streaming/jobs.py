@@ -7,17 +7,17 @@ file. Each job runs until the data available at start has been processed
 files that arrived since. The streaming checkpoint and the committed output tables live
 under the shared checkpoint folder unless the caller names other folders.
 
-* ``daily_revenue``: de-duplicates lines by id within a watermark on their arrival
-  (processing) time, joins the static order headers and keeps one running total per
-  order day as state.
-* ``stock_admission`` and ``allotment_history``: decisions depend on request order,
-  and requests may arrive out of order or twice, so each micro-batch first records the
-  new requests (by id, tagged with the batch id) in an ``arrived`` table, then
-  re-decides only the products or students the batch touched and appends their new
-  outcome, stock or history rows as a version tagged with the batch id. Readers take
-  each group's newest version, so a batch writes only what it touched. A retried
-  micro-batch finds its own recorded requests and versions and neither loses nor
-  repeats a request. ``compact_versions`` folds the versions into one snapshot.
+Every row counts once, however often and however late it is delivered again: Spark's state
+store keeps the ids it has seen, on disk. A micro-batch then commits all that it changes as one run
+under one record, so its tables always agree. A batch that is repeated after a stop
+finds its record and changes nothing.
+
+* ``daily_revenue`` adds up lines per order day. A line that comes before its order waits
+  until the order is there.
+* ``stock_admission`` and ``allotment_history`` decide requests in order of their ids. New requests of
+  a product or student go on from what is stored for it. Only if one should have come before
+  requests already decided are all of that product's or student's decided again.
+  Readers take the newest version of each row; every ``COMPACT_AFTER`` runs they are merged.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from tillroll.functions import folded, line_total
 from tillroll.operators import history
 from tillroll.plans._common import tables
-from tillroll.plans.maintenance import decide_inserts, insert_outcomes, stock_after_inserts
+from tillroll.plans.maintenance import decide_inserts, insert_outcomes, lower_stock
 from tillroll.session import scratch_path
-from tillroll.sources import commit_parquet, is_committed, read_committed, schema_of
+from tillroll.sources import commit_parquet_set, committed_batch, committed_parts, schema_of, stored
 
 
 FILES_PER_TRIGGER = 1000
@@ -61,100 +61,91 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+COMPACT_AFTER = 20
+
+
+def _run(stream: DataFrame, key: str, apply, output: str, checkpoint: str | None) -> None:
+    """Pass each micro-batch of rows with a new ``key`` to ``apply`` until all available data is done."""
+    spark = stream.sparkSession
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > committed_batch(spark, output):
+            apply(stored(batch, "batch"), batch_id)
+
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        query = (stream.dropDuplicates([key]).writeStream.foreachBatch(once).trigger(availableNow=True)
+                 .option("checkpointLocation", checkpoint or os.path.join(output, "_checkpoint")).start())
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _written(spark: SparkSession, output: str, name: str, ddl: str) -> DataFrame:
+    """All rows of a table in the committed runs at ``output``."""
+    parts = [os.path.join(part, name) for part in committed_parts(spark, output)]
+    return spark.read.schema(ddl).parquet(*parts) if parts else spark.createDataFrame([], ddl)
+
+
+def _newest(rows: DataFrame, group: str) -> DataFrame:
+    """The rows of each ``group`` from the last batch that wrote it."""
+    last = rows.groupBy(group).agg(F.max("batch").alias("last"))
+    return rows.join(last, group).where("batch = last").select(rows.columns)
 
 
 def daily_revenue(spark, source, stream_folder: str | None = None, output: str | None = None,
-                  checkpoint: str | None = None, late_limit: str = "400 days",
-                  files_per_trigger: int | None = None) -> DataFrame:
+                  checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Revenue and distinct lines per order day from order lines arriving as a stream.
 
-    Lines are de-duplicated by id against a watermark on their arrival (processing)
-    time, not their business dates: a line is never dropped for being late, however old
-    its order, and a copy delivered within ``late_limit`` of the first delivery counts
-    once. The de-duplication state therefore holds only the ids delivered within
-    ``late_limit``; the per-day totals are one row of state per order day. Returns the
-    committed per-day table.
+    Lines may arrive long after their order, before it, or more than once. ``output`` holds the
+    totals per day and the lines that still wait for their order; each call looks for their orders again.
     """
     t = tables(spark, source)
-    folder = stream_folder or source
     output = output or scratch_path(spark, "daily-revenue")
-    checkpoint = checkpoint or os.path.join(output, "_checkpoint")
     days = t.orders().select("sales_order_id", F.to_date("order_date").alias("order_day"))
-    lines = (
-        table_stream(spark, folder, "order_lines", files_per_trigger)
-        .withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", late_limit)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
-    per_day = lines.join(days, "sales_order_id").groupBy("order_day").agg(
-        F.sum(line_total()).cast("decimal(38,4)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_parquet(batch, output)
+    def added(lines: DataFrame) -> dict[str, DataFrame]:
+        dated = lines.join(days, "sales_order_id", "left")
+        return {"days": dated.where("order_day IS NOT NULL").groupBy("order_day").agg(
+                    F.sum("amount").cast("decimal(38,4)").alias("revenue"), F.count(F.lit(1)).alias("lines")),
+                "waiting": dated.where("order_day IS NULL").select("sales_order_id", "amount")}
 
-    _run(per_day.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return read_committed(spark, output)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        commit_parquet_set(added(batch), output, batch=batch_id)
 
+    lines = table_stream(spark, stream_folder or source, "order_lines", files_per_trigger)
+    _run(lines.select("line_id", "sales_order_id", line_total().cast("decimal(38,4)").alias("amount")), "line_id", add, output, checkpoint)
+    found = added(_written(spark, output, "waiting", WAITING))
+    totals = _written(spark, output, "days", REVENUE).unionByName(found["days"]).groupBy("order_day").agg(
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("lines").alias("lines"))
+    commit_parquet_set({"days": totals, "waiting": found["waiting"]}, output, mode="overwrite")
+    return _written(spark, output, "days", REVENUE)
 
-def _upsert_arrived(batch: DataFrame, arrived_path: str, key: str, batch_id: int) -> DataFrame:
-    """Record the batch's rows whose key is new, tagged with the batch id; return them.
 
-    If an earlier attempt at this batch already recorded its rows, those rows are
-    returned again, so a retried batch re-decides exactly what the failed one touched.
-    """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    if is_committed(spark, arrived_path):
-        seen = read_committed(spark, arrived_path)
-        mine = seen.filter(F.col("_batch") == batch_id)
-        if not mine.isEmpty():
-            return mine
-        fresh = fresh.join(seen.select(key), key, "left_anti")
-    fresh = fresh.withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    commit_parquet(fresh, arrived_path, mode="append")
-    return fresh
-
-
-def _append_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append ``df`` as this batch's version of the groups it holds (once per batch)."""
-    spark = df.sparkSession
-    if is_committed(spark, path) and not read_committed(spark, path).filter(F.col("_batch") == batch_id).isEmpty():
-        return
-    commit_parquet(df.withColumn("_batch", F.lit(batch_id).cast("long")), path, mode="append")
-
-
-def latest_versions(initial: DataFrame, path: str, group: str) -> DataFrame:
-    """Rows of each ``group`` from its newest version; groups never re-written keep
-    their ``initial`` rows. Each batch appends only the groups it touched, so writes
-    follow the batch, and reading picks the newest version per group."""
-    spark = initial.sparkSession
-    rows = initial.withColumn("_batch", F.lit(-1).cast("long"))
-    if is_committed(spark, path):
-        rows = rows.unionByName(read_committed(spark, path).select(*rows.columns))
-    newest = rows.groupBy(group).agg(F.max("_batch").alias("_newest"))
-    return rows.join(newest, group).filter(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
-
-
-def compact_versions(initial: DataFrame, path: str, group: str) -> DataFrame:
-    """Fold the versions at ``path`` into one snapshot holding each group's newest rows.
-
-    The compacted rows are written as a replacing snapshot tagged with the newest batch
-    id seen, so later batches still supersede them and readers get the same state from
-    far fewer files. Returns the compacted state.
-    """
-    spark = initial.sparkSession
-    if not is_committed(spark, path):
-        return initial
-    newest_batch = read_committed(spark, path).agg(F.max("_batch")).first()[0]
-    current = latest_versions(initial, path, group).checkpoint(eager=True)
-    commit_parquet(current.withColumn("_batch", F.lit(newest_batch).cast("long")), path)
-    return latest_versions(initial, path, group)
+REVENUE = "order_day date, revenue decimal(38,4), lines long"
+WAITING = "sales_order_id long, amount decimal(38,4)"
+OUTCOMES = "request_id long, status string, remaining_stock int, below_reorder boolean"
 
 
-OUTCOMES = "request_id long, status string, remaining_stock int, below_reorder boolean"
+def _late(new: DataFrame, last: DataFrame, group: str) -> DataFrame:
+    """Groups with a new request that belongs before the last one decided for them."""
+    first = new.groupBy(group).agg(F.min("request_id").alias("first"))
+    return first.join(last, group).where("first < last_request").select(group)
+
+
+def _compact(spark: SparkSession, output: str, versions: dict[str, tuple[str, str | None]]) -> None:
+    """Merge the runs at ``output`` into one that holds the newest rows of each table, once there are many."""
+    if len(committed_parts(spark, output)) > COMPACT_AFTER:
+        rows = {name: (_written(spark, output, name, ddl), group) for name, (ddl, group) in versions.items()}
+        commit_parquet_set({name: df if group is None else _newest(df, group) for name, (df, group) in rows.items()},
+                           output, mode="overwrite", batch=committed_batch(spark, output))
 
 
 def stock_admission(spark, source, stream_folder: str | None = None, output: str | None = None,
@@ -162,62 +153,83 @@ def stock_admission(spark, source, stream_folder: str | None = None, output: str
     """Admit insert requests arriving as a stream against stock, in request_id order.
 
     After the whole request table has arrived, the outcomes equal those of the batch
-    insert job. ``output`` holds ``arrived`` (requests seen), and versions of
-    ``outcomes`` and ``inventory`` per touched product; ``latest_versions`` reads the
-    current state.
+    insert job. ``output`` holds the requests, their outcomes and what each product's accepted
+    requests use, from which ``admitted_stock`` gives the inventory.
     """
     t = tables(spark, source)
-    folder = stream_folder or source
     output = output or scratch_path(spark, "stock-admission")
-    checkpoint = checkpoint or os.path.join(output, "_checkpoint")
-    arrived_path, outcomes_path, stock_path = (os.path.join(output, n) for n in ("arrived", "outcomes", "inventory"))
     inventory, products = t.inventory, t.products
+    wanted = "request_id long, sales_order_id long, product_id long, quantity int"
+    versions = {"arrived": (wanted, None), "outcomes": (f"{OUTCOMES}, batch int", "request_id"), "used": (USED, "product_id")}
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        touched = _upsert_arrived(batch, arrived_path, "request_id", batch_id).select("product_id").distinct()
-        # Requests without a product are decided, too: they are rejected.
-        arrived = read_committed(spark, arrived_path).alias("r").join(
-            touched.alias("t"), F.expr("r.product_id <=> t.product_id"), "left_semi").drop("_batch")
-        decided = decide_inserts(arrived, inventory, products).checkpoint(eager=True)
-        _append_version(insert_outcomes(decided), outcomes_path, batch_id)
-        lowered = stock_after_inserts(decided, inventory.join(touched, "product_id", "left_semi"))
-        _append_version(lowered, stock_path, batch_id)
-
-    requests = table_stream(spark, folder, "line_requests", files_per_trigger).filter(folded("action") == "insert")
-    _run(requests.writeStream.foreachBatch(decide), checkpoint)
-    return latest_versions(spark.createDataFrame([], OUTCOMES), outcomes_path, "request_id")
+        used = _newest(_written(spark, output, "used", USED), "product_id")
+        late = stored(_late(batch, used, "product_id"), "late")
+        requests = batch
+        if not late.isEmpty():
+            earlier = _written(spark, output, "arrived", wanted).join(late, "product_id", "left_semi")
+            requests = batch.unionByName(earlier.select(batch.columns))
+        going_on = used.join(late, "product_id", "left_anti").join(batch, "product_id", "left_semi")
+        decided = stored(decide_inserts(requests, lower_stock(inventory, going_on.select("product_id", "units")), products), "decided")
+        taken = decided.where("product_id IS NOT NULL").groupBy("product_id").agg(
+            F.coalesce(F.sum(F.when(F.col("accepted"), F.col("quantity"))), F.lit(0)).alias("taken"), F.max("request_id").alias("newest"))
+        now = taken.join(going_on, "product_id", "left").select(
+            "product_id", (F.col("taken") + F.coalesce("units", F.lit(0))).alias("units"), F.col("newest").alias("last_request"))
+        commit_parquet_set({"arrived": batch, "outcomes": insert_outcomes(decided).withColumn("batch", F.lit(batch_id)),
+                            "used": now.withColumn("batch", F.lit(batch_id))}, output, batch=batch_id)
+
+    requests = table_stream(spark, stream_folder or source, "line_requests", files_per_trigger).filter(folded("action") == "insert")
+    _run(requests.select("request_id", "sales_order_id", "product_id", "quantity"), "request_id", decide, output, checkpoint)
+    _compact(spark, output, versions)
+    return _newest(_written(spark, output, "outcomes", versions["outcomes"][0]), "request_id").drop("batch")
+
+
+USED = "product_id long, units long, last_request long, batch int"
 
 
 def admitted_stock(spark, source, output: str) -> DataFrame:
-    """Current inventory written by ``stock_admission`` at ``output``."""
-    return latest_versions(tables(spark, source).inventory, os.path.join(output, "inventory"), "product_id")
+    """Current inventory after the requests that ``stock_admission`` accepted at ``output``."""
+    used = _newest(_written(spark, output, "used", USED), "product_id")
+    return lower_stock(tables(spark, source).inventory, used.select("product_id", "units"))
 
 
 def allotment_history(spark, source, stream_folder: str | None = None, output: str | None = None,
                       checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the allotment history current as change requests arrive as a stream.
 
-    After the whole request table has arrived, the history equals the batch result.
-    Each micro-batch recomputes only the students it touched, from their starting
-    history and all their requests seen so far, and appends that as their new version.
+    After the whole request table has arrived, the history equals the batch result. ``output``
+    holds the requests and the newest history of every student who made one.
     """
     t = tables(spark, source)
-    folder = stream_folder or source
     output = output or scratch_path(spark, "allotment-history")
-    checkpoint = checkpoint or os.path.join(output, "_checkpoint")
-    arrived_path, history_path = os.path.join(output, "arrived"), os.path.join(output, "history")
     start = t.allotments
+    wanted, history_ddl = "request_id long, student_id long, subject_id string", "student_id long, subject_id string, is_valid boolean, batch int"
+    versions = {"arrived": (wanted, None), "history": (history_ddl, "student_id"), "last": (LAST, "student_id")}
+
+    def current() -> DataFrame:
+        changed = _newest(_written(spark, output, "history", history_ddl), "student_id").drop("batch")
+        return start.join(changed.select("student_id").distinct(), "student_id", "left_anti").unionByName(changed)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _upsert_arrived(batch, arrived_path, "request_id", batch_id).select("student_id").distinct()
-        arrived = read_committed(spark, arrived_path).join(touched, "student_id", "left_semi").drop("_batch")
-        base = start.join(touched, "student_id", "left_semi")
-        redone = history.apply_change_requests(base, arrived, "student_id", "subject_id", "is_valid", "request_id")
-        _append_version(redone.checkpoint(eager=True), history_path, batch_id)
-
-    requests = table_stream(spark, folder, "allotment_requests", files_per_trigger)
-    _run(requests.writeStream.foreachBatch(apply), checkpoint)
-    return latest_versions(start, history_path, "student_id")
+        last = _newest(_written(spark, output, "last", LAST), "student_id")
+        late = stored(_late(batch, last, "student_id"), "late")
+        base, requests = current().join(batch, "student_id", "left_semi"), batch
+        if not late.isEmpty():
+            earlier = _written(spark, output, "arrived", wanted).join(late, "student_id", "left_semi")
+            requests = batch.unionByName(earlier.select(batch.columns))
+            base = base.join(late, "student_id", "left_anti").unionByName(start.join(late, "student_id", "left_semi"))
+        redone = history.apply_change_requests(base, requests, "student_id", "subject_id", "is_valid", "request_id")
+        newest = requests.groupBy("student_id").agg(F.max("request_id").alias("last_request"))
+        commit_parquet_set({"arrived": batch, "history": redone.withColumn("batch", F.lit(batch_id)),
+                            "last": newest.withColumn("batch", F.lit(batch_id))}, output, batch=batch_id)
+
+    requests = table_stream(spark, stream_folder or source, "allotment_requests", files_per_trigger)
+    _run(requests.select("request_id", "student_id", "subject_id"), "request_id", apply, output, checkpoint)
+    _compact(spark, output, versions)
+    return current()
+
+
+LAST = "student_id long, last_request long, batch int"
 
 
 def stream_daily_revenue(spark, source) -> DataFrame:
