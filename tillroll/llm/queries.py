@@ -82,12 +82,11 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = table(spark, folder, "documents", "doc_id", "text")
-    coded = (docs.select("doc_id", sentencepiece_codec.encode(F.col("text"), model_file).alias("ids"))
-             .withColumn("decoded", sentencepiece_codec.decode(F.col("ids"), model_file)))
+    coded = docs.select("doc_id", sentencepiece_codec.encode_and_decode(F.col("text"), model_file).alias("coded"))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

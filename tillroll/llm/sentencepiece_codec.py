@@ -217,6 +217,16 @@ def _parts(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str | None]]:
         yield part
 
 
+def _coded(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    done = [encoder.encode(part) for part in _parts(texts)]
+    offsets = np.concatenate([[0], *[counts for _, counts in done]]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *[ids for ids, _ in done]]))
+
+
+def _decoded(decoder: Decoder, rows: pa.Array) -> pa.Array:
+    return pa.array([decoder.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.string())
+
+
 def encode(text: Column, model_file: str) -> Column:
     """Token ids (array<int>) of a text, as the model's own library gives them, with an end id.
 
@@ -228,9 +238,7 @@ def encode(text: Column, model_file: str) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model_file)
         for texts in batches:
-            done = [encoder.encode(part) for part in _parts(texts)]
-            offsets = np.concatenate([[0], *[counts for _, counts in done]]).cumsum().astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *[ids for ids, _ in done]]))
+            yield _coded(encoder, texts)
 
     return ids_of(text)
 
@@ -242,6 +250,22 @@ def decode(ids: Column, model_file: str) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(model_file)
         for rows in batches:
-            yield pa.array([decoder.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.string())
+            yield _decoded(decoder, rows)
 
     return text_of(ids)
+
+
+def encode_and_decode(text: Column, model_file: str) -> Column:
+    """Struct column (ids, text): the token ids of a text and the text that they decode to.
+
+    The same as ``encode`` and then ``decode``, but each text passes through one Python process, not two.
+    """
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(model_file), _decoder(model_file)
+        for texts in batches:
+            ids = _coded(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(decoder, ids)], ["ids", "text"])
+
+    return both(text)
