@@ -22,6 +22,8 @@ from tillroll.llm.storage import stored
 from tillroll.llm.suffix_array import spread, suffix_arrays
 
 STARTS, PIECES, CROWD = 32, 50_000, 2_000
+# Pieces that are sorted at once take some hundred bytes of memory for each of theirs.
+SORTED_BYTES = 1 << 20
 COLUMNS = ["key", "digest", "start", "size", "core", "piece"]
 RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -132,8 +134,15 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             batch = batch if rest is None else pd.concat([rest, batch])
             open_ = batch["core"] == batch["core"].iloc[-1] if len(batch) else []
             rest = batch[open_]
-            if len(rest) < len(batch):
-                yield repeated_starts([b for _, b in batch[~open_].groupby("core")], window)
+            blocks, size = [], 0
+            for _, block in batch[~open_].groupby("core"):
+                blocks.append(block)
+                size += int(block["data"].str.len().sum())
+                if size >= SORTED_BYTES:
+                    yield repeated_starts(blocks, window)
+                    blocks, size = [], 0
+            if blocks:
+                yield repeated_starts(blocks, window)
         if rest is not None and len(rest):
             yield repeated_starts([rest], window)
 
