@@ -117,8 +117,8 @@ def _seat(state: DataFrame, asked: DataFrame, holding: DataFrame, seats: DataFra
               .groupBy("subject_id", "bucket").agg(F.sum("n").alias("n"), F.max("cutoff").alias("before"))
               .join(seats, "subject_id").withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(subject)}))
     free = F.col("seats") - (F.col("upto") - F.col("n"))
-    kept = counts.where(free > 0).select(
-        "subject_id", "bucket", F.least("n", free).alias("n"), "before", ((F.col("total") > F.col("seats")) & (F.col("upto") >= F.col("seats"))).alias("is_new"))
+    is_last = (F.col("total") > F.col("seats")) & (F.col("upto") >= F.col("seats"))
+    kept = counts.where(free > 0).select("subject_id", "bucket", F.least("n", free).alias("n"), "before", is_last.alias("is_new"))
     place = F.row_number().over(Window.partitionBy("subject_id").orderBy("prio"))
     last = holding.join(kept.where("is_new").select("subject_id", "bucket", "n"), ["subject_id", "bucket"]).withColumn(
         "place", place).where("place = n").select("subject_id", "bucket", F.col("prio").alias("found"))

@@ -116,8 +116,9 @@ def commit_parquet_set(frames: dict[str, DataFrame], path: str, bucketed: dict[s
                        mode: str = "append", batch: int | None = None) -> str:
     """Write several tables as one run ``<path>/run-<id>/<name>`` under a single commit record.
 
-    ``bucketed`` names tables to write in buckets, with the column and the number of them. ``batch``
-    is the micro-batch that the run holds; ``mode="overwrite"`` lets the run replace all before it. Either every table of the run is visible to readers or none is, which lets a job
+    ``bucketed`` names tables to write in buckets, with the column and the number of them.
+    ``batch`` is the micro-batch that the run holds; ``mode="overwrite"`` lets the run replace all
+    before it. Either every table of the run is visible to readers or none is, which lets a job
     keep tables that must agree (lines, stock, outcomes, progress) in step.
     """
     run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
