@@ -1,16 +1,17 @@
 """Find near-duplicate vectors with a robust-pruned graph over cluster shards.
 
 Vectors are dealt to the shards of their nearest centroids, so shards overlap. Each shard
-builds a flat graph whose edges are pruned to point in different directions. The adjacency
-lists of a vector are united over its shards. A greedy search from the shard's medoid finds
-the neighbourhood of every vector, then widens from each neighbour within range until the
-range is exhausted. Recall is audited against brute force, and shards overlap more if it
-falls short. What large dense groups still lack is found by comparing neighbouring blocks in
-full, ever more of them until the audit is met.
+builds a flat graph whose edges are pruned to point in different directions, and searches it
+for every vector: greedily from the medoid, then wider from each neighbour within range. What
+the shards find is united, so that a region, all vectors that reach each other, may span many
+shards. The recall of the regions is audited against brute force. If it falls short, other
+centroids are drawn, and their finds add to the earlier ones. At last the vectors of every
+region are compared in double precision, which verifies and counts the links.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,38 +23,41 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
 
 LAST_ID = 2**63 - 1
-OVERLAPS = (4, 8, 16)
-DEGREE, BEAM = 24, 32
+OVERLAP = 4
+DEGREE, BEAM = 12, 8
+# Cosines this close to the threshold may round to either side of it, so an audit leaves them out.
+ROUNDING = 1e-12
 
 
 def unit_rows(vectors: pd.Series, size: int) -> np.ndarray:
     """Vectors as rows of length one in double precision; shorter ones are padded with zeros."""
-    rows = np.zeros((len(vectors), size))
-    for i, v in enumerate(vectors):
-        rows[i, :len(v)] = v
+    if len(vectors) and all(len(v) == size for v in vectors):
+        rows = np.stack(vectors.to_numpy()).astype(float)
+    else:
+        rows = np.zeros((len(vectors), size))
+        for i, v in enumerate(vectors):
+            rows[i, :len(v)] = v
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE, slack: float = 1.2) -> np.ndarray:
+def pruned_neighbours(scores: np.ndarray, degree: int = DEGREE, slack: float = 1.2) -> np.ndarray:
     """Graph of one shard: up to ``degree`` neighbours of each row, -1 where there are fewer.
 
-    Of the nearest candidates the closest stays, and those that are closer to it than to the
-    row, by the factor ``slack``, go; then the next closest stays, and so on.
+    ``scores`` holds the cosines of the shard's rows. Of the nearest candidates the closest
+    stays, and those that are closer to it than to the row, by the factor ``slack``, go; then
+    the next closest stays, and so on.
     """
-    n = len(vectors)
-    width = min(n - 1, 3 * degree)
+    n = len(scores)
+    width = min(n - 1, 2 * degree)
     if width < 1:
         return np.full((n, 1), -1)
-    near = np.empty((n, width), np.int64)
-    for at in range(0, n, 1024):
-        scores = vectors[at:at + 1024] @ vectors.T
-        scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        top = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-        order = np.argsort(-np.take_along_axis(scores, top, 1), axis=1, kind="stable")
-        near[at:at + 1024] = np.take_along_axis(top, order, 1)
     rows = np.arange(n)
-    own = 2 - 2 * np.einsum("nwd,nd->nw", vectors[near], vectors)
+    others = scores.copy()
+    others[rows, rows] = -np.inf
+    near = np.argpartition(others, n - width, axis=1)[:, n - width:]
+    near = np.take_along_axis(near, np.argsort(-np.take_along_axis(others, near, 1), axis=1, kind="stable"), 1)
+    own = 2 - 2 * np.take_along_axis(scores, near, 1)
     alive, kept = np.ones((n, width), bool), np.full((n, degree), -1)
     for k in range(min(degree, width)):
         first = alive.argmax(axis=1)
@@ -62,22 +66,19 @@ def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE, slack: float =
             break
         chosen = near[rows, first]
         kept[some, k] = chosen[some]
-        between = 2 - 2 * np.einsum("nwd,nd->nw", vectors[near], vectors[chosen])
-        alive &= slack * between > own
+        alive &= slack * (2 - 2 * scores[near, chosen[:, None]]) > own
         alive[rows, first] = False
     return kept
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int = BEAM) -> np.ndarray:
+def range_search(scores: np.ndarray, graph: np.ndarray, least: float, beam: int = BEAM) -> np.ndarray:
     """Matrix of the rows whose cosine is at least ``least``, as found by walking the graph."""
-    n = len(vectors)
+    n = len(scores)
     found, seen, rows = np.zeros((n, n), bool), np.zeros((n, n), bool), np.arange(n)
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    beam_at = np.full((n, beam), -1)
-    beam_score, opened = np.full((n, beam), -np.inf), np.ones((n, beam), bool)
-    beam_at[:, 0], beam_score[:, 0], opened[:, 0] = medoid, vectors @ vectors[medoid], False
-    seen[:, medoid] = True
-    found[beam_score[:, 0] >= least, medoid] = True
+    medoid = int(scores.sum(axis=0).argmax())
+    beam_at, beam_score, opened = np.full((n, beam), medoid), np.full((n, beam), -np.inf), np.ones((n, beam), bool)
+    beam_score[:, 0], opened[:, 0], seen[:, medoid] = scores[medoid], False, True
+    found[:, medoid] = scores[medoid] >= least
     while not opened.all():
         best = np.where(opened, -np.inf, beam_score).argmax(axis=1)
         active = rows[~opened[rows, best]]
@@ -85,33 +86,27 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int
         opened[active, best] = True
         reached = graph[beam_at[active, best]]
         new = (reached >= 0) & ~seen[active[:, None], reached]
-        score = np.where(new, np.einsum("akd,ad->ak", vectors[reached], vectors[active]), -np.inf)
+        score = np.where(new, scores[active[:, None], reached], -np.inf)
         who, where = np.nonzero(new)
         seen[active[who], reached[who, where]] = True
         hit = score[who, where] >= least
         found[active[who[hit]], reached[who[hit], where[hit]]] = True
-        all_at = np.concatenate([beam_at[active], reached], axis=1)
         all_score = np.concatenate([beam_score[active], score], axis=1)
-        all_opened = np.concatenate([opened[active], ~new], axis=1)
         top = np.argpartition(-all_score, beam - 1, axis=1)[:, :beam]
-        beam_at[active], beam_score[active] = np.take_along_axis(all_at, top, 1), np.take_along_axis(all_score, top, 1)
-        opened[active] = np.take_along_axis(all_opened, top, 1)
+        beam_score[active] = np.take_along_axis(all_score, top, 1)
+        beam_at[active] = np.take_along_axis(np.concatenate([beam_at[active], reached], axis=1), top, 1)
+        opened[active] = np.take_along_axis(np.concatenate([opened[active], ~new], axis=1), top, 1)
     # Every vector is in its own range, so the search also widens from the vector itself.
     found[rows, rows] = True
     who, at = np.nonzero(found)
     while len(who):
-        next_who, next_at = [], []
-        for part in range(0, len(who), 20_000):
-            w, reached = who[part:part + 20_000], graph[at[part:part + 20_000]]
-            w, reached = np.repeat(w, reached.shape[1]), reached.ravel()
-            new = (reached >= 0) & ~found[w, reached]
-            w, reached = w[new], reached[new]
-            close = np.einsum("pd,pd->p", vectors[w], vectors[reached]) >= least
-            pairs = np.unique(w[close] * n + reached[close])
-            found[pairs // n, pairs % n] = True
-            next_who.append(pairs // n)
-            next_at.append(pairs % n)
-        who, at = np.concatenate(next_who), np.concatenate(next_at)
+        reached = graph[at]
+        who = np.repeat(who, reached.shape[1])
+        reached = reached.ravel()
+        new = (reached >= 0) & (scores[who, reached] >= least) & ~found[who, reached]
+        pairs = np.unique(who[new] * n + reached[new])
+        who, at = pairs // n, pairs % n
+        found[who, at] = True
     found |= found.T
     found[rows, rows] = False
     return found
@@ -119,9 +114,8 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, least: float, beam: int
 
 def _smallest_linked(links: np.ndarray) -> np.ndarray:
     """Smallest row reachable over the links of one shard, for every row."""
-    label = np.arange(len(links))
-    left = np.ones(len(links), bool)
-    for start in range(len(links)):
+    label, left = np.arange(len(links)), links.any(axis=1)
+    for start in np.flatnonzero(left):
         if left[start]:
             front = np.zeros(len(links), bool)
             front[start] = True
@@ -132,109 +126,108 @@ def _smallest_linked(links: np.ndarray) -> np.ndarray:
     return label
 
 
-def _search(classes: DataFrame, centroids: np.ndarray, size: int, least: float, overlap: int) -> DataFrame:
-    """Links of every class, and the links that tie its shard's components together."""
-    spark = classes.sparkSession
-    shared = spark.sparkContext.broadcast(centroids)
-    overlap = min(overlap, len(centroids))
+def _part(rows: np.ndarray, parts: int, seed: int) -> np.ndarray:
+    """Number below ``parts``, or little more, for each row; rows that point the same way often share it."""
+    rng, part = np.random.default_rng(seed), np.zeros(len(rows), np.int64)
+    while parts > 1:
+        axes = rng.normal(size=(rows.shape[1], min(64, -(-parts // 2))))
+        along = rows @ axes
+        part = part * 128 + np.concatenate([along, -along], axis=1).argmax(axis=1)
+        parts //= 128
+    return part
+
+
+def _ties(classes: DataFrame, size: int, least: float, shard_rows: int, centroids: np.ndarray, seed: int) -> DataFrame:
+    """Rows (a, b) that tie every class with a neighbour in range to one that it reaches in a shard."""
+    shared = classes.sparkSession.sparkContext.broadcast(centroids)
+    overlap = min(OVERLAP, len(centroids))
 
     @F.pandas_udf("array<int>")
     def nearest(vectors: pd.Series) -> pd.Series:
         scores = unit_rows(vectors, size) @ shared.value.T
-        return pd.Series(list(np.sort(np.argpartition(-scores, overlap - 1, axis=1)[:, :overlap], axis=1).astype(np.int32)))
-
-    dealt = stored(classes.withColumn("shards", nearest("vector")), "shards")
-    members = dealt.select("node", "copies", "vector", "shards", F.explode("shards").alias("shard"))
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        graph = pruned_neighbours(unit_rows(shard["vector"], size))
-        nodes = shard["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "near": [nodes[row[row >= 0]] for row in graph]})
-
-    lists = members.select("shard", "node", "vector").groupBy("shard").applyInPandas(build, "node long, near array<long>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        return pd.Series(list(np.argpartition(-scores, overlap - 1, axis=1)[:, :overlap].astype(np.int32)))
+
+    dealt = stored(classes.select("node", "vector", nearest("vector").alias("shards")), "shards")
+    members = dealt.select("node", "vector", F.explode("shards").alias("shard"))
+    # At most one row per centroid.
+    sizes = members.groupBy("shard").count().where(F.col("count") > 3 * shard_rows).collect()
+    crowded = {r["shard"]: -(-r["count"] // shard_rows) for r in sizes}
+
+    @F.pandas_udf("long")
+    def part(vectors: pd.Series, shards: pd.Series) -> pd.Series:
+        parts, shards = np.zeros(len(shards), np.int64), shards.to_numpy()
+        for shard in set(shards.tolist()) & set(crowded):
+            own = shards == shard
+            parts[own] = _part(unit_rows(vectors[own], size) - shared.value[shard], crowded[shard], seed * len(centroids) + shard)
+        return pd.Series(parts)
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node")
-        nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
-        near = [np.searchsorted(nodes, x[np.isin(x, nodes)]) for x in shard["near"]]
-        graph = np.full((len(nodes), max(1, *map(len, near))), -1)
-        for i, x in enumerate(near):
-            graph[i, :len(x)] = x
-        links = range_search(unit_rows(shard["vector"], size), graph, least)
-        # A pair that meets in several shards counts in the first of them only.
-        own, shards = int(shard["shard"].iloc[0]), np.stack(shard["shards"].to_numpy())
-        a, b = np.nonzero(links)
-        earlier = np.zeros(len(a), bool)
-        for i in range(shards.shape[1]):
-            mine = shards[a, i]
-            earlier |= (mine < own) & (shards[b] == mine[:, None]).any(axis=1)
-        counts = np.bincount(a[~earlier], copies[b[~earlier]], len(nodes)).astype(np.int64)
-        return pd.DataFrame({"node": nodes, "links": counts, "tied": nodes[_smallest_linked(links)]})
-
-    return stored(members.join(united, "node").groupBy("shard").applyInPandas(search, "node long, links long, tied long"), "found")
-
-
-def _compared(classes: DataFrame, centroids: np.ndarray, size: int, least: float, reach: int) -> DataFrame:
-    """Links of every class with its own block and the ``reach`` nearest ones, compared in full.
-
-    Every class is in the block of its nearest centroid only. With a reach of all blocks, all
-    pairs are compared. Rows are like those of ``_search``.
-    """
-    spark = classes.sparkSession
-    shared = spark.sparkContext.broadcast(centroids)
-
-    @F.pandas_udf("int")
-    def home(vectors: pd.Series) -> pd.Series:
-        return pd.Series((unit_rows(vectors, size) @ shared.value.T).argmax(axis=1).astype(np.int32))
-
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for own in batch["id"]:
-                near = np.argsort(-(shared.value @ shared.value[own]), kind="stable")[:reach + 1]
-                near = np.union1d(near, [own])
-                yield pd.DataFrame({"low": np.minimum(near, own), "high": np.maximum(near, own)}).astype(np.int32)
-
-    pairs = stored(spark.range(len(centroids)).mapInPandas(neighbours, "low int, high int").distinct(), "block-pairs")
-    visits = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("home"))
-    members = stored(classes.select("node", "copies", "vector", home("vector").alias("home")), "blocks")
-
-    def compare(both: pd.DataFrame) -> pd.DataFrame:
-        both = both.sort_values("node")
-        nodes, copies, homes = (both[c].to_numpy() for c in ("node", "copies", "home"))
-        rows = unit_rows(both["vector"], size)
-        links = rows @ rows.T >= least
-        np.fill_diagonal(links, False)
-        if both["low"].iloc[0] != both["high"].iloc[0]:
-            # Links inside a block count where it meets itself.
-            links &= homes[:, None] != homes
-        return pd.DataFrame({"node": nodes, "links": links @ copies, "tied": nodes[_smallest_linked(links)]})
+        rows, nodes = unit_rows(shard["vector"], size), shard["node"].to_numpy()
+        scores = rows @ rows.T
+        tied = _smallest_linked(range_search(scores, pruned_neighbours(scores), least))
+        some = tied != np.arange(len(tied))
+        return pd.DataFrame({"a": nodes[some], "b": nodes[tied[some]]})
 
-    return stored(members.join(visits, "home").groupBy("low", "high").applyInPandas(compare, "node long, links long, tied long"), "compared")
+    members = members.withColumn("part", part("vector", "shard") if crowded else F.lit(0))
+    return stored(members.groupBy("shard", "part").applyInPandas(search, "a long, b long"), "ties")
 
 
-def audited_recall(classes: DataFrame, links: DataFrame, size: int, least: float, queries: int = 200) -> float:
-    """Share of the true links of some classes that ``links`` (node, links) counts.
+def audited_recall(placed: DataFrame, size: int, least: float, queries: int = 1000) -> float:
+    """Share of the true links of some classes that stay inside one region.
 
     The queries are a bounded draw; they are compared with all classes.
     """
-    drawn = classes.orderBy(F.xxhash64("node")).limit(queries).join(links, "node").toPandas()
-    if drawn.empty:
-        return 1.0
-    wanted, nodes = unit_rows(drawn["vector"], size), drawn["node"].to_numpy()
+    drawn = placed.orderBy(F.xxhash64("node")).limit(queries).select("node", "vector", "region").toPandas()
+    wanted, nodes, regions = unit_rows(drawn["vector"], size), drawn["node"].to_numpy(), drawn["region"].to_numpy()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(nodes), np.int64)
         for batch in batches:
             if len(batch):
-                close = unit_rows(batch["vector"], size) @ wanted.T >= least
+                close = unit_rows(batch["vector"], size) @ wanted.T >= least + ROUNDING
                 close &= batch["node"].to_numpy()[:, None] != nodes
-                total += close.T @ batch["copies"].to_numpy()
-        yield pd.DataFrame({"node": nodes, "n": total})
+                met = close & (batch["region"].to_numpy()[:, None] == regions)
+                yield pd.DataFrame({"links": [close.sum()], "met": [met.sum()]})
 
-    true = classes.mapInPandas(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).toPandas()
-    both = drawn.merge(true, on="node")
-    return float(np.minimum(both["links"], both["n"]).sum() / max(1, both["n"].sum())) if both["n"].sum() else 1.0
+    counts = placed.select("node", "vector", "region").mapInPandas(count, "links long, met long")
+    links, met = counts.agg(F.sum("links"), F.sum("met")).first()
+    return met / links if links else 1.0
+
+
+def _verified(placed: DataFrame, size: int, least: float, block_rows: int) -> DataFrame:
+    """Links of every class within its region, by comparing the region's vectors: rows (node, links).
+
+    Small regions share a task. Large ones are cut into blocks, and a task compares two blocks.
+    """
+    sizes = placed.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    members = (placed.join(sizes, "region").withColumn("blocks", F.ceil(F.col("members") / block_rows))
+               .withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    # Regions of one block are dealt to tasks by their number.
+    task = F.when(F.col("blocks") > 1, F.col("region")).otherwise(F.pmod(F.xxhash64("region"), F.lit(1024)))
+    members = members.select("region", "node", "vector", "copies", "block", task.alias("task"), (F.col("blocks") > 1).alias("large"),
+                             F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["region", "block"])
+        rows, nodes, copies, blocks = unit_rows(frame["vector"], size), *(frame[c].to_numpy() for c in ("node", "copies", "block"))
+        links = np.zeros(len(rows), np.int64)
+        edges = [0, *np.flatnonzero(np.diff(frame["region"].to_numpy())) + 1, len(rows)]
+        across = frame["low"].iloc[0] != frame["high"].iloc[0]
+        for start, end in itertools.pairwise(edges):
+            middle = start + int(np.searchsorted(blocks[start:end], blocks[start], "right"))
+            for at in range(start, middle if across else end, 512):
+                mine = slice(at, min(at + 512, middle if across else end))
+                theirs = slice(middle if across else start, end)
+                close = rows[mine] @ rows[theirs].T >= least
+                if across:
+                    links[theirs] += copies[mine] @ close
+                else:
+                    close[np.arange(mine.stop - at), np.arange(at - start, mine.stop - start)] = False
+                links[mine] += close @ copies[theirs]
+        return pd.DataFrame({"node": nodes, "links": links})
+
+    found = members.groupBy("large", "task", "low", "high").applyInPandas(compare, "node long, links long")
+    return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
@@ -248,12 +241,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     A vector that is null, empty or zero, or holds a null or a non-finite number, links with
     nothing. A shorter vector counts as padded with zeros. A null id orders last, and its
     component id is null if no other is reachable. Repeated rows count as rows. The centroids
-    are a draw of at most ``max_centroids`` rows; every row is indexed. A column named like
-    ``into`` is replaced.
+    are a draw of at most ``max_centroids`` rows; every row is indexed, and a shard that grows
+    beyond three times ``shard_rows`` is split by direction. A column named like ``into`` is
+    replaced.
     """
     plain = vectors.drop(into)
     row = F.struct(*[plain[c] for c in plain.columns]).alias("row")
-    vector = plain[vector_col].cast("array<double>")
+    vector = plain[vector_col]
+    if dict(plain.dtypes)[vector_col] != "array<float>":
+        vector = vector.cast("array<double>")
     sound = F.coalesce(F.exists(vector, lambda x: x != 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
     rows = plain.select(row, F.coalesce(plain[id_col].cast("long"), F.lit(LAST_ID)).alias("key"), F.when(sound, vector).alias("vector"))
     # Classes are numbered by a fingerprint; a second one keeps different vectors apart.
@@ -261,31 +257,20 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     classes = stored(rows.where(F.col("vector").isNotNull()).groupBy(*prints).agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("key")), "vector-classes")
     count, size = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if count:
-        wanted = min(max_centroids, -(-count * OVERLAPS[0] // shard_rows))
-        drawn = classes.orderBy(F.xxhash64("node", F.lit(1))).limit(wanted).select("vector").toPandas()
-        centroids = unit_rows(drawn["vector"], size)
-        for overlap in OVERLAPS:
-            found = _search(classes, centroids, size, least, overlap)
-            links = found.groupBy("node").agg(F.sum("links").alias("links"))
-            short = audited_recall(classes, links, size, least) < recall
-            if not short or overlap >= len(centroids):
-                break
-        blocks, reach = centroids[:-(-count // shard_rows)], 4
-        while short:
-            # Both ways count true links only, so the larger count is the better one.
-            more = _compared(classes, blocks, size, least, reach)
-            links = stored(links.union(more.groupBy("node").agg(F.sum("links").alias("links")))
-                           .groupBy("node").agg(F.max("links").alias("links")), "links")
-            found = found.union(more)
-            short = reach < len(blocks) and audited_recall(classes, links, size, least) < recall
-            reach *= 4
-        parts = connected_components(found.select(F.col("node").alias("a"), F.col("tied").alias("b")))
-        placed = classes.join(links, "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        lowest = placed.groupBy("component").agg(F.min("key").alias("least"))
-        placed = placed.join(lowest, "component").select("node", "check", (F.col("links") + F.col("copies") - 1).alias("links"), "least")
-    else:
-        placed = classes.select("node", "check", F.lit(0).cast("long").alias("links"), F.col("key").alias("least"))
+    placed, ties = classes.withColumn("region", F.col("node")), None
+    wanted = min(max_centroids, -(-count * OVERLAP // shard_rows))
+    for draw in itertools.count(1) if count else ():
+        drawn = classes.orderBy(F.xxhash64("node", F.lit(draw))).limit(wanted).select("vector").toPandas()
+        found = _ties(classes, size, least, shard_rows, unit_rows(drawn["vector"], size), draw)
+        ties = found if ties is None else ties.union(found)
+        regions = connected_components(ties).withColumnRenamed("component", "region")
+        placed = stored(classes.join(regions, "node", "left").withColumn("region", F.coalesce("region", "node")), "regions")
+        if audited_recall(placed, size, least) >= recall:
+            break
+    lowest = placed.groupBy("region").agg(F.min("key").alias("least"))
+    links = _verified(placed, size, least, 8 * shard_rows) if count else placed.select("node", F.lit(0).alias("links"))
+    placed = placed.join(lowest, "region").join(links, "node", "left").select(
+        "node", "check", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "least")
     joined = rows.select("row", "key", F.when(F.col("vector").isNotNull(), prints[0]).alias("node"),
                          F.when(F.col("vector").isNotNull(), prints[1]).alias("check")).join(placed, ["node", "check"], "left")
     lowest = F.coalesce("least", "key")
