@@ -10,26 +10,42 @@ from __future__ import annotations
 
 import numpy as np
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_LETTERS = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+# Sums are kept modulo this prime. Modulo a power of two, regular texts of two letters would collide.
+_PRIME = np.uint64(2**61 - 1)
+_BASE = 0x1E3779B97F4A7C15
+_LETTERS = np.random.default_rng(20240607).integers(1, 2**31, 256, dtype=np.uint64)
 _POSITION_BITS = 24
+_LOW30, _LOW31 = np.uint64(2**30 - 1), np.uint64(2**31 - 1)
+_30, _31, _61 = np.uint64(30), np.uint64(31), np.uint64(61)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    x = (x & _PRIME) + (x >> _61)
+    # Below zero, numbers without a sign are large.
+    return np.minimum(x, x - _PRIME)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime, from halves of 31 bits."""
+    a_high, a_low, b_high, b_low = a >> _31, a & _LOW31, b >> _31, b & _LOW31
+    middle = a_high * b_low + a_low * b_high
+    return _reduced(((a_high * b_high) << np.uint64(1)) + (middle >> _30) + ((middle & _LOW30) << _31) + a_low * b_low)
 
 
 class _Powers:
-    """Powers of the base and of its inverse modulo 2^64, extended as texts need them."""
+    """Powers of the base and of its inverse modulo the prime, extended as texts need them."""
 
     up = np.ones(1, np.uint64)
     down = np.ones(1, np.uint64)
 
     @classmethod
     def reach(cls, n: int) -> None:
-        if len(cls.up) <= n:
-            size = max(2 * len(cls.up), n + 1)
-            for name, base in (("up", _BASE), ("down", _INVERSE)):
-                powers = np.full(size, base, np.uint64)
-                powers[0] = 1
-                setattr(cls, name, np.multiply.accumulate(powers))
+        prime = int(_PRIME)
+        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, prime))):
+            powers = getattr(cls, name)
+            while len(powers) <= n:
+                powers = np.concatenate([powers, _times(powers, np.uint64(pow(base, len(powers), prime)))])
+            setattr(cls, name, powers)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -45,14 +61,18 @@ class Fingerprints:
     def __init__(self, data: bytes):
         n = len(data)
         _Powers.reach(n)
-        letters = _LETTERS[np.frombuffer(data, np.uint8)]
+        letters, powers = _LETTERS[np.frombuffer(data, np.uint8)], _Powers.down[:n]
+        # Letters have 31 bits, so that their products with powers fit after one folding.
+        upper = letters * (powers >> _31)
+        letters = letters * (powers & _LOW31) + (upper >> _30) + ((upper & _LOW30) << _31)
+        high, low = np.cumsum(letters >> _31), np.cumsum(letters & _LOW31)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(letters * _Powers.down[:n], out=self._sums[1:])
+        self._sums[1:] = _reduced((high >> _30) + ((high & _LOW30) << _31) + low)
 
     def of(self, starts, ends) -> np.ndarray:
         """Fingerprints of the substrings [starts, ends); arrays or slices of equal length."""
         offset = _Powers.up[:len(self._sums)][starts]
-        return mix((self._sums[ends] - self._sums[starts]) * offset)
+        return mix(_times(_reduced(self._sums[ends] + _PRIME - self._sums[starts]), offset))
 
 
 def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
