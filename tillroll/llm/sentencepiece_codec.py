@@ -7,6 +7,7 @@ pair of every word at once, until no pair is left.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
@@ -20,6 +21,17 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 NONE = np.iinfo(np.int64).max
+LONG_WORD = 500
+
+
+def _lowest_ahead(ranks: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every value and the ``width`` - 1 after it."""
+    low, done = ranks.copy(), 1
+    while done < width:
+        step = min(done, width - done)
+        low[:-step] = np.minimum(low[:-step], low[step:])
+        done += step
+    return low
 
 
 class BpeModel:
@@ -64,6 +76,7 @@ class BpeModel:
         self.ranks = ranks.astype(np.int64)
         # After a lasting merge no new pair ranks before the same merge elsewhere in the word.
         self.lasting = lasting
+        self.reach = max(map(len, plain))
 
     def _symbol(self, piece: str, plain: dict[str, int]) -> int | None:
         return plain.get(piece, self.size + ord(piece) if len(piece) == 1 else None)
@@ -75,8 +88,12 @@ class BpeModel:
         merged = self.merged[at]
         return np.where(self.keys[at] == wanted, self.ranks[merged], NONE), merged
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words (none empty) in a row, and how many each has, by rounds of merges."""
+    def encode_words(self, words: list[str], long: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words (none empty) in a row, and how many each has, by rounds of merges.
+
+        With ``long``, a round merges the best pairs of all stretches of a word, not of the whole
+        word only. That takes fewer, slower rounds, so it pays for words of many symbols.
+        """
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         kinds, back = np.unique(points, return_inverse=True)
         symbols = np.array([self.chars.get(chr(c), self.size + c) for c in kinds], np.int64)[back]
@@ -95,15 +112,7 @@ class BpeModel:
                 best, lengths = best[best < NONE], lengths[best < NONE]
                 if not len(symbols):
                     break
-            at = np.flatnonzero(ranks == np.repeat(best, lengths))
-            first = np.diff(word[at], prepend=-1) != 0
-            lasting = self.lasting[merged[at]]
-            # In a chain of overlapping pairs every second one merges, from the left.
-            chain = np.flatnonzero(first | (np.diff(at, prepend=-2) != 1))
-            place = np.arange(len(at)) - np.repeat(chain, np.diff(np.append(chain, len(at))))
-            whole = np.logical_and.reduceat(lasting, np.flatnonzero(first))
-            whole = np.repeat(whole, np.diff(np.append(np.flatnonzero(first), len(at))))
-            at = at[first | (whole & (place % 2 == 0))]
+            at = self._best_nearby(ranks, merged) if long else self._best_in_word(ranks, merged, word, np.repeat(best, lengths))
             symbols[at] = merged[at]
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
@@ -123,6 +132,38 @@ class BpeModel:
             symbols = np.array([x for s in spelled for x in s])
         return symbols, np.bincount(word, minlength=len(words))
 
+    def _best_in_word(self, ranks: np.ndarray, merged: np.ndarray, word: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Places of the pairs to merge at once: the best one of each word, where it stands first or lasts."""
+        at = np.flatnonzero(ranks == best)
+        first = np.diff(word[at], prepend=-1) != 0
+        lasting = self.lasting[merged[at]]
+        # In a chain of overlapping pairs every second one merges, from the left.
+        chain = np.flatnonzero(first | (np.diff(at, prepend=-2) != 1))
+        place = np.arange(len(at)) - np.repeat(chain, np.diff(np.append(chain, len(at))))
+        whole = np.logical_and.reduceat(lasting, np.flatnonzero(first))
+        whole = np.repeat(whole, np.diff(np.append(np.flatnonzero(first), len(at))))
+        return at[first | (whole & (place % 2 == 0))]
+
+    def _best_nearby(self, ranks: np.ndarray, merged: np.ndarray) -> np.ndarray:
+        """Places of the pairs that rank first as far around them as other merges could matter.
+
+        Better pairs further away can't touch such a pair: a symbol that grows towards it ends
+        after ``reach`` characters. A merge that may be followed by a better one needs three
+        times that distance, and no equal pair before it.
+        """
+        near, far = _lowest_ahead(ranks, self.reach + 1), _lowest_ahead(ranks, 3 * self.reach + 1)
+        behind, far_behind = (_lowest_ahead(ranks[::-1], n)[::-1] for n in (self.reach + 1, 3 * self.reach + 1))
+        some = ranks < NONE
+        lasting = some & (ranks <= near) & (ranks <= behind) & self.lasting[merged]
+        single = some & (ranks <= far) & (ranks < np.append(NONE, far_behind[:-1])) & ~lasting
+        # Of a chain of overlapping equal pairs every second one merges, counted from its true start.
+        at = np.flatnonzero(lasting)
+        chain = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        sizes = np.diff(np.append(chain, len(at)))
+        whole = (at[chain] == 0) | (ranks[at[chain] - 1] != ranks[at[chain]])
+        place = np.arange(len(at)) - np.repeat(chain, sizes)
+        return np.union1d(at[np.repeat(whole, sizes) & (place % 2 == 0)], np.flatnonzero(single))
+
     def _ranked(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks, merged = np.full(len(symbols), NONE), np.zeros(len(symbols), np.int64)
         self._rank_again(symbols, word, ranks, merged, np.arange(len(symbols)))
@@ -172,7 +213,10 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         if not words:
             return
-        parts = [self.model.encode_words(words[at:at + 20_000]) for at in range(0, len(words), 20_000)]
+        words.sort(key=len)
+        long = bisect.bisect(words, LONG_WORD, key=len)
+        parts = [self.model.encode_words(words[at:min(at + 20_000, long)]) for at in range(0, long, 20_000)]
+        parts += [self.model.encode_words([word], long=True) for word in words[long:]]
         counts = np.concatenate([c for _, c in parts])
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
