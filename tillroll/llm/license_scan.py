@@ -8,6 +8,7 @@ Everything is a Spark SQL expression.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,6 +112,13 @@ def _plain(sentence: str) -> str:
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
 
 
+def _opening(sentence: str, known: Iterable[str]) -> str:
+    """First words of a sentence, two at least, that don't also stand further on in a known one."""
+    words = sentence.split()
+    starts = (" ".join(words[:n]) for n in range(2, len(words)))
+    return next((s for s in starts if not any(f" {s} " in f"{k} " for k in known)), sentence)
+
+
 def license_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences of a text, in order (array of strings).
 
@@ -120,7 +128,7 @@ def license_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Co
     null text gives an empty array.
     """
     known = {_plain(s): name for name, s in sentences.items()}
-    openings = sorted({r"\W+".join(p.split()[:2]) for p in known})
+    openings = sorted({r"\W+".join(_opening(p, known).split()) for p in known})
     ends = r"[.!?:;](?=\s|$)|\n(?=\s*\n)|\n(?=\W*(?:" + "|".join(openings) + r")\b)"
     marked = F.regexp_replace(F.regexp_replace(F.lower(text), _ENDORSER, _ANY_ENDORSER), ends, "\u0001")
     plain = F.regexp_replace(marked, "[^a-z0-9\u0001]+", " ")
