@@ -3,11 +3,12 @@
 import pytest
 
 from tests.tables import header, line, make_tables, product, request
-from tillroll.plans import reports
+from tillroll.plans import maintenance, reports
 from tillroll.sources import tables
 
 QUERIES = [
     reports.revenue_by_product,
+    maintenance.get_order_lines,
 ]
 
 
