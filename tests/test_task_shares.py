@@ -9,6 +9,7 @@ from tillroll.sources import tables
 QUERIES = [
     reports.revenue_by_product,
     maintenance.get_order_lines,
+    maintenance.update_order_lines,
 ]
 
 
