@@ -10,6 +10,7 @@ QUERIES = [
     reports.revenue_by_product,
     maintenance.get_order_lines,
     maintenance.update_order_lines,
+    reports.customer_orders_view,
 ]
 
 
