@@ -3,7 +3,7 @@
 import pytest
 
 from tests.tables import header, line, make_tables, product, request
-from tillroll.plans import maintenance, reports
+from tillroll.plans import maintenance, reports, warehouse
 from tillroll.sources import tables
 
 QUERIES = [
@@ -11,6 +11,7 @@ QUERIES = [
     maintenance.get_order_lines,
     maintenance.update_order_lines,
     reports.customer_orders_view,
+    warehouse.sales_star_snapshot,
 ]
 
 
