@@ -12,6 +12,7 @@ QUERIES = [
     maintenance.update_order_lines,
     reports.customer_orders_view,
     warehouse.sales_star_snapshot,
+    maintenance.delete_order_lines,
 ]
 
 
