@@ -3,7 +3,7 @@
 import pytest
 
 from tests.tables import header, line, make_tables, product, request
-from tillroll.plans import maintenance, reports, warehouse
+from tillroll.plans import fulfilment, maintenance, reports, warehouse
 from tillroll.sources import tables
 
 QUERIES = [
@@ -13,6 +13,7 @@ QUERIES = [
     reports.customer_orders_view,
     warehouse.sales_star_snapshot,
     maintenance.delete_order_lines,
+    fulfilment.reorder_points,
 ]
 
 
