@@ -14,6 +14,7 @@ QUERIES = [
     warehouse.sales_star_snapshot,
     maintenance.delete_order_lines,
     fulfilment.reorder_points,
+    warehouse.load_order_feed,
 ]
 
 
