@@ -3,7 +3,7 @@
 import pytest
 
 from tests.tables import header, line, make_tables, product, request
-from tillroll.plans import fulfilment, maintenance, reports, warehouse
+from tillroll.plans import analytics, fulfilment, maintenance, reports, warehouse
 from tillroll.sources import tables
 
 QUERIES = [
@@ -15,6 +15,7 @@ QUERIES = [
     maintenance.delete_order_lines,
     fulfilment.reorder_points,
     warehouse.load_order_feed,
+    analytics.customer_order_summary,
 ]
 
 
