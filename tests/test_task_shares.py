@@ -16,6 +16,7 @@ QUERIES = [
     fulfilment.reorder_points,
     warehouse.load_order_feed,
     analytics.customer_order_summary,
+    analytics.weighted_average,
 ]
 
 
