@@ -17,6 +17,7 @@ QUERIES = [
     warehouse.load_order_feed,
     analytics.customer_order_summary,
     analytics.weighted_average,
+    analytics.category_shares,
 ]
 
 
