@@ -18,6 +18,7 @@ QUERIES = [
     analytics.customer_order_summary,
     analytics.weighted_average,
     analytics.category_shares,
+    fulfilment.archive_orders,
 ]
 
 
