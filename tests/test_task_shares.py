@@ -19,6 +19,7 @@ QUERIES = [
     analytics.weighted_average,
     analytics.category_shares,
     fulfilment.archive_orders,
+    analytics.multi_fact_totals,
 ]
 
 
