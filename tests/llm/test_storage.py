@@ -1,0 +1,53 @@
+"""Intermediate tables and shuffle files go as soon as nothing needs them."""
+
+import os
+import random
+
+from pyspark.sql import functions as F
+from tillroll.llm import minhash_dedup, suffix_dedup
+from tillroll.llm.storage import discard, stored
+from tillroll.session import checkpoint_root
+
+
+def shuffle_files(spark) -> set[str]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+
+
+def scratch_tables(spark) -> set[str]:
+    return set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+
+
+def copies(spark):
+    """Made-up texts: groups of near copies that share long passages."""
+    rnd = random.Random(3)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rnd.randrange(10**6)}" for _ in range(120)]
+        texts += [" ".join([*words[:at], "other", *words[at + 1:]]) for at in (3, 50, 110)]
+    return spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, kept = shuffle_files(spark), spark.conf.get(setting, None)
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("g")).count(), "sums")
+    assert shuffle_files(spark) <= before and spark.conf.get(setting, None) == kept
+    assert table.count() == 7
+    discard(table)
+
+
+def test_near_duplicates_keep_only_the_groups_found(spark):
+    before = scratch_tables(spark)
+    found = minhash_dedup.near_duplicates(copies(spark), percent=85)
+    left = {name.rsplit("-", 1)[0] for name in scratch_tables(spark) - before}
+    assert not left & {"shingle-sets", "sets", "tree-nodes", "candidates", "texts", "rare-shingles", "mixed-shingles", "still-apart"}
+    assert found.where("near.kept").count() == 12
+
+
+def test_repeated_strings_keep_only_their_places(spark):
+    before = scratch_tables(spark)
+    found = suffix_dedup.remove_repeated_bytes(copies(spark))
+    left = {name.rsplit("-", 1)[0] for name in scratch_tables(spark) - before}
+    assert not left & {"phrases", "pieces", "windows"}
+    assert found.where("dedup.n_removed > 0").count() == 24
