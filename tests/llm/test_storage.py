@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 from tillroll.llm import minhash_dedup, suffix_dedup
+from tillroll.llm.repeats import keyed
 from tillroll.llm.storage import discard, stored
 from tillroll.session import checkpoint_root
 
@@ -51,3 +52,10 @@ def test_repeated_strings_keep_only_their_places(spark):
     left = {name.rsplit("-", 1)[0] for name in scratch_tables(spark) - before}
     assert not left & {"phrases", "pieces", "windows"}
     assert found.where("dedup.n_removed > 0").count() == 24
+
+
+def test_every_row_counts_towards_how_common_a_shingle_is(spark):
+    docs = spark.range(20_001).select(F.col("id").alias("doc_id"), F.concat(F.lit("one two three four five n"), "id").alias("text"))
+    common = minhash_dedup._commonness(keyed(docs, "doc_id", "text"), 5)
+    assert common[minhash_dedup._buckets(minhash_dedup.shingles("one two three four five", 5))[0]] >= 20_001
+    assert common.sum() == 2 * 20_001
