@@ -3,6 +3,7 @@
 import os
 import random
 
+import corpus_pipeline
 from pyspark.sql import functions as F
 from tillroll.llm import minhash_dedup, suffix_dedup
 from tillroll.llm.repeats import keyed
@@ -46,6 +47,13 @@ def test_near_duplicates_keep_only_the_groups_found(spark):
     assert found.where("near.kept").count() == 12
 
 
+def test_the_near_duplicate_stage_keeps_one_text_and_no_intermediate_texts(spark):
+    before = scratch_tables(spark)
+    found = corpus_pipeline.distinct(spark, copies(spark), "")
+    assert [r["doc_id"] for r in found.orderBy("doc_id").collect()] == list(range(0, 36, 3))
+    assert not [name for name in scratch_tables(spark) - before if name.startswith(("texts", "shingle-sets", "tree-nodes"))]
+
+
 def test_repeated_strings_keep_only_their_places(spark):
     before = scratch_tables(spark)
     found = suffix_dedup.remove_repeated_bytes(copies(spark))
