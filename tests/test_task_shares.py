@@ -36,3 +36,12 @@ def test_few_lines_leave_the_number_to_spark(spark):
     t = make_tables(spark, order_lines=[line(1, 1, 1), line(1, 1, 1)])
     assert "REPARTITION_BY_NUM" not in t.lines()._jdf.queryExecution().executedPlan().toString()
     assert t.lines().count() == 1
+
+
+def test_a_report_with_subtotals_deals_lines_out_alike(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 10)
+    t = make_tables(spark, order_lines=[line(i, i % 50, 1) for i in range(250)], products=[product(1)])
+    dealt = []
+    monkeypatch.setattr(tables.Tables, "by_order", lambda self, df, deal=tables.Tables.by_order: dealt.append(deal(self, df)) or dealt[-1])
+    warehouse.rollup_report(spark, t).collect()
+    assert [df.rdd.getNumPartitions() for df in dealt] == [25]
