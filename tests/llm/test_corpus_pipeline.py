@@ -3,6 +3,7 @@
 import hashlib
 
 import corpus_pipeline
+from tillroll.llm import minhash_dedup
 
 
 def test_missing_languages_are_filled_in(spark):
@@ -37,3 +38,11 @@ def test_stages_leave_further_columns_alone(spark, tmp_path):
     assert sorted(found["near duplicates"]) == [0, 2, 4, 5, 6, 7]
     assert found["repeated passages"][3]["text"] == "new" and found["repeated passages"][2]["text"] == texts[2]
     assert sorted(found["benchmark decontamination"]) == [0, 1, 2, 3, 5, 6, 7]
+
+
+def test_near_duplicate_stage_counts_the_shingles_of_every_document(spark, monkeypatch):
+    counts, count = [], minhash_dedup._commonness
+    monkeypatch.setattr(minhash_dedup, "_commonness", lambda *a: counts.append(count(*a)) or counts[-1])
+    docs = spark.range(10_001).selectExpr("id AS doc_id", "'the same five plain words' AS text")
+    assert [r["doc_id"] for r in corpus_pipeline.distinct(spark, docs, "").collect()] == [0]
+    assert counts[0].sum() == 10_001
