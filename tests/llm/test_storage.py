@@ -67,3 +67,10 @@ def test_every_row_counts_towards_how_common_a_shingle_is(spark):
     common = minhash_dedup._commonness(keyed(docs, "doc_id", "text"), 5)
     assert common[minhash_dedup._buckets(minhash_dedup.shingles("one two three four five", 5))[0]] >= 20_001
     assert common.sum() == 2 * 20_001
+
+
+def test_shingles_of_every_bucket_are_counted(spark):
+    """50,000 texts of one made-up word each fill more buckets than a list of the fullest would keep."""
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("n"), "id").alias("text"))
+    common = minhash_dedup._commonness(keyed(docs, "doc_id", "text"), 5)
+    assert common.sum() == 50_000
