@@ -1,11 +1,15 @@
 """Words far longer than any piece get the library's ids, in few rounds of merges."""
 
+import gc
 import os
 import random
 import string
 import time
 
-from tillroll.llm.sentencepiece_codec import LONG_WORD, BpeModel, Encoder
+import pandas as pd
+from pyspark.sql import functions as F
+
+from tillroll.llm.sentencepiece_codec import LONG_WORD, BpeModel, Encoder, encode
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -27,3 +31,14 @@ def test_time_grows_with_the_word():
     ids = Encoder(model).encode([word])[0].tolist()
     assert time.process_time() - start < 30
     assert ids == model.processor.encode(word, add_eos=True)
+
+
+def test_no_words_are_remembered_after_a_task(spark):
+    texts = spark.range(0, 40, 1, 4).select(F.col("id").cast("string").alias("text"))
+    assert len(texts.select(encode(F.col("text"), MODEL)).collect()) == 40
+
+    def encoders(batches):
+        list(batches)
+        yield pd.DataFrame({"n": [sum(type(x).__name__ == "Encoder" for x in gc.get_objects())]})
+
+    assert {r["n"] for r in texts.mapInPandas(encoders, "n long").collect()} == {0}
