@@ -3,7 +3,7 @@
 import pytest
 
 from tests.tables import header, line, make_tables, product, request
-from tillroll.plans import analytics, fulfilment, maintenance, reports, warehouse
+from tillroll.plans import analytics, fulfilment, maintenance, merchandising, reports, warehouse
 from tillroll.sources import tables
 
 QUERIES = [
@@ -45,3 +45,14 @@ def test_a_report_with_subtotals_deals_lines_out_alike(spark, monkeypatch):
     monkeypatch.setattr(tables.Tables, "by_order", lambda self, df, deal=tables.Tables.by_order: dealt.append(deal(self, df)) or dealt[-1])
     warehouse.rollup_report(spark, t).collect()
     assert [df.rdd.getNumPartitions() for df in dealt] == [25]
+
+
+def test_pairs_of_products_are_dealt_out_by_their_number(spark, monkeypatch):
+    """50 orders hold the same five products, so there are 500 pairs to count."""
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 10)
+    t = make_tables(spark, order_lines=[line(i, i % 50, i // 50) for i in range(250)], order_headers=[header(i) for i in range(50)],
+                    products=[product(i) for i in range(5)])
+    found = merchandising.product_recommendations(spark, t)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ", 25), REPARTITION_BY_NUM" in plan and ", 50), REPARTITION_BY_NUM" in plan and ", 100), REPARTITION_BY_NUM" in plan
+    assert {tuple(r) for r in found.collect()} == {(a, p + 1, b, 50, 1.0) for a in range(5) for p, b in enumerate(sorted({*range(5)} - {a}))}

@@ -15,22 +15,28 @@ def product_recommendations(spark, source, n: int = 5) -> DataFrame:
     """For every product, the ``n`` products most similar to it by the orders that hold both.
 
     Similarity is the share of orders with both products among those with at least one. Pairs
-    are formed within an order only and counted before they are shuffled, so what moves is
-    bounded by the pairs of products rather than by the orders.
+    are formed within an order only. Lines and pairs are dealt out by their number, so a task's
+    share doesn't grow with the table.
     """
     t = tables(spark, source)
-    baskets = (t.order_lines.select("sales_order_id", "product_id")
-               .join(t.order_headers.select("sales_order_id"), "sales_order_id", "left_semi")
-               .join(t.products.select("product_id"), "product_id", "left_semi").distinct())
-    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    baskets = (t.by_order(t.order_lines.select("sales_order_id", "product_id"))
+               .join(t.order_headers.select("sales_order_id"), "sales_order_id", "left_semi").distinct())
+    # Pairs with unknown products go when they meet these counts, so lines needn't be shuffled by product.
+    orders = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+              .join(t.products.select("product_id"), "product_id", "left_semi"))
     left, right = (baskets.select("sales_order_id", F.col("product_id").alias(c)) for c in ("a", "b"))
-    together = left.join(right, "sales_order_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
-    scored = (together.join(orders.toDF("a", "orders_a"), "a").join(orders.toDF("b", "orders_b"), "b")
+    held = F.count(F.lit(1))
+    met = baskets.groupBy("sales_order_id").agg((held * (held - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    together = (t.dealt(left.join(right, "sales_order_id").where("a < b"), int(met), "a", "b")
+                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together")))
+    counted = t.dealt(together, int(met), "a").join(orders.toDF("a", "orders_a"), "a")
+    scored = (t.dealt(counted, int(met), "b").join(orders.toDF("b", "orders_b"), "b")
               .withColumn("similarity", F.col("orders_together") / (F.col("orders_a") + F.col("orders_b") - F.col("orders_together"))))
     both_ways = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id")),
                                   F.struct(F.col("b").alias("product_id"), F.col("a").alias("companion_id")))).alias("pair")
     best_first = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "companion_id")
-    return (scored.select(both_ways, "orders_together", "similarity").select("pair.*", "orders_together", "similarity")
+    companions = scored.select(both_ways, "orders_together", "similarity").select("pair.*", "orders_together", "similarity")
+    return (t.dealt(companions, 2 * int(met), "product_id")
             .withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
             .select("product_id", "position", "companion_id", "orders_together", "similarity"))
 
