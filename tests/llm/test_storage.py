@@ -4,11 +4,12 @@ import os
 import random
 
 import corpus_pipeline
+import pandas as pd
 from pyspark.sql import functions as F
 from tillroll.llm import minhash_dedup, suffix_dedup
 from tillroll.llm.repeats import keyed
 from tillroll.llm.storage import discard, stored
-from tillroll.session import checkpoint_root
+from tillroll.session import bound_batches, checkpoint_root
 
 
 def shuffle_files(spark) -> set[str]:
@@ -74,3 +75,28 @@ def test_shingles_of_every_bucket_are_counted(spark):
     docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("n"), "id").alias("text"))
     common = minhash_dedup._commonness(keyed(docs, "doc_id", "text"), 5)
     assert common.sum() == 50_000
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        yield pd.DataFrame({"size": [sum(map(len, batch["text"])) for batch in batches]})
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    table = stored(texts.mapInPandas(sizes, "size long"), "sizes")
+    found = [r["size"] for r in table.collect()]
+    assert sum(found) == 40 << 20 and max(found) <= 10 << 20
+    discard(table)
+
+
+def test_a_session_keeps_its_own_bound_of_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "1000000")
+    try:
+        bound_batches(spark)
+        assert spark.conf.get(setting) == "1000000"
+        spark.conf.unset(setting)
+        bound_batches(spark)
+        assert spark.conf.get(setting) == str(8 << 20)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
